@@ -191,11 +191,13 @@ def _rolling(s: DataFrame, key: str, as_of, tz: str, n: int) -> DataFrame:
     order = [F.desc("total"), F.asc(key)]
     top = ranked(totals.orderBy(*order).limit(n), order)
     last_hour = F.date_trunc("hour", local_time(asof, tz))
-    axis = s.sparkSession.range(24).select(
-        (last_hour - F.make_dt_interval(hours=F.lit(23) - F.col("id").cast("int"))).alias("hour_start")
+    # The grid is at most n keys x 24 axis hours, generated per top key.
+    grid = top.select(
+        "rank", key,
+        F.explode(
+            F.sequence(last_hour - F.expr("INTERVAL 23 HOURS"), last_hour, F.expr("INTERVAL 1 HOUR"))
+        ).alias("hour_start"),
     )
-    # The grid is at most n keys x 24 hours: both sides are bounded.
-    grid = F.broadcast(top.select("rank", key)).crossJoin(axis)
     return grid.join(counts, [key, "hour_start"], "left").select(
         "rank", key, "hour_start", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("flights")
     )

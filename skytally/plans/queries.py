@@ -9,8 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skytally.operators import alerts as AL
+from skytally.operators import flights as FL
 from skytally.operators import observations as O
+from skytally.operators import receivers as RX
+from skytally.operators import routes as RT
+from skytally.operators import rules as RU
 from skytally.operators import sightings as S
+from skytally.operators import tracks as TK
 from skytally.operators import traffic as TR
 from skytally.plans.inputs import Inputs
 from skytally.plans.settings import DEFAULT_AS_OF, DEFAULT_DAY, DEFAULT_TZ
@@ -191,3 +197,260 @@ def airline_daily_trend(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ)
 def live_aircraft(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, tz: str = DEFAULT_TZ, minutes: int = 5, limit: int = 100) -> DataFrame:
     """Aircraft seen in the last five minutes."""
     return TR.live_aircraft(Inputs(spark, folder, tz).sightings(), as_of, tz, minutes, limit)
+
+
+# -------------------------------------------------------------- flights
+
+
+def _cache(spark: SparkSession, folder: str) -> DataFrame:
+    return Inputs(spark, folder).table("route_cache")
+
+
+def flights_for_day(spark: SparkSession, folder: str, day: str = DEFAULT_DAY, tz: str = DEFAULT_TZ) -> DataFrame:
+    """The day's flights with cached route, newest first."""
+    return FL.flights_for_day(Inputs(spark, folder, tz).sightings(), _cache(spark, folder), day)
+
+
+def flights_by_type(spark: SparkSession, folder: str, day: str = DEFAULT_DAY, tz: str = DEFAULT_TZ, n: int = 10) -> DataFrame:
+    """Drill-down per top aircraft type."""
+    return FL.flights_by_type(Inputs(spark, folder, tz).sightings(), _cache(spark, folder), day, n)
+
+
+def flights_by_airline(spark: SparkSession, folder: str, day: str = DEFAULT_DAY, tz: str = DEFAULT_TZ, n: int = 10) -> DataFrame:
+    """Drill-down per top airline."""
+    return FL.flights_by_airline(Inputs(spark, folder, tz).sightings(), _cache(spark, folder), day, n)
+
+
+def airport_movements(spark: SparkSession, folder: str, day: str = DEFAULT_DAY, tz: str = DEFAULT_TZ) -> DataFrame:
+    """The day's origins and destinations, one row each."""
+    return FL.airport_movements(Inputs(spark, folder, tz).sightings(), _cache(spark, folder), day)
+
+
+def top_airports(spark: SparkSession, folder: str, day: str = DEFAULT_DAY, tz: str = DEFAULT_TZ, n: int = 10) -> DataFrame:
+    """The day's busiest airports."""
+    return FL.top_airports(Inputs(spark, folder, tz).sightings(), _cache(spark, folder), day, n)
+
+
+def flights_by_airport(spark: SparkSession, folder: str, day: str = DEFAULT_DAY, tz: str = DEFAULT_TZ, n: int = 10) -> DataFrame:
+    """Drill-down per top airport."""
+    return FL.flights_by_airport(Inputs(spark, folder, tz).sightings(), _cache(spark, folder), day, n)
+
+
+def route_pairs_top(spark: SparkSession, folder: str, day: str = DEFAULT_DAY, tz: str = DEFAULT_TZ, n: int = 10) -> DataFrame:
+    """The day's most frequent origin-destination pairs."""
+    return FL.route_pairs_top(Inputs(spark, folder, tz).sightings(), _cache(spark, folder), day, n)
+
+
+def flight_board(spark: SparkSession, folder: str, day: str = DEFAULT_DAY, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Display form of the day's flight table."""
+    return FL.flight_board(flights_for_day(spark, folder, day, tz), tz)
+
+
+def search_flights(spark: SparkSession, folder: str, text: str = "orb", day: str = DEFAULT_DAY, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Free-text search over the flight board."""
+    return FL.search_flights(flight_board(spark, folder, day, tz), text)
+
+
+# ---------------------------------------------------------------- routes
+
+
+def parse_route_replies(spark: SparkSession, folder: str) -> DataFrame:
+    """Route replies parsed into success and twelve route fields."""
+    return RT.parse_route_replies(Inputs(spark, folder).table("route_replies"))
+
+
+def route_reply_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Route service replies per outcome."""
+    return RT.route_reply_outcomes(Inputs(spark, folder).table("route_replies"))
+
+
+def replay_route_cache(spark: SparkSession, folder: str) -> DataFrame:
+    """The route cache rebuilt from all recorded replies."""
+    return RT.replay_route_cache(Inputs(spark, folder).table("route_replies"))
+
+
+def merge_route_cache(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The route cache after merging the last day's replies."""
+    i = Inputs(spark, folder)
+    return RT.merge_route_cache(i.table("route_cache"), i.table("route_replies"), as_of)
+
+
+def stale_callsigns(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, since: str | None = None, days: int = 7) -> DataFrame:
+    """Recent callsigns needing a route lookup."""
+    i = Inputs(spark, folder)
+    return RT.stale_callsigns(i.observations(), i.table("route_cache"), as_of, since, days)
+
+
+def fetch_routes(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, since: str | None = None, days: int = 7) -> DataFrame:
+    """One recorded reply per stale callsign."""
+    i = Inputs(spark, folder)
+    stale = RT.stale_callsigns(i.observations(), i.table("route_cache"), as_of, since, days)
+    return RT.fetch_recorded(stale, i.table("route_replies"), as_of)
+
+
+def refresh_route_cache(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, since: str | None = None, days: int = 7) -> DataFrame:
+    """The route cache after a refresh run at as_of."""
+    i = Inputs(spark, folder)
+    return RT.refresh_route_cache(i.observations(), i.table("route_cache"), i.table("route_replies"), as_of, since, days)
+
+
+def lookup_routes(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, since: str | None = None, days: int = 7) -> DataFrame:
+    """Routes of the recent callsigns from the refreshed cache."""
+    i = Inputs(spark, folder)
+    obs = i.observations()
+    refreshed = RT.refresh_route_cache(obs, i.table("route_cache"), i.table("route_replies"), as_of, since, days)
+    return RT.lookup_routes(obs, refreshed, as_of, since)
+
+
+def cached_route_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Successful and failed route cache entries."""
+    return RT.cached_route_count(_cache(spark, folder))
+
+
+# ---------------------------------------------------------------- alerts
+
+
+def match_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Every (observation, enabled rule) match."""
+    i = Inputs(spark, folder)
+    return AL.match_rules(i.observations(), i.table("alert_rules"))
+
+
+def suppress_recent_matches(spark: SparkSession, folder: str, minutes: int = 30) -> DataFrame:
+    """Matches not already alerted in stored history within the cooldown."""
+    i = Inputs(spark, folder)
+    matches = AL.match_rules(i.observations(), i.table("alert_rules"))
+    return AL.suppress_recent_matches(matches, i.table("alert_history"), minutes)
+
+
+def alert_cooldown(spark: SparkSession, folder: str, minutes: int = 30) -> DataFrame:
+    """Matches that fire under the cooldown replayed over all matches."""
+    i = Inputs(spark, folder)
+    return AL.alert_cooldown(AL.match_rules(i.observations(), i.table("alert_rules")), minutes)
+
+
+def _alert_log(i: Inputs, minutes: int = 30) -> DataFrame:
+    matches = AL.match_rules(i.observations(), i.table("alert_rules"))
+    return AL.alert_log_rows(matches, i.table("alert_history"), minutes)
+
+
+def alert_log(spark: SparkSession, folder: str, minutes: int = 30) -> DataFrame:
+    """History rows of the alerts that fire, counting stored history."""
+    return _alert_log(Inputs(spark, folder), minutes)
+
+
+def _raw_observations(i: Inputs) -> DataFrame:
+    return O.normalize(O.explode_aircraft(i.documents()), i.tz, raw=True)
+
+
+def alert_messages(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ, minutes: int = 30) -> DataFrame:
+    """Notification title and body per fired alert."""
+    i = Inputs(spark, folder, tz)
+    return AL.alert_messages(_alert_log(i, minutes), _raw_observations(i), i.table("alert_rules"), tz)
+
+
+def alert_outbox(spark: SparkSession, folder: str, enabled: bool = True, tz: str = DEFAULT_TZ, minutes: int = 30) -> DataFrame:
+    """Push notifications to queue for fired alerts."""
+    i = Inputs(spark, folder, tz)
+    log = _alert_log(i, minutes)
+    messages = AL.alert_messages(log, _raw_observations(i), i.table("alert_rules"), tz)
+    return AL.alert_outbox(messages, log, enabled)
+
+
+def recent_alerts(spark: SparkSession, folder: str, rule_id: int = 0, limit: int = 50) -> DataFrame:
+    """The latest stored alerts with rule names."""
+    i = Inputs(spark, folder)
+    return AL.recent_alerts(i.table("alert_history"), i.table("alert_rules"), rule_id, limit)
+
+
+def alert_totals(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """All stored alerts and those of the last 24 hours."""
+    return AL.alert_totals(Inputs(spark, folder).table("alert_history"), as_of)
+
+
+def alerts_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored alerts per current rule type."""
+    i = Inputs(spark, folder)
+    return AL.alerts_by_type(i.table("alert_history"), i.table("alert_rules"))
+
+
+def alert_rate_by_rule_day(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Alerts per rule and local day."""
+    return AL.alert_rate_by_rule_day(Inputs(spark, folder).table("alert_history"), tz)
+
+
+def dedup_alert_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Alert history with replayed writes collapsed."""
+    return AL.dedup_alert_history(Inputs(spark, folder).table("alert_history"))
+
+
+def apply_rule_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The rule table after the change log."""
+    i = Inputs(spark, folder)
+    return RU.apply_rule_changes(i.table("alert_rules"), i.table("rule_changes"))
+
+
+def rule_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Rules newest first with the number enabled."""
+    return RU.rule_catalog(apply_rule_changes(spark, folder))
+
+
+# ---------------------------------------------------------------- tracks
+
+
+def position_log(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """One position row per accepted observation."""
+    return TK.position_log(Inputs(spark, folder, tz).accepted())
+
+
+def recent_positions(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, hours: int = 2) -> DataFrame:
+    """Positions of the last two hours."""
+    return TK.recent_positions(position_log(spark, folder), as_of, hours)
+
+
+def track_points(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, hours: int = 2, limit: int = 50, newest: bool = False) -> DataFrame:
+    """Per callsign, up to 50 points of the last two hours."""
+    return TK.track_points(recent_positions(spark, folder, as_of, hours), limit, newest)
+
+
+def _latest_observations(i: Inputs, as_of: str) -> DataFrame:
+    latest_docs = TK.latest_documents(i.documents(), as_of)
+    return O.normalize(O.explode_aircraft(latest_docs), i.tz).select(*O.OBSERVATION_COLUMNS)
+
+
+def attach_tracks(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, hours: int = 2, limit: int = 50, newest: bool = False) -> DataFrame:
+    """Aircraft of each receiver's latest snapshot with their recent track."""
+    i = Inputs(spark, folder)
+    tracks = TK.track_arrays(track_points(spark, folder, as_of, hours, limit, newest))
+    return TK.attach_tracks(_latest_observations(i, as_of), tracks)
+
+
+def enhanced_snapshot(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, hours: int = 2, limit: int = 50) -> DataFrame:
+    """Each receiver's latest snapshot as JSON with tracks embedded."""
+    i = Inputs(spark, folder)
+    tracks = TK.track_arrays(track_points(spark, folder, as_of, hours, limit))
+    return TK.enhanced_snapshot(_latest_observations(i, as_of), tracks)
+
+
+# ------------------------------------------------------------- receivers
+
+
+def feed_health_daily(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ, lateness: str = "10 minutes") -> DataFrame:
+    """Per receiver and day, how well the feed delivered."""
+    return RX.feed_health_daily(Inputs(spark, folder).docs(), tz, lateness)
+
+
+def receiver_range_daily(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Per receiver and day, its reach."""
+    return RX.receiver_range_daily(Inputs(spark, folder, tz).accepted())
+
+
+def receiver_range_by_bearing(spark: SparkSession, folder: str) -> DataFrame:
+    """Farthest observation per receiver and 10-degree bearing sector."""
+    i = Inputs(spark, folder)
+    return RX.receiver_range_by_bearing(i.accepted(), i.table("receivers"))
+
+
+def receiver_hourly_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshots, entries and accepted observations per receiver and UTC hour."""
+    return RX.receiver_hourly_volume(Inputs(spark, folder).documents())
