@@ -15,7 +15,8 @@ from skytally.functions.columns import dash_if_blank, local_time
 from skytally.functions.ordering import ranked, ranked_within
 from skytally.operators import traffic as TR
 
-NEWEST_FIRST = [F.desc("first_seen"), F.asc("callsign")]
+def newest_first():
+    return [F.desc("first_seen"), F.asc("callsign")]
 
 ROUTE_DISPLAY = ["origin_iata", "origin_name", "destination_iata", "destination_name"]
 
@@ -31,7 +32,7 @@ def day_flights_with_routes(s: DataFrame, cache: DataFrame, day) -> DataFrame:
 
 def flights_for_day(s: DataFrame, cache: DataFrame, day) -> DataFrame:
     """All flights of a day with route, numbered newest first."""
-    return ranked(day_flights_with_routes(s, cache, day), NEWEST_FIRST, "row_no").select(
+    return ranked(day_flights_with_routes(s, cache, day), newest_first(), "row_no").select(
         "row_no", "callsign", "icao_hex", "airline", "aircraft_type", "first_seen", "last_seen",
         "max_altitude", "distance_nm", "squawk", "origin_iata", "destination_iata", "origin_name",
         "destination_name",
@@ -42,7 +43,7 @@ def _drill_down(s: DataFrame, cache: DataFrame, day, key: str, top: DataFrame) -
     # `top` holds at most n keys, so broadcasting it is bounded.
     picked = TR.on_day(s, day).join(F.broadcast(top.select(key)), key, "left_semi")
     with_route = picked.join(_routes(cache), "callsign", "left")
-    return ranked_within(with_route, [key], NEWEST_FIRST, "row_no")
+    return ranked_within(with_route, [key], newest_first(), "row_no")
 
 
 def flights_by_type(s: DataFrame, cache: DataFrame, day, n: int = 10) -> DataFrame:
@@ -98,7 +99,7 @@ def flights_by_airport(s: DataFrame, cache: DataFrame, day, n: int = 10) -> Data
     per_code = flights.withColumn(
         "code", F.explode(F.array_distinct(F.array("origin_iata", "destination_iata")))
     ).join(F.broadcast(codes), "code", "left_semi")
-    return ranked_within(per_code, ["code"], NEWEST_FIRST, "row_no").select(
+    return ranked_within(per_code, ["code"], newest_first(), "row_no").select(
         "code", "row_no", "callsign", "aircraft_type", "first_seen", "distance_nm", "airline",
         *ROUTE_DISPLAY,
     )
