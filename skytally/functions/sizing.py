@@ -29,6 +29,8 @@ def spread(df: DataFrame) -> DataFrame:
     A large table arrives in many splits and is returned unchanged; a table
     stored as one big row group would otherwise be parsed by a single task.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)

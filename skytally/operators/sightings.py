@@ -24,6 +24,16 @@ from skytally.schemas import SIGHTING_COLUMNS
 
 KEY = ["callsign", "date"]
 
+# Stored layout of partial sightings (see module docstring).
+PARTIAL_SCHEMA = (
+    "date DATE, callsign STRING, "
+    "first STRUCT<first_seen: TIMESTAMP, first_seq: BIGINT, first_pos: INT, icao_hex: STRING, "
+    "airline: STRING, aircraft_type: STRING>, "
+    "last STRUCT<last_seen: TIMESTAMP, last_seq: BIGINT, last_pos: INT, squawk: STRING>, "
+    "alt_lo INT, alt_hi INT, dist_hi DOUBLE, ever_on_ground BOOLEAN, altitude_gap BOOLEAN, "
+    "distance_gap BOOLEAN"
+)
+
 PARTIAL_COLUMNS = [
     "date", "callsign", "first", "last", "alt_lo", "alt_hi", "dist_hi",
     "ever_on_ground", "altitude_gap", "distance_gap",
