@@ -14,8 +14,12 @@ BROADCAST_ROWS = 2_000_000
 
 
 def fits(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
-    """True when `df` has at most `max_rows` rows (counts one row past the bound only)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when `df` has at most `max_rows` rows.
+
+    A plain distributed count (partial counts per task); a `limit` would pull
+    up to the bound into a single partition first.
+    """
+    return df.count() <= max_rows
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:

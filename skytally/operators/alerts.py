@@ -50,29 +50,36 @@ def enabled_rules(rules: DataFrame) -> DataFrame:
     )
 
 
-def rule_matches(obs: DataFrame) -> Column:
-    """Join condition of an observation against one rule row.
+def rule_matches() -> Column:
+    """Join condition of a prepared observation against one prepared rule row.
 
     squawk: stripped squawk equals the value; callsign: the value occurs in the
     callsign ignoring case ('' matches all); aircraft_type: stripped type
     equals the value ignoring case.  Rule values are used as stored.
     """
-    value = F.col("rule_value")
-    squawk = F.coalesce(strip_ws(obs["squawk"]), F.lit(""))
+    t = F.col("rule_type")
     return (
-        ((F.col("rule_type") == "squawk") & (squawk == value))
-        | ((F.col("rule_type") == "callsign") & F.contains(F.upper(obs["callsign"]), F.upper(value)))
-        | (
-            (F.col("rule_type") == "aircraft_type")
-            & (F.upper(strip_ws(obs["aircraft_type"])) == F.upper(value))
-        )
+        ((t == "squawk") & (F.col("_sq") == F.col("rule_value")))
+        | ((t == "callsign") & F.contains(F.col("_cs"), F.col("_value_up")))
+        | ((t == "aircraft_type") & (F.col("_ty") == F.col("_value_up")))
     )
 
 
 def match_rules(obs: DataFrame, rules: DataFrame, keep=()) -> DataFrame:
-    """One row per (observation, enabled rule) that matches; `keep` carries extra columns."""
-    live = broadcast_if_small(enabled_rules(rules), RULE_BROADCAST_ROWS)
-    joined = obs.join(live, rule_matches(obs), "inner")
+    """One row per (observation, enabled rule) that matches; `keep` carries extra columns.
+
+    The rule table is tiny and broadcast after a size check; the per-row
+    normalisations are computed once per observation, not once per pair.
+    """
+    live = enabled_rules(rules).withColumn("_value_up", F.upper("rule_value"))
+    prepared = obs.withColumns(
+        {
+            "_sq": F.coalesce(strip_ws(F.col("squawk")), F.lit("")),
+            "_cs": F.upper(F.col("callsign")),
+            "_ty": F.upper(strip_ws(F.col("aircraft_type"))),
+        }
+    )
+    joined = prepared.join(broadcast_if_small(live, RULE_BROADCAST_ROWS), rule_matches(), "inner")
     return joined.select(*MATCH_COLUMNS, *keep)
 
 
@@ -172,8 +179,19 @@ def stored_alert_events(history: DataFrame, matches: DataFrame, minutes: int = 3
     )
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """Write `df` once to the checkpoint folder and cut its lineage.
+
+    The cooldown reads the matches in several branches (buckets, events, the
+    final selection); materialising them avoids re-parsing the snapshots for
+    each, and a lost executor re-reads the files instead of recomputing.
+    """
+    return df.checkpoint(eager=True)
+
+
 def alert_cooldown(matches: DataFrame, minutes: int = 30) -> DataFrame:
     """The matches that fire under the cooldown, replayed over all matches."""
+    matches = materialized(matches)
     fired = fired_keys(matches, None, minutes)
     return matches.join(fired, ["doc_id", "seq", "rule_id"], "left_semi")
 
@@ -199,6 +217,7 @@ def suppress_recent_matches(matches: DataFrame, history: DataFrame, minutes: int
 
 def alert_log_rows(matches: DataFrame, history: DataFrame, minutes: int = 30) -> DataFrame:
     """History rows for the matches that fire, counting stored alerts and earlier fires."""
+    matches = materialized(matches)
     fired = fired_keys(matches, history, minutes)
     return (
         matches.join(fired, ["doc_id", "seq", "rule_id"], "left_semi")

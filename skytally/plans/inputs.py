@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skytally.functions.sizing import spread
 from skytally.operators import observations as O
 from skytally.operators import sightings as S
 from skytally.plans.settings import DEFAULT_TZ
@@ -23,7 +24,8 @@ class Inputs:
         return read_table(self.spark, self.folder, name)
 
     def docs(self) -> DataFrame:
-        return self.table("snapshot_docs")
+        # Spread a table stored in few large row groups over all cores before parsing.
+        return spread(self.table("snapshot_docs"))
 
     def documents(self) -> DataFrame:
         return snap.documents(self.docs())

@@ -72,8 +72,10 @@ def read_batches(spark: SparkSession, table: str, schema, before: int | None = N
 
 
 def write_version(df: DataFrame, table: str, version: int, partition_by=("date",)) -> None:
-    """Write the rows of the touched partitions as version `version`."""
-    df.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{table}/v={version}")
+    """Write the rows of the touched partitions as version `version` (one writer per partition)."""
+    df.repartition(*partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(
+        f"{table}/v={version}"
+    )
 
 
 def read_latest(spark: SparkSession, table: str, schema, key: str = "date", before: int | None = None) -> DataFrame:

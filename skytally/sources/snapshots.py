@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.columns import local_date, strip_ws
-from skytally.functions.sizing import broadcast_if_small, fits, spread
+from skytally.functions.sizing import broadcast_if_small, fits
 from skytally.schemas import CORRUPT_FIELD, SNAPSHOT
 
 # Repeats are removed with a broadcast anti-join while there are at most this
@@ -70,7 +70,7 @@ def with_parsed_body(docs: DataFrame) -> DataFrame:
     valid = F.coalesce(F.col("is_json") & j["aircraft"].isNotNull(), F.lit(False))
     now = F.when(F.col("valid"), j["now"])
     return (
-        spread(docs).select("*", parsed)
+        docs.select("*", parsed)
         .withColumn("is_json", is_json)
         .withColumn("valid", valid)
         .withColumn("n_aircraft", F.when(F.col("valid"), F.size(j["aircraft"])).otherwise(0))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from skytally.functions.sizing import spread
 from skytally.operators import alerts as AL
 from skytally.operators import observations as O
 from skytally.operators import routes as RT
@@ -130,7 +131,9 @@ def current_clock(spark: SparkSession, t: Tables, upto: int | None = None):
 
 def positions_step(accepted: DataFrame, batch_id: int, t: Tables) -> None:
     """Append the batch's positions, partitioned by UTC hour."""
-    store.write_batch(TK.with_hour(TK.position_log(accepted)), t.positions, batch_id, ("hour",))
+    # One writer per hour partition keeps the file count per batch at the hours it spans.
+    positions = TK.with_hour(TK.position_log(accepted)).repartition("hour")
+    store.write_batch(positions, t.positions, batch_id, ("hour",))
 
 
 def read_positions_store(spark: SparkSession, t: Tables, hours: int = 2) -> DataFrame:
@@ -224,7 +227,7 @@ def collector(spark: SparkSession, t: Tables, ref: Reference, steps=STEPS_ALL):
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = spread(batch).persist()
         new = new_documents(spark, batch, batch_id, t).persist()
         documents = snap.with_parsed_body(new).persist()
         if "quarantine" in steps:
