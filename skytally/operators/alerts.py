@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from skytally.functions.columns import local_date, local_time, strip_ws
 from skytally.functions.ordering import ranked
 from skytally.functions.sizing import broadcast_if_small
+from skytally.operators.cooldown import doubling_fired
 
 RULE_BROADCAST_ROWS = 100_000
 
@@ -125,35 +126,49 @@ def _fold_sorted(minutes: int):
     return fold
 
 
-def fired_keys(matches: DataFrame, history: DataFrame | None = None, minutes: int = 30) -> DataFrame:
+# Pieces with more events than this are solved by pointer doubling instead of
+# one sequential fold, so no task holds more than this many events of a key.
+MAX_PIECE_ROWS = 1_000_000
+
+
+def fired_keys(matches: DataFrame, history: DataFrame | None = None, minutes: int = 30,
+               max_piece_rows: int = MAX_PIECE_ROWS) -> DataFrame:
     """(doc_id, seq, rule_id) of the matches that fire under the cooldown.
 
     Per key (rule_id, hex) in (observed_at, doc_id, seq) order, a match fires
     when no fired match, and no stored alert of `history`, lies in the
     `minutes` before it.  Suppressed matches never extend the cooldown.
     """
-    bucket_us = minutes * 60 * 1_000_000
+    gap = minutes * 60 * 1_000_000
     events = matches.select(
         "rule_id", "hex", _micros("observed_at").alias("t"), F.lit(1).alias("kind"), "doc_id", "seq"
     )
     if history is not None:
         events = events.unionByName(stored_alert_events(history, matches, minutes))
-    events = events.withColumn("bucket", F.floor(F.col("t") / bucket_us))
+    events = events.withColumn("bucket", F.floor(F.col("t") / gap))
     # Pieces: runs of consecutive non-empty buckets of a key (gaps and islands
-    # on distinct buckets, at most one row per key and cooldown interval).
+    # on bucket-level rows, at most one per key and cooldown interval).
     # A match after an empty bucket always fires, so pieces fold independently.
-    buckets = events.select("rule_id", "hex", "bucket").distinct()
+    buckets = events.groupBy("rule_id", "hex", "bucket").agg(F.count(F.lit(1)).alias("n"))
     buckets = buckets.withColumn(
         "piece",
         F.col("bucket") - F.row_number().over(Window.partitionBy("rule_id", "hex").orderBy("bucket")),
     )
+    buckets = buckets.withColumn(
+        "large", F.sum("n").over(Window.partitionBy("rule_id", "hex", "piece")) > max_piece_rows
+    ).drop("n")
     pieces = events.join(buckets, ["rule_id", "hex", "bucket"])
-    ordered = pieces.repartition("rule_id", "hex", "piece").sortWithinPartitions(
+    small = pieces.where(~F.col("large"))
+    ordered = small.repartition("rule_id", "hex", "piece").sortWithinPartitions(
         "rule_id", "hex", "piece", "t", "kind", "doc_id", "seq"
     )
-    return ordered.select("rule_id", "hex", "piece", "t", "kind", "doc_id", "seq").mapInPandas(
+    folded = ordered.select("rule_id", "hex", "piece", "t", "kind", "doc_id", "seq").mapInPandas(
         _fold_sorted(minutes), "doc_id bigint, seq int, rule_id bigint"
     )
+    if buckets.where(F.col("large")).limit(1).count() == 0:
+        return folded
+    large = pieces.where(F.col("large")).drop("large")
+    return folded.unionByName(doubling_fired(large, gap))
 
 
 def stored_alert_events(history: DataFrame, matches: DataFrame, minutes: int = 30) -> DataFrame:

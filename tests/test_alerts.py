@@ -119,3 +119,20 @@ def test_rule_changes(spark):
     assert (got[1].name, got[1].value, got[1].enabled, got[1].created_at) == ("again", "7500", True, ts(8))
     rejected = sorted(r.change_seq for r in RU.rejected_inserts(rules, changes).collect())
     assert rejected == [1, 3]
+
+
+@settings(max_examples=4, deadline=None)
+@given(
+    st.lists(st.integers(min_value=0, max_value=300), min_size=1, max_size=30, unique=True),
+    st.lists(st.integers(min_value=-40, max_value=300), max_size=4, unique=True),
+)
+def test_pointer_doubling_equals_sequential_fold(spark, minutes, stored):
+    """Forcing every piece through pointer doubling gives the same alerts as the fold."""
+    rules = rules_df(spark, [(1, "sq", "squawk", "7700", True)])
+    matches = AL.materialized(AL.match_rules(_obs(spark, minutes), rules))
+    hist = history_df(spark, [(1, "abc123", ts(m)) for m in stored])
+    folded = sorted(r.doc_id for r in AL.fired_keys(matches, hist).collect())
+    doubled = sorted(r.doc_id for r in AL.fired_keys(matches, hist, max_piece_rows=0).collect())
+    assert doubled == folded
+    plain = sorted(r.doc_id for r in AL.fired_keys(matches, None, max_piece_rows=0).collect())
+    assert plain == sorted(r.doc_id for r in AL.fired_keys(matches, None).collect())
