@@ -27,6 +27,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFra
     return F.broadcast(df) if fits(df, max_rows) else df
 
 
+def spread_partitions(scan: DataFrame) -> int | None:
+    """Cores to spread a scan over when it yields fewer partitions than that, else None."""
+    if scan.isStreaming:
+        return None
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return cores if scan.rdd.getNumPartitions() < cores else None
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin a scan that yields fewer partitions than the cluster has cores.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytally.functions.sizing import spread
+from skytally.functions.sizing import spread, spread_partitions
 from skytally.operators import observations as O
 from skytally.operators import sightings as S
 from skytally.plans.settings import DEFAULT_TZ
@@ -23,12 +23,21 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
 
+    def raw_docs(self) -> DataFrame:
+        return self.table("snapshot_docs")
+
     def docs(self) -> DataFrame:
-        # Spread a table stored in few large row groups over all cores before parsing.
-        return spread(self.table("snapshot_docs"))
+        """Every delivery; a table stored in few large row groups is spread over all cores."""
+        return spread(self.raw_docs())
 
     def documents(self) -> DataFrame:
-        return snap.documents(self.docs())
+        """First deliveries, parsed.  Only the bodies that survive the repeat check are spread."""
+        raw = self.raw_docs()
+        firsts = snap.first_deliveries(raw)
+        parts = spread_partitions(raw)
+        if parts:
+            firsts = firsts.repartition(parts)
+        return snap.with_parsed_body(firsts)
 
     def observations(self) -> DataFrame:
         return O.parse_observations(self.documents(), self.tz)

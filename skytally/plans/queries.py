@@ -27,12 +27,12 @@ from skytally.sources import snapshots as snap
 
 def read_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """One row per distinct snapshot document with its clock and validity."""
-    return snap.read_snapshots(Inputs(spark, folder).docs())
+    return snap.read_snapshots(Inputs(spark, folder).documents())
 
 
 def snapshot_health(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: parseable, aircraft present, usable aircraft count."""
-    return snap.snapshot_health(Inputs(spark, folder).docs())
+    return snap.snapshot_health(Inputs(spark, folder).documents())
 
 
 def quarantine_bad_snapshots(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,7 +47,7 @@ def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_files(spark: SparkSession, folder: str, lateness: str = "10 minutes", tz: str = DEFAULT_TZ) -> DataFrame:
     """Documents that arrived long after their own clock."""
-    return snap.late_files(Inputs(spark, folder).docs(), lateness, tz)
+    return snap.late_files(Inputs(spark, folder).documents(), lateness, tz)
 
 
 # ------------------------------------------------------------- observations

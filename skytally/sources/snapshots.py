@@ -91,9 +91,9 @@ def documents(docs: DataFrame) -> DataFrame:
     return with_parsed_body(first_deliveries(docs))
 
 
-def read_snapshots(docs: DataFrame) -> DataFrame:
-    """One row per distinct snapshot document with its clock and validity."""
-    return documents(docs).select(
+def read_snapshots(documents: DataFrame) -> DataFrame:
+    """One row per distinct snapshot document with its clock and validity (from `documents`)."""
+    return documents.select(
         "doc_id", "receiver_id", "path", "observed_at", "clock_from_file", "valid",
         F.col("n_aircraft").cast("int").alias("n_aircraft"),
     )
@@ -110,10 +110,9 @@ def accepted_count(aircraft: Column) -> Column:
     )
 
 
-def snapshot_health(docs: DataFrame) -> DataFrame:
+def snapshot_health(documents: DataFrame) -> DataFrame:
     """Per document: is it JSON, does it hold an aircraft array, how many usable aircraft."""
-    d = documents(docs)
-    return d.select(
+    return documents.select(
         "doc_id",
         "receiver_id",
         "is_json",
@@ -187,10 +186,9 @@ def duplicate_deliveries(docs: DataFrame) -> DataFrame:
     )
 
 
-def late_files(docs: DataFrame, lateness: str = "10 minutes", tz: str = "Europe/Berlin") -> DataFrame:
+def late_files(documents: DataFrame, lateness: str = "10 minutes", tz: str = "Europe/Berlin") -> DataFrame:
     """Documents whose own clock is more than `lateness` before their arrival."""
-    d = documents(docs)
-    return d.where(
+    return documents.where(
         ~F.col("clock_from_file")
         & (F.col("file_time") > F.col("observed_at") + F.expr(f"INTERVAL {lateness}"))
     ).select(

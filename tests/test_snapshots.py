@@ -25,7 +25,7 @@ def _docs(spark):
 
 
 def test_read_snapshots_validity_and_clock(spark):
-    got = {r.doc_id: r for r in snap.read_snapshots(_docs(spark)).collect()}
+    got = {r.doc_id: r for r in snap.read_snapshots(snap.documents(_docs(spark))).collect()}
     assert set(got) == {1, 2, 3, 4, 5, 6, 8}  # the repeat of p/a.json is not a document
     assert got[1].valid and got[1].n_aircraft == 2 and not got[1].clock_from_file
     assert not got[2].valid and got[2].n_aircraft == 0 and got[2].clock_from_file
@@ -37,7 +37,7 @@ def test_read_snapshots_validity_and_clock(spark):
 
 
 def test_snapshot_health(spark):
-    got = {r.doc_id: r for r in snap.snapshot_health(_docs(spark)).collect()}
+    got = {r.doc_id: r for r in snap.snapshot_health(snap.documents(_docs(spark))).collect()}
     assert got[1].is_json and got[1].healthy and got[1].n_accepted == 2
     assert not got[2].is_json and not got[2].healthy
     assert got[3].is_json and not got[3].has_aircraft
@@ -90,5 +90,5 @@ def test_range_is_null_without_receiver_position(spark):
 def test_late_files(spark):
     body = snapshot(ts(0), [aircraft()])
     docs = docs_df(spark, [(1, 1, "p/l.json", ts(11), body), (2, 1, "p/m.json", ts(5), snapshot(ts(0), []))])
-    (row,) = snap.late_files(docs, "10 minutes", "UTC").collect()
+    (row,) = snap.late_files(snap.documents(docs), "10 minutes", "UTC").collect()
     assert row.doc_id == 1 and row.delay_seconds == 660
