@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.ordering import ranked_within
+from skytally.functions.sizing import broadcast_if_small
 
 POSITION_COLUMNS = [
     "callsign", "icao_hex", "lat", "lon", "altitude", "on_ground", "track", "ground_speed",
@@ -92,8 +93,8 @@ def latest_documents(documents: DataFrame, as_of) -> DataFrame:
         .agg(F.max(F.struct("observed_at", "doc_id")).alias("_m"))
         .select(F.col("_m.doc_id").alias("doc_id"))
     )
-    # One document per receiver: bounded by the receiver count.
-    return documents.join(F.broadcast(latest), "doc_id", "left_semi")
+    # One document per receiver: broadcast after a size check.
+    return documents.join(broadcast_if_small(latest), "doc_id", "left_semi")
 
 
 def attach_tracks(latest_obs: DataFrame, tracks: DataFrame) -> DataFrame:
