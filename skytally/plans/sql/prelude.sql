@@ -1,6 +1,6 @@
 -- Shared definitions: documents (first delivery per path), observations,
 -- accepted observations and daily sightings.  Local time zone Europe/Berlin.
-WITH documents AS (
+WITH RECURSIVE documents AS (
     SELECT doc_id, receiver_id, path, file_time, body,
            coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false) AS is_json,
            coalesce(CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT'
