@@ -230,13 +230,16 @@ def suppress_recent_matches(matches: DataFrame, history: DataFrame, minutes: int
     return m.join(h, cond, "left_anti").drop("_t", "_bucket")
 
 
-def alert_log_rows(matches: DataFrame, history: DataFrame, minutes: int = 30) -> DataFrame:
-    """History rows for the matches that fire, counting stored alerts and earlier fires."""
+def alert_log_rows(matches: DataFrame, history: DataFrame, minutes: int = 30, keep=()) -> DataFrame:
+    """History rows for the matches that fire, counting stored alerts and earlier fires.
+
+    `keep` carries extra match columns (e.g. the raw fields messages need).
+    """
     matches = materialized(matches)
     fired = fired_keys(matches, history, minutes)
     return (
         matches.join(fired, ["doc_id", "seq", "rule_id"], "left_semi")
-        .select(
+        .select(*keep,
             "doc_id", "seq", "rule_id",
             F.col("hex").alias("icao_hex"),
             "callsign",
@@ -267,17 +270,26 @@ def append_history(rows: DataFrame, history_path: str, existing: DataFrame | Non
 # --------------------------------------------------------------- messages
 
 
-def alert_messages(log: DataFrame, raw: DataFrame, rules: DataFrame, tz: str) -> DataFrame:
+RAW_FIELDS = ("raw_flight", "raw_type", "raw_alt", "raw_squawk")
+
+
+def alert_messages(log: DataFrame, raw: DataFrame | None, rules: DataFrame, tz: str) -> DataFrame:
     """Notification title and body per fired alert.
 
-    `raw` carries (doc_id, seq, raw_flight, raw_type, raw_alt, hex, squawk) of
-    the observations, as the aircraft sent them.
+    The raw fields as the aircraft sent them (raw_flight, raw_type, raw_alt,
+    raw_squawk) come from `log` when it carries them, else from `raw`
+    observations joined on (doc_id, seq).
     """
     names = broadcast_if_small(rules.select(F.col("id").alias("rule_id"), F.col("name")), RULE_BROADCAST_ROWS)
-    j = log.select("doc_id", "seq", "rule_id", "triggered_at").join(
-        raw.select("doc_id", "seq", "raw_flight", "raw_type", "raw_alt", "hex", F.col("squawk").alias("raw_squawk")),
-        ["doc_id", "seq"],
-    ).join(names, "rule_id", "left")
+    if all(c in log.columns for c in RAW_FIELDS):
+        j = log.select("doc_id", "seq", "rule_id", "triggered_at", F.col("icao_hex").alias("hex"), *RAW_FIELDS)
+    else:
+        j = log.select("doc_id", "seq", "rule_id", "triggered_at").join(
+            raw.select("doc_id", "seq", "raw_flight", "raw_type", "raw_alt", "hex",
+                       F.col("squawk").alias("raw_squawk")),
+            ["doc_id", "seq"],
+        )
+    j = j.join(names, "rule_id", "left")
     flight = F.coalesce(strip_ws("raw_flight"), F.lit("Unknown"))
     typ = F.coalesce(F.col("raw_type"), F.lit("Unknown"))
     sq = F.col("raw_squawk")

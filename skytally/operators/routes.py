@@ -147,13 +147,12 @@ def candidate_callsigns(obs: DataFrame, as_of, since=None) -> DataFrame:
     )
 
 
-def stale_callsigns(obs: DataFrame, cache: DataFrame, as_of, since=None, days: int = 7) -> DataFrame:
-    """Recent callsigns whose cache row is missing or at least `days` old."""
+def stale_among(candidates: DataFrame, cache: DataFrame, as_of, days: int = 7) -> DataFrame:
+    """Candidate callsigns whose cache row is missing or at least `days` old at as_of."""
     asof = _ts(as_of)
     cached = cache.select("callsign", "last_updated")
     return (
-        candidate_callsigns(obs, as_of, since)
-        .join(cached, "callsign", "left")
+        candidates.join(cached, "callsign", "left")
         .where(
             F.col("last_updated").isNull()
             | (F.col("last_updated") <= asof - F.make_dt_interval(days=F.lit(days)))
@@ -162,6 +161,11 @@ def stale_callsigns(obs: DataFrame, cache: DataFrame, as_of, since=None, days: i
     )
 
 
+def stale_callsigns(obs: DataFrame, cache: DataFrame, as_of, since=None, days: int = 7) -> DataFrame:
+    """Recent callsigns whose cache row is missing or at least `days` old."""
+    return stale_among(candidate_callsigns(obs, as_of, since), cache, as_of, days)
+
+
 def fetch_recorded(stale: DataFrame, replies: DataFrame, as_of) -> DataFrame:
     """Look each stale callsign up in the recorded replies (case-insensitive, latest by as_of).
 
@@ -219,17 +223,27 @@ def refreshed_rows(fetched: DataFrame, as_of) -> DataFrame:
     return _as_cache_rows(parsed, F.col("callsign"), F.col("fetched_at"))
 
 
-def refresh_route_cache(obs: DataFrame, cache: DataFrame, replies: DataFrame, as_of, since=None, days: int = 7) -> DataFrame:
-    """The refresh job: stale callsigns -> lookups -> parsed replies -> upserted cache."""
-    stale = stale_callsigns(obs, cache, as_of, since, days)
+def refresh_for(candidates: DataFrame, cache: DataFrame, replies: DataFrame, as_of, days: int = 7) -> DataFrame:
+    """The refresh job over given candidate callsigns: stale -> lookups -> parsed replies -> upsert."""
+    stale = stale_among(candidates, cache, as_of, days)
     fetched = fetch_recorded(stale, replies, as_of)
     return upsert_cache(cache, refreshed_rows(fetched, as_of))
 
 
+def refresh_route_cache(obs: DataFrame, cache: DataFrame, replies: DataFrame, as_of, since=None, days: int = 7) -> DataFrame:
+    """The refresh job: stale callsigns -> lookups -> parsed replies -> upserted cache."""
+    return refresh_for(candidate_callsigns(obs, as_of, since), cache, replies, as_of, days)
+
+
+def lookup_for(candidates: DataFrame, refreshed_cache: DataFrame) -> DataFrame:
+    """Read-through lookup of candidate callsigns in the refreshed cache; failures absent."""
+    good = refreshed_cache.where(F.col("api_success")).select("callsign", *ROUTE_FIELDS)
+    return candidates.join(good, "callsign")
+
+
 def lookup_routes(obs: DataFrame, refreshed_cache: DataFrame, as_of, since=None) -> DataFrame:
     """Read-through lookup: each recent callsign's route from the refreshed cache; failures absent."""
-    good = refreshed_cache.where(F.col("api_success")).select("callsign", *ROUTE_FIELDS)
-    return candidate_callsigns(obs, as_of, since).join(good, "callsign")
+    return lookup_for(candidate_callsigns(obs, as_of, since), refreshed_cache)
 
 
 def cached_route_count(cache: DataFrame) -> DataFrame:

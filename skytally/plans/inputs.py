@@ -47,3 +47,8 @@ class Inputs:
 
     def sightings(self, skip_nulls: bool = False) -> DataFrame:
         return S.build_sightings(self.accepted(), skip_nulls)
+
+    def shared_sightings(self, skip_nulls: bool = False) -> DataFrame:
+        """Sightings written once to the checkpoint folder, for reports that read them in
+        several branches (each branch would otherwise re-parse every snapshot)."""
+        return self.sightings(skip_nulls).checkpoint(eager=True)

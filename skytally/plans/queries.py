@@ -8,6 +8,7 @@ defaults (`plans.settings`).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skytally.operators import alerts as AL
 from skytally.operators import flights as FL
@@ -136,7 +137,7 @@ def rare_airlines(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ, max_co
 
 def rare_types(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ, max_count: int = 3, n: int = 5) -> DataFrame:
     """All-time rarest aircraft types with their callsigns."""
-    return TR.rare_types(Inputs(spark, folder, tz).sightings(), max_count, n)
+    return TR.rare_types(Inputs(spark, folder, tz).shared_sightings(), max_count, n)
 
 
 def day_summary(spark: SparkSession, folder: str, day: str = DEFAULT_DAY, tz: str = DEFAULT_TZ) -> DataFrame:
@@ -166,12 +167,12 @@ def hourly_baseline(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF
 
 def hourly_profile(spark: SparkSession, folder: str, day: str = DEFAULT_DAY, as_of: str = DEFAULT_AS_OF, tz: str = DEFAULT_TZ) -> DataFrame:
     """Actual flights per local hour beside the baseline."""
-    return TR.hourly_profile(Inputs(spark, folder, tz).sightings(), day, as_of, tz)
+    return TR.hourly_profile(Inputs(spark, folder, tz).shared_sightings(), day, as_of, tz)
 
 
 def traffic_vs_baseline(spark: SparkSession, folder: str, day: str = DEFAULT_DAY, as_of: str = DEFAULT_AS_OF, tz: str = DEFAULT_TZ) -> DataFrame:
     """Hours departing most from the baseline."""
-    return TR.traffic_vs_baseline(Inputs(spark, folder, tz).sightings(), day, as_of, tz)
+    return TR.traffic_vs_baseline(Inputs(spark, folder, tz).shared_sightings(), day, as_of, tz)
 
 
 def rolling_airlines(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, tz: str = DEFAULT_TZ, n: int = 7) -> DataFrame:
@@ -191,7 +192,7 @@ def type_mix_by_airline(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ)
 
 def airline_daily_trend(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ) -> DataFrame:
     """Flights per airline and local day."""
-    return TR.airline_daily_trend(Inputs(spark, folder, tz).sightings())
+    return TR.airline_daily_trend(Inputs(spark, folder, tz).shared_sightings())
 
 
 def live_aircraft(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, tz: str = DEFAULT_TZ, minutes: int = 5, limit: int = 100) -> DataFrame:
@@ -213,12 +214,12 @@ def flights_for_day(spark: SparkSession, folder: str, day: str = DEFAULT_DAY, tz
 
 def flights_by_type(spark: SparkSession, folder: str, day: str = DEFAULT_DAY, tz: str = DEFAULT_TZ, n: int = 10) -> DataFrame:
     """Drill-down per top aircraft type."""
-    return FL.flights_by_type(Inputs(spark, folder, tz).sightings(), _cache(spark, folder), day, n)
+    return FL.flights_by_type(Inputs(spark, folder, tz).shared_sightings(), _cache(spark, folder), day, n)
 
 
 def flights_by_airline(spark: SparkSession, folder: str, day: str = DEFAULT_DAY, tz: str = DEFAULT_TZ, n: int = 10) -> DataFrame:
     """Drill-down per top airline."""
-    return FL.flights_by_airline(Inputs(spark, folder, tz).sightings(), _cache(spark, folder), day, n)
+    return FL.flights_by_airline(Inputs(spark, folder, tz).shared_sightings(), _cache(spark, folder), day, n)
 
 
 def airport_movements(spark: SparkSession, folder: str, day: str = DEFAULT_DAY, tz: str = DEFAULT_TZ) -> DataFrame:
@@ -233,7 +234,7 @@ def top_airports(spark: SparkSession, folder: str, day: str = DEFAULT_DAY, tz: s
 
 def flights_by_airport(spark: SparkSession, folder: str, day: str = DEFAULT_DAY, tz: str = DEFAULT_TZ, n: int = 10) -> DataFrame:
     """Drill-down per top airport."""
-    return FL.flights_by_airport(Inputs(spark, folder, tz).sightings(), _cache(spark, folder), day, n)
+    return FL.flights_by_airport(Inputs(spark, folder, tz).shared_sightings(), _cache(spark, folder), day, n)
 
 
 def route_pairs_top(spark: SparkSession, folder: str, day: str = DEFAULT_DAY, tz: str = DEFAULT_TZ, n: int = 10) -> DataFrame:
@@ -297,9 +298,10 @@ def refresh_route_cache(spark: SparkSession, folder: str, as_of: str = DEFAULT_A
 def lookup_routes(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, since: str | None = None, days: int = 7) -> DataFrame:
     """Routes of the recent callsigns from the refreshed cache."""
     i = Inputs(spark, folder)
-    obs = i.observations()
-    refreshed = RT.refresh_route_cache(obs, i.table("route_cache"), i.table("route_replies"), as_of, since, days)
-    return RT.lookup_routes(obs, refreshed, as_of, since)
+    # The recent callsigns feed both the refresh and the lookup: derive them once.
+    recent = RT.candidate_callsigns(i.observations(), as_of, since).checkpoint()
+    refreshed = RT.refresh_for(recent, i.table("route_cache"), i.table("route_replies"), as_of, days)
+    return RT.lookup_for(recent, refreshed)
 
 
 def cached_route_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -329,9 +331,17 @@ def alert_cooldown(spark: SparkSession, folder: str, minutes: int = 30) -> DataF
     return AL.alert_cooldown(AL.match_rules(i.observations(), i.table("alert_rules")), minutes)
 
 
-def _alert_log(i: Inputs, minutes: int = 30) -> DataFrame:
-    matches = AL.match_rules(i.observations(), i.table("alert_rules"))
-    return AL.alert_log_rows(matches, i.table("alert_history"), minutes)
+def _alert_log(i: Inputs, minutes: int = 30, raw: bool = False) -> DataFrame:
+    if not raw:
+        matches = AL.match_rules(i.observations(), i.table("alert_rules"))
+        return AL.alert_log_rows(matches, i.table("alert_history"), minutes)
+    # Messages need the fields as sent: carry them through the match, so the
+    # snapshots are parsed once.
+    obs = O.normalize(O.explode_aircraft(i.documents()), i.tz, raw=True).withColumn(
+        "raw_squawk", F.col("squawk")
+    )
+    matches = AL.match_rules(obs, i.table("alert_rules"), keep=AL.RAW_FIELDS)
+    return AL.alert_log_rows(matches, i.table("alert_history"), minutes, keep=AL.RAW_FIELDS)
 
 
 def alert_log(spark: SparkSession, folder: str, minutes: int = 30) -> DataFrame:
@@ -339,21 +349,17 @@ def alert_log(spark: SparkSession, folder: str, minutes: int = 30) -> DataFrame:
     return _alert_log(Inputs(spark, folder), minutes)
 
 
-def _raw_observations(i: Inputs) -> DataFrame:
-    return O.normalize(O.explode_aircraft(i.documents()), i.tz, raw=True)
-
-
 def alert_messages(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ, minutes: int = 30) -> DataFrame:
     """Notification title and body per fired alert."""
     i = Inputs(spark, folder, tz)
-    return AL.alert_messages(_alert_log(i, minutes), _raw_observations(i), i.table("alert_rules"), tz)
+    return AL.alert_messages(_alert_log(i, minutes, raw=True), None, i.table("alert_rules"), tz)
 
 
 def alert_outbox(spark: SparkSession, folder: str, enabled: bool = True, tz: str = DEFAULT_TZ, minutes: int = 30) -> DataFrame:
     """Push notifications to queue for fired alerts."""
     i = Inputs(spark, folder, tz)
-    log = _alert_log(i, minutes)
-    messages = AL.alert_messages(log, _raw_observations(i), i.table("alert_rules"), tz)
+    log = _alert_log(i, minutes, raw=True)
+    messages = AL.alert_messages(log, None, i.table("alert_rules"), tz)
     return AL.alert_outbox(messages, log, enabled)
 
 
