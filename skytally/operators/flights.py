@@ -154,3 +154,28 @@ def search_flights(board: DataFrame, text: str) -> DataFrame:
     needle = F.lit(text.lower())
     hit = F.exists(F.array(*[F.col(c) for c in BOARD_CELLS]), lambda c: F.contains(F.lower(c), needle))
     return board.where(hit)
+
+
+def airport_daily_trend(s: DataFrame, cache: DataFrame) -> DataFrame:
+    """Movements per airport code and local day over the whole history (origin and destination).
+
+    The trend behind the single-day airport ranking; route columns come from
+    the current cache row of each callsign, as in the day's report.
+    """
+    joined = s.select("date", "callsign").join(
+        cache.select("callsign", "origin_iata", "destination_iata"), "callsign"
+    )
+    moves = joined.select(
+        "date",
+        F.inline(
+            F.array(
+                F.struct(F.lit("origin").alias("role"), F.col("origin_iata").alias("code")),
+                F.struct(F.lit("destination").alias("role"), F.col("destination_iata").alias("code")),
+            )
+        ),
+    ).where(F.col("code").isNotNull())
+    return moves.groupBy("code", "date").agg(
+        F.count(F.lit(1)).alias("movements"),
+        F.count_if(F.col("role") == "origin").alias("departures"),
+        F.count_if(F.col("role") == "destination").alias("arrivals"),
+    )

@@ -460,3 +460,8 @@ def receiver_range_by_bearing(spark: SparkSession, folder: str) -> DataFrame:
 def receiver_hourly_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshots, entries and accepted observations per receiver and UTC hour."""
     return RX.receiver_hourly_volume(Inputs(spark, folder).documents())
+
+
+def airport_daily_trend(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Movements, departures and arrivals per airport and local day over the whole history."""
+    return FL.airport_daily_trend(Inputs(spark, folder, tz).sightings(), _cache(spark, folder))
