@@ -159,7 +159,16 @@ def alerts_step(spark: SparkSession, obs: DataFrame, raw: DataFrame, batch_id: i
     """Match rules (re-read every batch), apply the cooldown against history, append history and outbox."""
     past = store.read_batches(spark, t.alert_history, TABLES["alert_history"], before=batch_id).drop("batch_id")
     history = past if ref.history is None else ref.history.unionByName(past)
-    matches = AL.match_rules(obs, ref.rules)
+    matches = AL.materialized(AL.match_rules(obs, ref.rules))
+    # Only stored alerts within the cooldown before this batch's matches can
+    # matter; the time bounds let Parquet statistics skip the rest of history.
+    lo, hi = matches.agg(F.min("observed_at"), F.max("observed_at")).first()
+    if lo is None:
+        return
+    history = history.where(
+        (F.col("triggered_at") > F.lit(lo) - F.make_dt_interval(mins=F.lit(ref.cooldown_minutes)))
+        & (F.col("triggered_at") <= F.lit(hi))
+    )
     rows = AL.alert_log_rows(matches, history, ref.cooldown_minutes).persist()
     store.write_batch(rows.select(*AL.HISTORY_COLUMNS), t.alert_history, batch_id)
     messages = AL.alert_messages(rows, raw, ref.rules, ref.tz)
