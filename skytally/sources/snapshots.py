@@ -27,23 +27,34 @@ _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIE
 def first_deliveries(docs: DataFrame) -> DataFrame:
     """Keep, per path, only the delivery with the smallest doc_id.
 
-    Only the narrow (path, doc_id) columns are aggregated; bodies are not
-    shuffled while the set of repeats is small enough to broadcast.
+    Only the narrow (path, doc_id) columns are aggregated.  While the repeats
+    are few enough to broadcast (checked by a count), bodies are not
+    shuffled at all; beyond that the anti-join shuffles on the unique doc_id.
     """
+    repeats = repeat_ids(docs)
+    side = F.broadcast(repeats) if fits(repeats, REPEAT_BROADCAST_ROWS) else repeats
+    return docs.join(side, "doc_id", "left_anti")
+
+
+def repeat_ids(docs: DataFrame) -> DataFrame:
+    """doc_id of every delivery whose path was delivered with a smaller doc_id (narrow columns only)."""
     ids = docs.select("path", "doc_id")
     firsts = ids.groupBy("path").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
-    repeats = ids.select("doc_id").join(firsts, "doc_id", "left_anti")
-    if fits(repeats, REPEAT_BROADCAST_ROWS):
-        return docs.join(F.broadcast(repeats), "doc_id", "left_anti")
-    return docs.join(firsts, "doc_id", "left_semi")
+    return ids.select("doc_id").join(firsts, "doc_id", "left_anti")
 
 
 def with_repeat_flag(docs: DataFrame) -> DataFrame:
-    """Add `is_repeat`: a smaller doc_id was delivered under the same path."""
-    firsts = docs.groupBy("path").agg(F.min("doc_id").alias("_first_doc"))
-    return docs.join(firsts, "path").withColumn(
-        "is_repeat", F.col("doc_id") > F.col("_first_doc")
-    ).drop("_first_doc")
+    """Add `is_repeat`: a smaller doc_id was delivered under the same path.
+
+    The flag is joined on the unique doc_id (repeats broadcast after a count),
+    so deliveries are never grouped by path and a path copied many times
+    cannot skew a task.
+    """
+    repeats = repeat_ids(docs).withColumn("is_repeat", F.lit(True))
+    side = F.broadcast(repeats) if fits(repeats, REPEAT_BROADCAST_ROWS) else repeats
+    return docs.join(side, "doc_id", "left").withColumn(
+        "is_repeat", F.coalesce(F.col("is_repeat"), F.lit(False))
+    )
 
 
 def with_parsed_body(docs: DataFrame) -> DataFrame:
