@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from skytally.functions.sizing import spread
+from skytally.functions.sizing import broadcast_if_small, spread
 from skytally.operators import alerts as AL
 from skytally.operators import observations as O
 from skytally.operators import routes as RT
@@ -229,42 +229,97 @@ def read_emergencies(spark: SparkSession, t: Tables) -> DataFrame:
 STEPS_ALL = ("quarantine", "alerts", "routes", "sightings", "positions", "emergencies", "observations")
 
 
+def process_batch(spark: SparkSession, t: Tables, ref: Reference, steps, batch: DataFrame, new: DataFrame,
+                  batch_id: int) -> None:
+    """Run the collector's steps for one batch: `batch` holds every delivery, `new` the first ones.
+
+    In order: quarantine, alerts, route refresh, sightings, positions; a
+    failure in alerts or routes is logged and does not stop ingestion.
+    """
+    documents = snap.with_parsed_body(new).persist()
+    if "quarantine" in steps:
+        quarantine_step(batch, new, batch_id, t)
+    clock_step(documents, batch_id, t)
+    obs = O.parse_observations(documents, ref.tz)
+    if "observations" in steps:
+        store.write_batch(obs, t.observations, batch_id)
+    if "alerts" in steps and ref.rules is not None:
+        try:
+            raw = O.normalize(O.explode_aircraft(documents), ref.tz, raw=True)
+            alerts_step(spark, obs, raw, batch_id, t, ref)
+        except Exception:
+            log.exception("alert step failed for batch %s; ingestion continues", batch_id)
+    if "routes" in steps and ref.route_replies is not None:
+        try:
+            route_step(spark, obs, documents, batch_id, t, ref)
+        except Exception:
+            log.exception("route step failed for batch %s; ingestion continues", batch_id)
+    accepted = O.accepted_observations(documents, ref.receivers, ref.tz).persist()
+    if "sightings" in steps:
+        sightings_step(spark, accepted, batch_id, t)
+    if "positions" in steps:
+        positions_step(accepted, batch_id, t)
+    if "emergencies" in steps:
+        emergency_step(spark, obs, batch_id, t)
+    accepted.unpersist()
+    documents.unpersist()
+
+
 def collector(spark: SparkSession, t: Tables, ref: Reference, steps=STEPS_ALL):
-    """The per-batch function of the collector: in order alerts, routes, sightings, positions.
+    """The per-batch function for static batches of deliveries (backfills, replays).
 
-    A failure in alerts or routes is logged and does not stop ingestion.
+    Repeats of earlier batches are found in the seen-paths table.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
         batch = spread(batch).persist()
         new = new_documents(spark, batch, batch_id, t).persist()
-        documents = snap.with_parsed_body(new).persist()
-        if "quarantine" in steps:
-            quarantine_step(batch, new, batch_id, t)
-        clock_step(documents, batch_id, t)
-        obs = O.parse_observations(documents, ref.tz)
-        if "observations" in steps:
-            store.write_batch(obs, t.observations, batch_id)
-        if "alerts" in steps and ref.rules is not None:
-            try:
-                raw = O.normalize(O.explode_aircraft(documents), ref.tz, raw=True)
-                alerts_step(spark, obs, raw, batch_id, t, ref)
-            except Exception:
-                log.exception("alert step failed for batch %s; ingestion continues", batch_id)
-        if "routes" in steps and ref.route_replies is not None:
-            try:
-                route_step(spark, obs, documents, batch_id, t, ref)
-            except Exception:
-                log.exception("route step failed for batch %s; ingestion continues", batch_id)
-        accepted = O.accepted_observations(documents, ref.receivers, ref.tz).persist()
-        if "sightings" in steps:
-            sightings_step(spark, accepted, batch_id, t)
-        if "positions" in steps:
-            positions_step(accepted, batch_id, t)
-        if "emergencies" in steps:
-            emergency_step(spark, obs, batch_id, t)
-        for df in (accepted, documents, new, batch):
-            df.unpersist()
+        process_batch(spark, t, ref, steps, batch, new, batch_id)
+        new.unpersist()
+        batch.unpersist()
+
+    return run
+
+
+def _flag_first(key, pdfs, state):
+    """Keyed by path: the smallest doc_id of a never-seen path is its first delivery."""
+    pdf = pd.concat(list(pdfs), ignore_index=True)
+    if state.exists:
+        pdf["is_first"] = False
+    else:
+        pdf["is_first"] = pdf["doc_id"] == pdf["doc_id"].min()
+        state.update((True,))
+    yield pdf[["doc_id", "file", "is_first"]]
+
+
+def first_delivery_flags(deliveries: DataFrame) -> DataFrame:
+    """Each streamed delivery flagged `is_first`, with every seen path kept as keyed state.
+
+    Only (path, doc_id, file) go through the state store, so a lookup costs
+    one key per delivery however long the history is; the state is
+    checkpointed with the stream, so a restart or replay sees the same past.
+    """
+    narrow = deliveries.select("path", "doc_id", F.col("_metadata.file_path").alias("file"))
+    return narrow.groupBy("path").applyInPandasWithState(
+        _flag_first, "doc_id long, file string, is_first boolean", "seen boolean", "append",
+        GroupStateTimeout.NoTimeout,
+    )
+
+
+def flagged_collector(spark: SparkSession, t: Tables, ref: Reference, steps=STEPS_ALL):
+    """The per-batch function over flagged deliveries: re-reads the batch's files for the bodies."""
+
+    def run(flags: DataFrame, batch_id: int) -> None:
+        flags = flags.persist()
+        files = [r.file for r in flags.select("file").distinct().collect()]
+        if files:
+            bodies = spread(spark.read.schema(TABLES["snapshot_docs"]).parquet(*files))
+            marks = broadcast_if_small(flags.select("doc_id", "is_first"))
+            batch = bodies.join(marks, "doc_id").persist()
+            new = batch.where(F.col("is_first")).drop("is_first")
+            process_batch(spark, t, ref, steps, batch.drop("is_first"), new, batch_id)
+            batch.unpersist()
+        flags.unpersist()
 
     return run
 
@@ -279,7 +334,8 @@ def start(deliveries: DataFrame, run, checkpoint: str, once: bool = True, every:
 def run_collector(spark: SparkSession, deliveries: DataFrame, t: Tables, ref: Reference, steps=STEPS_ALL,
                   once: bool = True, every: str = "1 minute"):
     """Run the collector over a delivery stream; returns the streaming query."""
-    q = start(deliveries, collector(spark, t, ref, steps), t.checkpoint, once, every)
+    flags = first_delivery_flags(deliveries)
+    q = start(flags, flagged_collector(spark, t, ref, steps), t.checkpoint, once, every)
     if once:
         q.awaitTermination()
     return q
