@@ -6,7 +6,7 @@ enabled rules.  The cooldown is a recurrence (each decision depends on the
 last alert that *fired*), so it cannot be a `lag`; it is evaluated per
 (rule, aircraft) key on independent pieces: the key's events are cut wherever
 a whole cooldown-length time bucket is empty, since a match after such a gap
-always fires.  Each piece is folded with vectorised numpy in `applyInPandas`,
+always fires.  Each piece is folded in sorted order inside `mapInPandas`,
 and only the narrow keys go through Python.
 """
 

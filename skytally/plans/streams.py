@@ -56,7 +56,7 @@ def stream_sightings(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ) ->
 def stream_positions(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ) -> DataFrame:
     """The rolling two-hour position log maintained by the stream."""
     t = _run(spark, folder, "stream_positions", ("positions",), tz)
-    return J.read_positions_store(spark, t)
+    return J.read_positions_store(spark, t, hours=2)
 
 
 def stream_live_aircraft(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ) -> DataFrame:

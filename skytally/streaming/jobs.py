@@ -10,7 +10,7 @@ batch's own folder or to a version that merges into the versions before it
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -50,15 +50,21 @@ class Tables:
     root: str
     checkpoint_name: str = "collector"
 
-    def __getattr__(self, name):
-        if name.startswith("_"):
-            raise AttributeError(name)
-        return f"{self.root}/{name}"
-
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoints/{self.checkpoint_name}"
 
+    seen_paths = property(lambda self: f"{self.root}/seen_paths")
+    observations = property(lambda self: f"{self.root}/observations")
+    sightings = property(lambda self: f"{self.root}/sightings")
+    positions = property(lambda self: f"{self.root}/positions")
+    clock = property(lambda self: f"{self.root}/clock")
+    alert_history = property(lambda self: f"{self.root}/alert_history")
+    outbox = property(lambda self: f"{self.root}/outbox")
+    quarantine = property(lambda self: f"{self.root}/quarantine")
+    route_cache = property(lambda self: f"{self.root}/route_cache")
+    emergencies = property(lambda self: f"{self.root}/emergencies")
+
 
 @dataclass
 class Reference:
@@ -73,7 +79,6 @@ class Reference:
     alerts_enabled: bool = True
     cooldown_minutes: int = 30
     position_hours: int = 2
-    extra: dict = field(default_factory=dict)
 
 
 # ------------------------------------------------------------ batch steps
@@ -281,15 +286,22 @@ def collector(spark: SparkSession, t: Tables, ref: Reference, steps=STEPS_ALL):
     return run
 
 
-def _flag_first(key, pdfs, state):
-    """Keyed by path: the smallest doc_id of a never-seen path is its first delivery."""
-    pdf = pd.concat(list(pdfs), ignore_index=True)
-    if state.exists:
-        pdf["is_first"] = False
-    else:
-        pdf["is_first"] = pdf["doc_id"] == pdf["doc_id"].min()
-        state.update((True,))
-    yield pdf[["doc_id", "file", "is_first"]]
+def _flag_first_fn():
+    """Keyed by path: the smallest doc_id of a never-seen path is its first delivery.
+
+    Built by a factory so the function ships to executors by value.
+    """
+
+    def flag(key, pdfs, state):
+        pdf = pd.concat(list(pdfs), ignore_index=True)
+        if state.exists:
+            pdf["is_first"] = False
+        else:
+            pdf["is_first"] = pdf["doc_id"] == pdf["doc_id"].min()
+            state.update((True,))
+        yield pdf[["doc_id", "file", "is_first"]]
+
+    return flag
 
 
 def first_delivery_flags(deliveries: DataFrame) -> DataFrame:
@@ -301,7 +313,7 @@ def first_delivery_flags(deliveries: DataFrame) -> DataFrame:
     """
     narrow = deliveries.select("path", "doc_id", F.col("_metadata.file_path").alias("file"))
     return narrow.groupBy("path").applyInPandasWithState(
-        _flag_first, "doc_id long, file string, is_first boolean", "seen boolean", "append",
+        _flag_first_fn(), "doc_id long, file string, is_first boolean", "seen boolean", "append",
         GroupStateTimeout.NoTimeout,
     )
 
