@@ -9,3 +9,7 @@ from skytally.functions.columns import (
     local_time,
     strip_ws,
 )
+
+__all__ = [
+    "EARTH_RADIUS_NM", "airline_of", "bearing_deg", "haversine_nm", "local_date", "local_time", "strip_ws",
+]

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from skytally.plans import store
 from skytally.plans.inputs import Inputs
 from skytally.plans.settings import DEFAULT_TZ
-from skytally.schemas import TABLES
 from skytally.streaming import jobs as J
 from skytally.streaming.sources import delivery_stream
 

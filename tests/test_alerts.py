@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
