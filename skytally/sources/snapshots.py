@@ -215,13 +215,13 @@ def late_files(documents: DataFrame, lateness: str = "10 minutes", tz: str = "Eu
     )
 
 
-def read_snapshot_files(spark: SparkSession, path: str, receiver_id: int | None = None) -> DataFrame:
+def read_snapshot_files(spark: SparkSession, path, receiver_id: int | None = None) -> DataFrame:
     """Read landed snapshot JSON files as delivery rows (doc_id, receiver_id, path, file_time, body).
 
     Each file is one document (whole-text read, no schema inference).  doc_id
     orders files by arrival (modification time, then path).
     """
-    raw = spark.read.format("text").option("wholetext", True).load(path)
+    raw = spark.read.format("text").option("wholetext", True).load(path if isinstance(path, (str, list)) else str(path))
     rows = raw.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_modification_time").alias("file_time"),

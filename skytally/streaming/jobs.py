@@ -318,14 +318,25 @@ def first_delivery_flags(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def flagged_collector(spark: SparkSession, t: Tables, ref: Reference, steps=STEPS_ALL):
-    """The per-batch function over flagged deliveries: re-reads the batch's files for the bodies."""
+def read_delivery_files(spark: SparkSession, files: list[str]) -> DataFrame:
+    """Delivery rows of landed Parquet delivery files."""
+    return spark.read.schema(TABLES["snapshot_docs"]).parquet(*files)
+
+
+def flagged_collector(spark: SparkSession, t: Tables, ref: Reference, steps=STEPS_ALL, reader=read_delivery_files):
+    """The per-batch function over flagged deliveries: re-reads the batch's files for the bodies.
+
+    `reader(spark, files)` returns the delivery rows of those files: Parquet
+    delivery files by default, `sources.snapshots.read_snapshot_files` for
+    raw JSON snapshots (one document per file).
+    """
 
     def run(flags: DataFrame, batch_id: int) -> None:
         flags = flags.persist()
+        # One path per landed file of this micro-batch: bounded by the trigger size.
         files = [r.file for r in flags.select("file").distinct().collect()]
         if files:
-            bodies = spread(spark.read.schema(TABLES["snapshot_docs"]).parquet(*files))
+            bodies = spread(reader(spark, files))
             marks = broadcast_if_small(flags.select("doc_id", "is_first"))
             batch = bodies.join(marks, "doc_id").persist()
             new = batch.where(F.col("is_first")).drop("is_first")
@@ -344,10 +355,10 @@ def start(deliveries: DataFrame, run, checkpoint: str, once: bool = True, every:
 
 
 def run_collector(spark: SparkSession, deliveries: DataFrame, t: Tables, ref: Reference, steps=STEPS_ALL,
-                  once: bool = True, every: str = "1 minute"):
+                  once: bool = True, every: str = "1 minute", reader=read_delivery_files):
     """Run the collector over a delivery stream; returns the streaming query."""
     flags = first_delivery_flags(deliveries)
-    q = start(flags, flagged_collector(spark, t, ref, steps), t.checkpoint, once, every)
+    q = start(flags, flagged_collector(spark, t, ref, steps, reader), t.checkpoint, once, every)
     if once:
         q.awaitTermination()
     return q

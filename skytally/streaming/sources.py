@@ -9,18 +9,26 @@ from skytally.schemas import TABLES
 
 
 def delivery_stream(
-    spark: SparkSession, folder: str, pattern: str = "snapshot_docs*.parquet", files_per_trigger: int | None = None
+    spark: SparkSession, folder: str, pattern: str = "snapshot_docs*.parquet", files_per_trigger: int | None = 1000
 ) -> DataFrame:
-    """Delivery rows (doc_id, receiver_id, path, file_time, body) from Parquet files landing in `folder`."""
+    """Delivery rows (doc_id, receiver_id, path, file_time, body) from Parquet files landing in `folder`.
+
+    `files_per_trigger` bounds a micro-batch (also when a backlog is drained
+    with `availableNow`), so a batch's file list stays small.
+    """
     reader = spark.readStream.schema(TABLES["snapshot_docs"]).option("pathGlobFilter", pattern)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(folder)
 
 
-def snapshot_file_stream(spark: SparkSession, folder: str, receiver_id: int | None = None) -> DataFrame:
+def snapshot_file_stream(spark: SparkSession, folder: str, receiver_id: int | None = None,
+                         files_per_trigger: int | None = 10_000) -> DataFrame:
     """Delivery rows from raw snapshot JSON files landing in `folder` (one file per document)."""
-    raw = spark.readStream.format("text").option("wholetext", True).load(folder)
+    reader = spark.readStream.format("text").option("wholetext", True)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    raw = reader.load(folder)
     return raw.select(
         (F.unix_micros(F.col("_metadata.file_modification_time")) * 1000
          + F.pmod(F.xxhash64(F.col("_metadata.file_path")), F.lit(1000))).alias("doc_id"),

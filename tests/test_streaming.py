@@ -86,3 +86,22 @@ def test_stream_alerts_equal_cooldown_in_clock_order(spark, sf0001):
     matches = AL.match_rules(O.parse_observations(batch_docs, "Europe/Berlin"), rules)
     expected = sorted((r.doc_id, r.seq, r.rule_id) for r in AL.alert_cooldown(matches).collect())
     assert streamed == expected
+
+
+def test_collector_over_landed_json_files(spark, sf0001):
+    """Raw JSON snapshots landing in a folder stream through the collector (content made up for the test)."""
+    from skytally.sources.snapshots import read_snapshot_files
+    from skytally.streaming.sources import snapshot_file_stream
+    from tests.builders import aircraft, receivers_df, snapshot, ts
+
+    landing = tempfile.mkdtemp(prefix="json-landing-")
+    for i in range(3):
+        with open(os.path.join(landing, f"s{i}.json"), "w", encoding="utf-8") as f:
+            f.write(snapshot(ts(i), [aircraft(), aircraft(hex_="def456", flight="OTHER1")]))
+    t = J.Tables(tempfile.mkdtemp(prefix="store-"), "json")
+    ref = J.Reference(receivers=receivers_df(spark), tz="UTC")
+    J.run_collector(spark, snapshot_file_stream(spark, landing, receiver_id=1), t, ref, ("sightings",),
+                    reader=lambda s, files: read_snapshot_files(s, files, receiver_id=1))
+    got = {r.callsign: r for r in J.read_sightings_store(spark, t).collect()}
+    assert set(got) == {"TST100", "OTHER1"}
+    assert got["TST100"].first_seen == ts(0) and got["TST100"].last_seen == ts(2)
