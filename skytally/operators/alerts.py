@@ -312,15 +312,30 @@ def alert_outbox(messages: DataFrame, log: DataFrame, enabled: bool = True) -> D
     """Push notifications to queue (priority 1, dedup key rule|hex|UTC time); none when disabled."""
     keyed = messages.join(log.select("doc_id", "seq", "rule_id", "icao_hex", "triggered_at"), ["doc_id", "seq", "rule_id"])
     out = keyed.select(
-        F.concat_ws(
-            "|", F.col("rule_id").cast("string"), F.col("icao_hex"),
-            F.date_format("triggered_at", "yyyy-MM-dd HH:mm:ss"),
-        ).alias("dedup_key"),
+        dedup_key().alias("dedup_key"),
         "rule_id", "title", "body", F.lit(1).alias("priority"),
     )
     return out if enabled else out.where(F.lit(False))
 
 
+def dedup_key(rule_id="rule_id", icao_hex="icao_hex", triggered_at="triggered_at") -> Column:
+    """Outbox key of an alert: rule|hex|UTC time to the second."""
+    return F.concat_ws(
+        "|", F.col(rule_id).cast("string"), F.col(icao_hex), F.date_format(triggered_at, "yyyy-MM-dd HH:mm:ss")
+    )
+
+
+def mark_delivered(history: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Set sent_push from delivery receipts (rows of `dedup_key`); no receipt leaves it false."""
+    got = receipts.select("dedup_key").distinct().withColumn("_receipt", F.lit(True))
+    return (
+        history.withColumn("dedup_key", dedup_key())
+        .join(got, "dedup_key", "left")
+        .withColumn("sent_push", F.coalesce(F.col("_receipt"), F.lit(False)))
+        .drop("_receipt", "dedup_key")
+    )
+
+
 # ---------------------------------------------------------------- history
 
 

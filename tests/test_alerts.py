@@ -135,3 +135,10 @@ def test_pointer_doubling_equals_sequential_fold(spark, minutes, stored):
     assert doubled == folded
     plain = sorted(r.doc_id for r in AL.fired_keys(matches, None, max_piece_rows=0).collect())
     assert plain == sorted(r.doc_id for r in AL.fired_keys(matches, None).collect())
+
+
+def test_sent_push_only_with_receipt(spark):
+    hist = history_df(spark, [(1, "abc123", ts(0)), (1, "abc123", ts(40))])
+    receipts = spark.createDataFrame([("1|abc123|2026-03-10 12:00:00",)], "dedup_key STRING")
+    got = sorted((r.triggered_at, r.sent_push) for r in AL.mark_delivered(hist, receipts).collect())
+    assert got == [(ts(0), True), (ts(40), False)]
