@@ -16,6 +16,10 @@ class Inputs:
     """Lazily built DataFrames over the tables of `folder`."""
 
     def __init__(self, spark: SparkSession, folder: str, tz: str = DEFAULT_TZ):
+        # Instants are stored and compared in UTC and local time comes from `tz`;
+        # date and hour extraction read the session zone, so it must be UTC.
+        if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
         self.spark = spark
         self.folder = folder
         self.tz = tz
