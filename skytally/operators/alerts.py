@@ -229,12 +229,15 @@ def suppress_recent_matches(matches: DataFrame, history: DataFrame, minutes: int
     return m.join(h, cond, "left_anti").drop("_t", "_bucket")
 
 
-def alert_log_rows(matches: DataFrame, history: DataFrame, minutes: int = 30, keep=()) -> DataFrame:
+def alert_log_rows(matches: DataFrame, history: DataFrame, minutes: int = 30, keep=(),
+                   materialize: bool = True) -> DataFrame:
     """History rows for the matches that fire, counting stored alerts and earlier fires.
 
-    `keep` carries extra match columns (e.g. the raw fields messages need).
+    `keep` carries extra match columns (e.g. the raw fields messages need);
+    pass `materialize=False` when the matches are already materialised.
     """
-    matches = materialized(matches)
+    if materialize:
+        matches = materialized(matches)
     fired = fired_keys(matches, history, minutes)
     return (
         matches.join(fired, ["doc_id", "seq", "rule_id"], "left_semi")

@@ -97,18 +97,20 @@ def new_documents(spark: SparkSession, batch: DataFrame, batch_id: int, t: Table
     return new
 
 
-def quarantine_step(batch: DataFrame, new_docs: DataFrame, batch_id: int, t: Tables) -> None:
-    """Set aside repeats and unusable files of this batch with the reason."""
-    parsed = snap.with_parsed_body(batch).join(
-        new_docs.select("doc_id").withColumn("_new", F.lit(True)), "doc_id", "left"
+def quarantine_step(batch: DataFrame, documents: DataFrame, batch_id: int, t: Tables) -> None:
+    """Set aside repeats and unusable files of this batch with the reason.
+
+    Repeats are every delivery that is not a first delivery (no parse
+    needed); the first deliveries are already parsed in `documents`.
+    """
+    cols = ["doc_id", "receiver_id", "path", "file_time"]
+    repeats = batch.join(documents.select("doc_id"), "doc_id", "left_anti").select(
+        *cols, F.lit("duplicate_path").alias("reason")
     )
-    reason = (
-        F.when(F.col("_new").isNull(), F.lit("duplicate_path"))
-        .when(~F.col("is_json"), F.lit("not_json"))
-        .when(~F.col("valid"), F.lit("no_aircraft"))
+    unusable = documents.where(~F.col("valid")).select(
+        *cols, F.when(~F.col("is_json"), F.lit("not_json")).otherwise(F.lit("no_aircraft")).alias("reason")
     )
-    bad = parsed.withColumn("reason", reason).where(F.col("reason").isNotNull())
-    store.write_batch(bad.select("doc_id", "receiver_id", "path", "file_time", "reason"), t.quarantine, batch_id)
+    store.write_batch(repeats.unionByName(unusable), t.quarantine, batch_id)
 
 
 def sightings_step(spark: SparkSession, accepted: DataFrame, batch_id: int, t: Tables) -> None:
@@ -174,7 +176,7 @@ def alerts_step(spark: SparkSession, obs: DataFrame, raw: DataFrame, batch_id: i
         (F.col("triggered_at") > F.lit(lo) - F.make_dt_interval(mins=F.lit(ref.cooldown_minutes)))
         & (F.col("triggered_at") <= F.lit(hi))
     )
-    rows = AL.alert_log_rows(matches, history, ref.cooldown_minutes).persist()
+    rows = AL.alert_log_rows(matches, history, ref.cooldown_minutes, materialize=False).persist()
     store.write_batch(rows.select(*AL.HISTORY_COLUMNS), t.alert_history, batch_id)
     messages = AL.alert_messages(rows, raw, ref.rules, ref.tz)
     store.write_batch(AL.alert_outbox(messages, rows, ref.alerts_enabled), t.outbox, batch_id)
@@ -243,7 +245,7 @@ def process_batch(spark: SparkSession, t: Tables, ref: Reference, steps, batch:
     """
     documents = snap.with_parsed_body(new).persist()
     if "quarantine" in steps:
-        quarantine_step(batch, new, batch_id, t)
+        quarantine_step(batch, documents, batch_id, t)
     clock_step(documents, batch_id, t)
     obs = O.parse_observations(documents, ref.tz)
     if "observations" in steps:
