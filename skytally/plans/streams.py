@@ -23,7 +23,8 @@ def _run(spark: SparkSession, folder: str, job: str, steps, tz: str = DEFAULT_TZ
     t = J.Tables(store.run_folder(spark, job), job)
     ref = J.Reference(receivers=i.table("receivers"), tz=tz)
     if with_alerts:
-        ref.rules = i.table("alert_rules")
+        # Re-read at every batch, so rule edits apply from the next batch on.
+        ref.rules = lambda: Inputs(spark, folder, tz).table("alert_rules")
         ref.history = i.table("alert_history")
     if with_routes:
         ref.route_cache = i.table("route_cache")

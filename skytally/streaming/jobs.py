@@ -68,7 +68,11 @@ class Tables:
 
 @dataclass
 class Reference:
-    """Static inputs of the collector: receivers, rules, stored history, route cache and replies."""
+    """Static inputs of the collector: receivers, rules, stored history, route cache and replies.
+
+    `rules` may be a callable returning the rule table, called at every batch
+    so rule edits take effect on the next batch.
+    """
 
     receivers: DataFrame
     rules: DataFrame | None = None
@@ -166,7 +170,8 @@ def alerts_step(spark: SparkSession, obs: DataFrame, raw: DataFrame, batch_id: i
     """Match rules (re-read every batch), apply the cooldown against history, append history and outbox."""
     past = store.read_batches(spark, t.alert_history, TABLES["alert_history"], before=batch_id).drop("batch_id")
     history = past if ref.history is None else ref.history.unionByName(past)
-    matches = AL.materialized(AL.match_rules(obs, ref.rules))
+    rules = ref.rules() if callable(ref.rules) else ref.rules
+    matches = AL.materialized(AL.match_rules(obs, rules))
     # Only stored alerts within the cooldown before this batch's matches can
     # matter; the time bounds let Parquet statistics skip the rest of history.
     lo, hi = matches.agg(F.min("observed_at"), F.max("observed_at")).first()
@@ -178,7 +183,7 @@ def alerts_step(spark: SparkSession, obs: DataFrame, raw: DataFrame, batch_id: i
     )
     rows = AL.alert_log_rows(matches, history, ref.cooldown_minutes, materialize=False).persist()
     store.write_batch(rows.select(*AL.HISTORY_COLUMNS), t.alert_history, batch_id)
-    messages = AL.alert_messages(rows, raw, ref.rules, ref.tz)
+    messages = AL.alert_messages(rows, raw, rules, ref.tz)
     store.write_batch(AL.alert_outbox(messages, rows, ref.alerts_enabled), t.outbox, batch_id)
     rows.unpersist()
 
