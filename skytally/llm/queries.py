@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.llm import decontamination, extraction, line_chunks, mixing, near_duplicates, personal_data, quality, toxicity
+from skytally.llm import decontamination, extraction, line_chunks, mixing, near_duplicates, personal_data, quality, repeats, toxicity
 
 HELD_OUT_PARTS = 5
 
@@ -87,3 +87,9 @@ def repeated_line_chunks(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items inside documents, with their place and similarity."""
     return decontamination.benchmark_matches(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings that an earlier one has, as a digest."""
+    left = repeats.without_repeats(table(spark, folder, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -22,11 +22,13 @@ def shared_folder(spark: SparkSession) -> str:
 def stored(df: DataFrame, stem: str) -> DataFrame:
     """`df` written as a Parquet table in the shared folder and read back.
 
-    Cuts the lineage: what follows reads files that survive a lost executor.
+    Cuts the lineage: what follows reads files that survive a lost executor. Shuffle files
+    of the finished step are let go at once, so that steps don't add up on the disks.
     """
     spark = df.sparkSession
     path = f"{shared_folder(spark)}/{stem}-{uuid.uuid4().hex}"
     df.write.option("compression", "zstd").parquet(path)
+    spark.sparkContext._jvm.System.gc()
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -6,7 +6,7 @@ batch of texts costs a few passes over its bytes and no Python step per word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 from typing import NamedTuple
 
@@ -81,6 +81,14 @@ def byte_parts(column: pa.Array, part_bytes: int = PART_BYTES) -> Iterator[tuple
         first = last
 
 
+def prefix_hashes(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that gives the hashes of the bytes from starts to ends."""
+    power, inverse = _powers(max(20, len(data).bit_length()))
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_byte_values(False)[data] * power[: len(data)], out=total[1:])
+    return lambda starts, ends: mixed((total[ends] - total[starts]) * inverse[starts])
+
+
 def words_of(data: np.ndarray, offsets: np.ndarray, between: str = "space") -> Words:
     """The words of texts, A-Z taken as a-z. What parts them is white space, "punctuation" too, or only a "line" feed.
 
