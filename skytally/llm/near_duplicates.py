@@ -23,7 +23,9 @@ from skytally.llm.words import byte_parts, mixed, shingles_of, words_of
 SHINGLE_WORDS = 5
 #: Least similarity in percent: 100 * intersection >= percent * union.
 MIN_PERCENT = 80
-BANDS, BAND_ROWS = 24, 4
+BANDS, BAND_ROWS = 20, 4
+#: Further bands that order a band's classes, by their distance from it.
+OTHERS = {"other1": 3, "other2": 7, "other3": 12, "other4": 16}
 FIRST, SECOND = np.uint64(0xD1B54A32D192ED03), np.uint64(0x8CB92BA72F3D8DD7)
 
 
@@ -104,17 +106,20 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
             return state
 
 
-def _proposals(members: DataFrame, turn: int) -> DataFrame:
+def _proposals(members: DataFrame, first: bool, min_percent: int) -> DataFrame:
     """(a, b): in each band, classes of different groups to compare.
 
-    `members` has (band, id, other1, other2, component). Each class meets the first of its
-    band and the one before it. From turn 1 on, the order puts classes that agree in two
-    further bands side by side, so the most alike ones meet in bands of any size.
+    `members` has (band, id, n, component and one column for each of OTHERS). At `first`
+    each class meets the smallest of its band. Later it meets its neighbours in several
+    orders, which put classes side by side that agree in two further bands: so the most
+    alike ones meet in bands of any size.
     """
-    order = Window.partitionBy("band").orderBy(*([], ["other1", "other2"], ["other2", "other1"])[turn], "id")
-    own = F.struct("id", "component")
-    near = members.select("id", "component", F.first(own).over(order).alias("hub"), F.lag(own).over(order).alias("previous"))
-    other = near.select("id", "component", F.explode(F.array("hub", "previous")).alias("o")).where(F.col("o")["component"] != F.col("component"))
+    own, band = F.struct("id", "n", "component"), Window.partitionBy("band")
+    orders = [band.orderBy(a, b, "id") for a, b in zip(OTHERS, [*list(OTHERS)[1:], next(iter(OTHERS))], strict=True)]
+    met = [F.first(own).over(band.orderBy("id"))] if first else [F.lag(own).over(o) for o in orders]
+    near = members.select("id", "n", "component", F.array(*met).alias("met")).select("id", "n", "component", F.explode("met").alias("o"))
+    sizes = F.least("n", F.col("o")["n"]) * 100 >= F.greatest("n", F.col("o")["n"]) * min_percent
+    other = near.where((F.col("o")["component"] != F.col("component")) & sizes)
     return other.select(F.least("id", F.col("o")["id"]).alias("a"), F.greatest("id", F.col("o")["id"]).alias("b")).distinct()
 
 
@@ -130,30 +135,33 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     alone = F.when(F.col("n") == 0, F.col("id"))
     classes = signed.groupBy("n", "key1", "key2", alone.alias("alone")).agg(F.min("id").alias("class"), F.min("bands").alias("bands"))
     classes = stored(classes, "classes")
-    banded = classes.where("n > 0").select(F.col("class").alias("id"), "bands", F.posexplode("bands").alias("at", "band")).select(
-        "id", "band", *(F.get("bands", (F.col("at") + step) % BANDS).alias(name) for name, step in (("other1", 5), ("other2", 11))))
+    banded = classes.where("n > 0").select(F.col("class").alias("id"), "n", "bands", F.posexplode("bands").alias("at", "band")).select(
+        "id", "n", "band", *(F.get("bands", (F.col("at") + step) % BANDS).alias(name) for name, step in OTHERS.items()))
     shared = banded.groupBy("band").count().where("count > 1").select("band")
     members = stored(banded.join(shared, "band"), "bands")
     wanted = broadcast_if_small(stored(members.select("id").distinct(), "wanted"), SMALL)
     sets = stored(_sets(texts.join(wanted, "id", "left_semi"), shingle_words), "sets")
 
-    groups, links, turn = None, None, 0
+    groups, links, compared = None, None, None
     while True:
         labelled = members.withColumn("component", F.col("id")) if groups is None else members.join(groups, "id", "left").withColumn(
             "component", F.coalesce("component", "id"))
-        pairs = _proposals(labelled, turn)
+        pairs = _proposals(labelled, compared is None, min_percent)
+        first = compared is None
+        if compared is not None:
+            pairs = pairs.join(compared, ["a", "b"], "left_anti")
+        pairs = stored(pairs, "pairs")
+        compared = pairs if compared is None else compared.union(pairs)
         left = sets.select(F.col("id").alias("a"), F.col("set").alias("x"))
         right = sets.select(F.col("id").alias("b"), F.col("set").alias("y"))
         both = F.size(F.array_intersect("x", "y"))
         met = pairs.join(left, "a").join(right, "b").select("a", "b", both.alias("both"), (F.size("x") + F.size("y")).alias("sum"))
         found = stored(met.where(F.col("both") * 100 >= (F.col("sum") - F.col("both")) * min_percent).select("a", "b"), "links")
-        new = not found.isEmpty()
-        if new:
+        if not found.isEmpty():
             links = found if links is None else links.union(found)
             groups = smallest_reachable(links)
-        elif turn == 2:
+        elif not first:
             break
-        turn = 1 if new else turn + 1
     named = classes.select("n", "key1", "key2", F.when(F.col("n") == 0, F.col("class")).alias("alone"), F.col("class").alias("id"))
     if groups is not None:
         named = named.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
