@@ -15,8 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.sizing import broadcast_if_small
-from skytally.llm.shared import SMALL, free_names, stored
+from skytally.llm.shared import free_names, stored, with_lists
 from skytally.llm.words import BASE, byte_parts, mixed, words_of
 
 #: Lines that the rolling hash looks back on, and the mean number of lines between ends.
@@ -72,8 +71,8 @@ def repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     repeated = chunks.groupBy("hash").agg(F.count("*").alias("n"), F.min(F.struct("id", "start")).alias("first")).where("n > 1").drop("n")
     found = stored(chunks.join(repeated, "hash"), "repeats")
     # Equal hashes only propose a repeat: the bytes of each are compared with those at the first place.
-    places = stored(found.groupBy("id").agg(F.collect_list(F.struct("hash", "start", "end", "first")).alias("places")), "places")
-    pieces = stored(texts.join(broadcast_if_small(places, SMALL), "id").select("id", "text", F.explode("places").alias("p")).select(
+    places = with_lists(found.groupBy("id").agg(F.collect_list(F.struct("hash", "start", "end", "first")).alias("places")), "places")
+    pieces = stored(texts.join(places, "id").select("id", "text", F.explode("places").alias("p")).select(
         "id", "p.*", F.expr("substring(text, cast(p.start + 1 as int), cast(p.end - p.start as int))").alias("piece")), "pieces")
     is_first = (F.col("id") == F.col("first")["id"]) & (F.col("start") == F.col("first")["start"])
     kept = pieces.where(is_first).select("hash", F.col("piece").alias("original"))
@@ -85,7 +84,7 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     """`docs` with repeated chunks cut out of their texts, each with the line feed after it. No row goes."""
     cuts, own = free_names(docs, "_cuts", "_own")
     ranges = repeated_chunks(docs, key, text).groupBy(F.col(key).alias(own)).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias(cuts))
-    joined = docs.join(broadcast_if_small(stored(ranges, "cuts"), SMALL), docs[key].cast("long") == F.col(own), "left")
+    joined = docs.join(with_lists(ranges, cuts), docs[key].cast("long") == F.col(own), "left")
     whole = F.col(text).cast("binary")
     piece = lambda a, b: F.substring(whole, (a + 1).cast("int"), (b - a).cast("int"))
     start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").cast("binary").alias("kept"))

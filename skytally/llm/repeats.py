@@ -1,6 +1,6 @@
 """Exact repeats of 50 bytes and more, removed everywhere but in the first document.
 
-Every string of 50 bytes has an anchor, the smallest hash of its 16-byte pieces, which
+Every string of 50 bytes has an anchor, the smallest hash of its 24-byte pieces, which
 equal strings share. Neighbouring strings with one anchor form a segment. Only segments
 whose anchor stands in another document are followed up: equal segments are one class
 owned by its first document; where an anchor has several classes, their single strings
@@ -16,11 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.sizing import broadcast_if_small
-from skytally.llm.shared import SMALL, stored
+from skytally.llm.shared import stored, with_lists
 from skytally.llm.words import byte_parts, prefix_hashes
 
-LENGTH, PIECE = 50, 16
+LENGTH, PIECE = 50, 24
 
 
 def segments_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -68,23 +67,23 @@ def _segments(texts: DataFrame) -> DataFrame:
 
 
 def _strings(places: DataFrame) -> DataFrame:
-    """(anchor, hash, owner, k, string): the hash of each single string of the segments at `places` (id, text, segments)."""
+    """(string, class, owner, k): the hash of each single string of the segments at `places` (id, text, segments)."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            parts: list[tuple[np.ndarray, ...]] = []
             for i in range(batch.num_rows):
                 rows = batch.column(2)[i].values
-                anchor, value, at, n = (rows.field(f).to_numpy(zero_copy_only=False) for f in ("anchor", "hash", "at", "n"))
+                name, at, n = (rows.field(f).to_numpy(zero_copy_only=False) for f in ("class", "at", "n"))
                 between = prefix_hashes(np.frombuffer(batch.column(1)[i].as_buffer(), np.uint8))
                 k = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
                 starts = np.repeat(at, n) + k
                 owner = np.full(len(k), batch.column(0)[i].as_py(), np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(anchor, n)), pa.array(np.repeat(value, n)), pa.array(owner), pa.array(k.astype(np.int32)),
-                     pa.array(between(starts, starts + LENGTH).view(np.int64))], ["anchor", "hash", "owner", "k", "string"],
-                )
+                parts.append((between(starts, starts + LENGTH).view(np.int64), np.repeat(name, n), owner, k.astype(np.int32)))
+            if parts:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*parts, strict=True)], ["string", "class", "owner", "k"])
 
-    return places.select("id", "text", "segments").mapInArrow(split, "anchor long, hash long, owner long, k int, string long")
+    return places.select("id", "text", "segments").mapInArrow(split, "string long, class long, owner long, k int")
 
 
 def repeated_ranges(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -93,16 +92,16 @@ def repeated_ranges(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     segments = _segments(texts)
     shared = stored(segments.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("anchor"), "anchors")
     places = stored(segments.join(shared, "anchor"), "segments")
-    classes = stored(places.groupBy("anchor", "hash").agg(F.min(F.struct("id", "at", "n")).alias("first")), "classes")
+    classes = places.groupBy("anchor", "hash").agg(F.min(F.struct("id", "at", "n")).alias("first"))
+    classes = stored(classes.select("anchor", "hash", "first.*", F.monotonically_increasing_id().alias("class")), "classes")
     several = classes.groupBy("anchor").count().where("count > 1").select("anchor")
-    compared = classes.join(several, "anchor").groupBy(F.col("first")["id"].alias("id")).agg(F.collect_list(
-        F.struct("anchor", "hash", F.col("first")["at"].alias("at"), F.col("first")["n"].alias("n"))).alias("segments"))
-    compared = stored(compared, "compared")
-    strings = stored(_strings(texts.select("id", F.col("text").cast("binary").alias("text")).join(broadcast_if_small(compared, SMALL), "id")), "strings")
-    owners = strings.groupBy("anchor", "string").agg(F.min("owner").alias("low"), F.max("owner").alias("high")).where("low < high").drop("high")
+    compared = classes.join(several, "anchor").groupBy("id").agg(F.collect_list(F.struct("class", "at", "n")).alias("segments"))
+    compared = with_lists(compared, "segments")
+    strings = stored(_strings(texts.select("id", F.col("text").cast("binary").alias("text")).join(compared, "id")), "strings")
+    owners = stored(strings.groupBy("string").agg(F.min("owner").alias("low"), F.max("owner").alias("high")).where("low < high").drop("high"), "owners")
     # Strings that another class has from an earlier document; all others belong to the first document of their class.
-    earlier = strings.join(owners, ["anchor", "string"]).where("low < owner").groupBy("anchor", "hash").agg(F.collect_list(F.struct("k", "low")).alias("earlier"))
-    owned = stored(classes.join(earlier, ["anchor", "hash"], "left").select("anchor", "hash", F.col("first")["id"].alias("owner"), "earlier"), "owned")
+    earlier = strings.join(owners, "string").where("low < owner").groupBy("class").agg(F.collect_list(F.struct("k", "low")).alias("earlier"))
+    owned = stored(classes.join(earlier, "class", "left").select("anchor", "hash", F.col("id").alias("owner"), "earlier"), "owned")
     verdicts = places.join(owned, ["anchor", "hash"]).where((F.col("owner") < F.col("id")) | F.col("earlier").isNotNull())
     single = F.transform(F.filter("earlier", lambda e: e["low"] < F.col("id")), lambda e: F.struct((F.col("at") + e["k"]).alias("first"), (F.col("at") + e["k"]).alias("last")))
     whole = F.array(F.struct(F.col("at").alias("first"), (F.col("at") + F.col("n") - 1).alias("last")))
@@ -116,7 +115,7 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     `key` is a unique whole number. A null text is empty. What is cut is judged on the texts
     as given, so `kept` may end within a character.
     """
-    ranges = broadcast_if_small(stored(repeated_ranges(docs, key, text), "ranges"), SMALL)
+    ranges = with_lists(repeated_ranges(docs, key, text), "ranges")
     joined = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("binary").alias("text")).join(ranges, "id", "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

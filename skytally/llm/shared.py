@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 #: A table of ids or a few short columns is broadcast up to so many rows; beyond, joins shuffle.
@@ -32,6 +33,13 @@ def stored(df: DataFrame, stem: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def with_lists(df: DataFrame, column: str) -> DataFrame:
+    """`df`, stored and hinted for a broadcast when the lists in `column` hold few enough items together."""
+    df = stored(df, column)
+    items = df.agg(F.sum(F.size(column))).first()[0] or 0
+    return F.broadcast(df) if items <= SMALL else df
+
+
 def free_names(df: DataFrame, *stems: str) -> list[str]:
     """For each stem a column name that `df` does not have yet, in any case of its letters."""
     taken = {c.lower() for c in df.columns}
