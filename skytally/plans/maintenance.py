@@ -71,20 +71,23 @@ def fetch_once(
     fetcher: Callable[[str], tuple[int | None, str | None]],
     ledger: str,
     as_of,
+    days: int = 7,
 ) -> DataFrame:
     """Look up stale callsigns through `fetcher`, recording every call in a ledger table.
 
-    Callsigns already in the ledger are not called again, so rerunning the job
-    after a failure repeats no call; the returned rows are the ledger's
-    answers for `stale`.
+    A callsign called less than `days` before `as_of` is not called again, so
+    rerunning the job after a failure repeats no call; later it is looked up anew.
+    Returned are the latest answers for `stale`.
     """
+    now = F.lit(as_of).cast("timestamp")
     done = (
-        spark.read.schema(LEDGER_SCHEMA).parquet(ledger).select("callsign")
+        spark.read.schema(LEDGER_SCHEMA).parquet(ledger).where(F.col("fetched_at") > now - F.make_dt_interval(days=F.lit(days))).select("callsign")
         if store.exists(spark, ledger)
         else spark.createDataFrame([], "callsign STRING")
     )
     todo = stale.select("callsign").distinct().join(done, "callsign", "left_anti")
-    calls = RT.fetch_with(todo, fetcher).withColumn("fetched_at", F.lit(as_of).cast("timestamp"))
+    calls = RT.fetch_with(todo, fetcher).withColumn("fetched_at", now)
     calls.write.mode("append").parquet(ledger)
-    answers = spark.read.schema(LEDGER_SCHEMA).parquet(ledger)
-    return stale.select("callsign").join(answers, "callsign", "left").select("callsign", "reply_id", "status", "body")
+    answer = F.struct("reply_id", "status", "body")
+    latest = spark.read.schema(LEDGER_SCHEMA).parquet(ledger).groupBy("callsign").agg(F.max_by(answer, "fetched_at").alias("a"))
+    return stale.select("callsign").join(latest, "callsign", "left").select("callsign", "a.*")

@@ -84,12 +84,11 @@ def collect_snapshots(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ) ->
     return J.read_sightings_store(spark, t)
 
 
-def stream_alerts(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ, minutes: int = 30,
-                  lateness: str = "7 days") -> DataFrame:
+def stream_alerts(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ, minutes: int = 30) -> DataFrame:
     """Alerts fired by the stateful stream over all delivered documents."""
     i = Inputs(spark, folder, tz)
     out = store.run_folder(spark, "stream_alerts")
-    fired = J.alert_stream(delivery_stream(spark, folder), i.table("alert_rules"), tz, minutes, lateness)
+    fired = J.alert_stream(delivery_stream(spark, folder), i.table("alert_rules"), tz, minutes)
     q = (
         fired.writeStream.format("parquet")
         .option("path", f"{out}/alerts")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.columns import local_date, strip_ws
 from skytally.functions.sizing import broadcast_if_small, fits
-from skytally.schemas import CORRUPT_FIELD, SNAPSHOT
+from skytally.schemas import AIRCRAFT, CORRUPT_FIELD, SNAPSHOT
 
 # Repeats are removed with a broadcast anti-join while there are at most this
 # many of them; beyond it the documents are semi-joined to the first
@@ -78,13 +78,20 @@ def with_parsed_body(docs: DataFrame) -> DataFrame:
         # then check well-formedness separately.
         .otherwise(F.json_object_keys(F.col("body")).isNotNull())
     )
-    valid = F.coalesce(F.col("is_json") & j["aircraft"].isNotNull(), F.lit(False))
+    # An element that is no object spoils the typed array: then each element is parsed on its own.
+    elements = F.from_json(F.get_json_object("body", "$.aircraft"), "array<string>")
+    one_by_one = F.when(
+        F.col("is_json") & F.get_json_object("body", "$.aircraft").startswith("["),
+        F.transform(elements, lambda e: F.from_json(e, AIRCRAFT)),
+    )
+    valid = F.coalesce(F.col("is_json") & F.col("aircraft").isNotNull(), F.lit(False))
     now = F.when(F.col("valid"), j["now"])
     return (
         docs.select("*", parsed)
         .withColumn("is_json", is_json)
+        .withColumn("aircraft", F.coalesce(j["aircraft"], one_by_one))
         .withColumn("valid", valid)
-        .withColumn("n_aircraft", F.when(F.col("valid"), F.size(j["aircraft"])).otherwise(0))
+        .withColumn("n_aircraft", F.when(F.col("valid"), F.size("aircraft")).otherwise(0))
         .withColumn("clock_from_file", now.isNull())
         .withColumn(
             "observed_at",
@@ -92,7 +99,7 @@ def with_parsed_body(docs: DataFrame) -> DataFrame:
                 F.date_trunc("second", F.col("file_time"))
             ),
         )
-        .withColumn("aircraft", F.when(F.col("valid"), j["aircraft"]))
+        .withColumn("aircraft", F.when(F.col("valid"), F.col("aircraft")))
         .drop("_j")
     )
 
@@ -215,11 +222,15 @@ def late_files(documents: DataFrame, lateness: str = "10 minutes", tz: str = "Eu
     )
 
 
+def file_id(path: Column) -> Column:
+    """A file's document id: 63 bits of its path's hash.  Files landing in the same second stay apart."""
+    return F.xxhash64(path).bitwiseAND((1 << 63) - 1)
+
+
 def read_snapshot_files(spark: SparkSession, path, receiver_id: int | None = None) -> DataFrame:
     """Read landed snapshot JSON files as delivery rows (doc_id, receiver_id, path, file_time, body).
 
-    Each file is one document (whole-text read, no schema inference).  doc_id
-    orders files by arrival (modification time, then path).
+    Each file is one document (whole-text read, no schema inference), named by `file_id`.
     """
     raw = spark.read.format("text").option("wholetext", True).load(path if isinstance(path, (str, list)) else str(path))
     rows = raw.select(
@@ -228,7 +239,7 @@ def read_snapshot_files(spark: SparkSession, path, receiver_id: int | None = Non
         F.col("value").alias("body"),
     )
     return rows.select(
-        (F.unix_micros("file_time") * 1000 + F.pmod(F.xxhash64("path"), F.lit(1000))).alias("doc_id"),
+        file_id(F.col("path")).alias("doc_id"),
         F.lit(receiver_id).cast("bigint").alias("receiver_id"),
         "path",
         "file_time",

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from datetime import timedelta
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -190,11 +191,13 @@ def alerts_step(spark: SparkSession, obs: DataFrame, raw: DataFrame, batch_id: i
 
 def route_step(spark: SparkSession, obs: DataFrame, documents: DataFrame, batch_id: int, t: Tables, ref: Reference) -> None:
     """Refresh the routes of the batch's stale callsigns at the batch time; write a new cache version."""
-    as_of = documents.agg(F.max("observed_at")).first()[0]
+    first, as_of = documents.agg(F.min("observed_at"), F.max("observed_at")).first()
     if as_of is None:
         return
     cache = read_route_cache(spark, t, ref, before=batch_id)
-    refreshed = RT.refresh_route_cache(obs, cache, ref.route_replies, as_of)
+    # A backlog may cover days: every callsign of the batch counts, not only those of its last day.
+    since = min(first - timedelta(seconds=1), as_of - timedelta(hours=24))
+    refreshed = RT.refresh_route_cache(obs, cache, ref.route_replies, as_of, since=since)
     refreshed.withColumn("part", F.lit(0)).write.mode("overwrite").partitionBy("part").parquet(
         f"{t.route_cache}/v={batch_id}"
     )
@@ -318,7 +321,9 @@ def first_delivery_flags(deliveries: DataFrame) -> DataFrame:
     one key per delivery however long the history is; the state is
     checkpointed with the stream, so a restart or replay sees the same past.
     """
-    narrow = deliveries.select("path", "doc_id", F.col("_metadata.file_path").alias("file"))
+    # Spark names files by their encoded path; readers take the plain one.
+    file = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    narrow = deliveries.select("path", "doc_id", file.alias("file"))
     return narrow.groupBy("path").applyInPandasWithState(
         _flag_first_fn(), "doc_id long, file string, is_first boolean", "seen boolean", "append",
         GroupStateTimeout.NoTimeout,
@@ -378,9 +383,6 @@ def _alert_state_fn(minutes: int):
     gap = minutes * 60 * 1_000_000
 
     def fn(key, pdfs, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
         last = state.get[0] if state.exists else None
         out = []
         frames = [p for p in pdfs]
@@ -397,22 +399,21 @@ def _alert_state_fn(minutes: int):
                 fire.append(False)
         out = pdf.loc[fire].drop(columns=["t"])
         state.update((last,))
-        state.setTimeoutTimestamp(int(last // 1000) + minutes * 60 * 1000)
         yield out
 
     return fn
 
 
-def alert_stream(deliveries: DataFrame, rules: DataFrame, tz: str = "Europe/Berlin", minutes: int = 30,
-                 lateness: str = "7 days") -> DataFrame:
+def alert_stream(deliveries: DataFrame, rules: DataFrame, tz: str = "Europe/Berlin", minutes: int = 30) -> DataFrame:
     """Fired alerts of a delivery stream, with the last fired time per (rule, hex) as keyed state.
 
     A match fires when its key has not fired yet or fired at least `minutes`
     earlier; an earlier (late) match is suppressed and nothing is retracted.
-    State expires `minutes` after the last fire once the event-time
-    watermark (`lateness` behind the newest clock) passes it.
+    State is kept for good: one time for each aircraft that ever matched a
+    rule, so matches of any age are judged alike.  Repeated deliveries of a
+    path are dropped before they are parsed.
     """
-    documents = snap.with_parsed_body(deliveries)
+    documents = snap.with_parsed_body(deliveries.dropDuplicates(["path"]))
     obs = O.parse_observations(documents, tz)
     matches = AL.match_rules(obs, rules).withColumn("t", F.unix_micros("observed_at"))
     schema = ", ".join(
@@ -423,10 +424,9 @@ def alert_stream(deliveries: DataFrame, rules: DataFrame, tz: str = "Europe/Berl
         ]
     )
     return (
-        matches.withWatermark("observed_at", lateness)
-        .groupBy("rule_id", "hex")
+        matches.groupBy("rule_id", "hex")
         .applyInPandasWithState(
-            _alert_state_fn(minutes), schema, "last_fired LONG", "append", GroupStateTimeout.EventTimeTimeout
+            _alert_state_fn(minutes), schema, "last_fired LONG", "append", GroupStateTimeout.NoTimeout
         )
     )
 

@@ -6,20 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.schemas import TABLES
+from skytally.sources.snapshots import file_id
 
 
 def delivery_stream(
     spark: SparkSession, folder: str, pattern: str = "snapshot_docs*.parquet", files_per_trigger: int | None = 1000
 ) -> DataFrame:
-    """Delivery rows (doc_id, receiver_id, path, file_time, body) from Parquet files landing in `folder`.
+    """Delivery rows (doc_id, receiver_id, path, file_time, body) from Parquet tables landing in `folder`.
 
+    A table is a file, or a folder of part files, whose name matches `pattern`.
     `files_per_trigger` bounds a micro-batch (also when a backlog is drained
     with `availableNow`), so a batch's file list stays small.
     """
-    reader = spark.readStream.schema(TABLES["snapshot_docs"]).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(TABLES["snapshot_docs"])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{pattern}")
 
 
 def snapshot_file_stream(spark: SparkSession, folder: str, receiver_id: int | None = None,
@@ -30,8 +32,7 @@ def snapshot_file_stream(spark: SparkSession, folder: str, receiver_id: int | No
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     raw = reader.load(folder)
     return raw.select(
-        (F.unix_micros(F.col("_metadata.file_modification_time")) * 1000
-         + F.pmod(F.xxhash64(F.col("_metadata.file_path")), F.lit(1000))).alias("doc_id"),
+        file_id(F.col("_metadata.file_path")).alias("doc_id"),
         F.lit(receiver_id).cast("bigint").alias("receiver_id"),
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_modification_time").alias("file_time"),

@@ -34,3 +34,10 @@ def test_fetch_once_repeats_no_call(spark):
     again = M.fetch_once(spark, stale, must_not_call, ledger, "2026-03-31 12:05:00").collect()
     assert len(again) == 3
     assert spark.read.parquet(ledger).count() == 2
+
+
+def test_lookups_are_repeated_after_a_week(spark):
+    ledger = os.path.join(tempfile.mkdtemp(prefix="ledger-"), "calls")
+    stale = spark.createDataFrame([("AAA1",)], "callsign STRING")
+    M.fetch_once(spark, stale, lambda _: (404, "old"), ledger, "2026-03-01 12:00:00")
+    assert M.fetch_once(spark, stale, lambda _: (200, "new"), ledger, "2026-03-08 12:00:00").first().body == "new"

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from skytally.operators import observations as O
 from skytally.sources import snapshots as snap
 from tests.builders import T0, aircraft, docs_df, receivers_df, snapshot, ts
@@ -92,3 +94,14 @@ def test_late_files(spark):
     docs = docs_df(spark, [(1, 1, "p/l.json", ts(11), body), (2, 1, "p/m.json", ts(5), snapshot(ts(0), []))])
     (row,) = snap.late_files(snap.documents(docs), "10 minutes", "UTC").collect()
     assert row.doc_id == 1 and row.delay_seconds == 660
+
+
+def test_one_bad_element_leaves_the_others(spark):
+    """Made-up snapshot whose first element is no object."""
+    docs = spark.sql("select 1L doc_id, 1L receiver_id, 'p' path, timestamp'2026-03-02' file_time, '{\"aircraft\":[5,{\"hex\":\"z\"}]}' body")
+    row = snap.with_parsed_body(docs).first()
+    assert (row.valid, row.n_aircraft, row.aircraft[1].hex) == (True, 2, "z")
+
+
+def test_file_ids_of_one_second_stay_apart(spark):
+    assert spark.range(20_000).select(snap.file_id(F.concat(F.lit("s3://b/"), "id"))).distinct().count() == 20_000

@@ -105,3 +105,33 @@ def test_collector_over_landed_json_files(spark, sf0001):
     got = {r.callsign: r for r in J.read_sightings_store(spark, t).collect()}
     assert set(got) == {"TST100", "OTHER1"}
     assert got["TST100"].first_seen == ts(0) and got["TST100"].last_seen == ts(2)
+
+
+def test_stream_reads_a_table_of_part_files_under_a_spaced_folder(spark, sf0001):
+    docs = read_table(spark, sf0001, "snapshot_docs")
+    rx = read_table(spark, sf0001, "receivers")
+    landing = os.path.join(tempfile.mkdtemp(prefix="landing-"), "two words")
+    docs.repartition(3).write.parquet(os.path.join(landing, "snapshot_docs.parquet"))
+    t = J.Tables(tempfile.mkdtemp(prefix="store-"), "parts")
+    J.run_collector(spark, delivery_stream(spark, landing), t, J.Reference(receivers=rx), ("observations",))
+    expected = O.parse_observations(snap.documents(docs))
+    got = J.store.read_batches(spark, t.observations, expected.schema)
+    assert got.select("doc_id", "seq").exceptAll(expected.select("doc_id", "seq")).isEmpty()
+    assert got.count() == expected.count()
+
+
+def test_alert_stream_takes_clocks_in_any_order(spark):
+    """Made-up snapshots of day 0, 20, 5 and 21, one file each: the late one is judged, and nothing stops the stream."""
+    from tests.builders import aircraft, snapshot, ts
+
+    rules = spark.createDataFrame([(1, "r", "squawk", "7700", True, ts(0))], "id long, name string, type string, value string, enabled boolean, created_at timestamp")
+    landing, out = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="alerts-")
+    for i, day in enumerate((0, 20, 5, 21)):
+        clock = ts(day * 1440)
+        plane = aircraft(squawk="7700", hex_="aaa111" if day != 5 else "bbb222")
+        spark.createDataFrame([(i, 1, f"p{i}", clock, snapshot(clock, [plane]))], "doc_id long, receiver_id long, path string, file_time timestamp, body string").coalesce(
+            1).write.parquet(os.path.join(landing, f"snapshot_docs-{i}.parquet"))
+    for _ in range(2):  # the second run is a restart without new files
+        stream = J.alert_stream(delivery_stream(spark, landing, files_per_trigger=1), rules)
+        stream.writeStream.format("parquet").option("path", f"{out}/a").option("checkpointLocation", f"{out}/c").trigger(availableNow=True).start().awaitTermination()
+    assert sorted(r.doc_id for r in spark.read.parquet(f"{out}/a").collect()) == [0, 1, 2, 3]
