@@ -1,25 +1,19 @@
 """Alert rules: matching, the thirty-minute cooldown, history, messages and rule management.
 
 Rules are a small dimension (a handful of rows, size-checked before every
-broadcast).  Matching is one broadcast join of all observations against the
-enabled rules.  The cooldown is a recurrence (each decision depends on the
-last alert that *fired*), so it cannot be a `lag`; it is evaluated per
-(rule, aircraft) key on independent pieces: the key's events are cut wherever
-a whole cooldown-length time bucket is empty, since a match after such a gap
-always fires.  Each piece is folded in sorted order inside `mapInPandas`,
-and only the narrow keys go through Python.
+broadcast).  Observations find their rules by hash joins on the values that
+rules compare.  The cooldown is in `operators.cooldown`.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.columns import local_date, local_time, strip_ws
 from skytally.functions.ordering import ranked
 from skytally.functions.sizing import broadcast_if_small
-from skytally.operators.cooldown import doubling_fired
+from skytally.operators.cooldown import fired_events
 
 RULE_BROADCAST_ROWS = 100_000
 
@@ -50,36 +44,40 @@ def enabled_rules(rules: DataFrame) -> DataFrame:
     )
 
 
-def rule_matches() -> Column:
-    """Join condition of a prepared observation against one prepared rule row.
+def _lookups(callsign_lengths: Column) -> Column:
+    """All (type, value) pairs whose rules match an observation.
 
-    squawk: stripped squawk equals the value; callsign: the value occurs in the
-    callsign ignoring case ('' matches all); aircraft_type: stripped type
-    equals the value ignoring case.  Rule values are used as stored.
+    squawk and aircraft_type rules match the stripped field; a callsign rule
+    matches when its value is one of the callsign's pieces ('' is always one).
+    Types and callsigns ignore case.  Only pieces as long as some rule's value
+    are listed.
     """
-    t = F.col("rule_type")
-    return (
-        ((t == "squawk") & (F.col("_sq") == F.col("rule_value")))
-        | ((t == "callsign") & F.contains(F.col("_cs"), F.col("_value_up")))
-        | ((t == "aircraft_type") & (F.col("_ty") == F.col("_value_up")))
+    pair = lambda kind, value: F.struct(F.lit(kind).alias("rule_type"), value.alias("_value"))
+    callsign = F.upper("callsign")
+    pieces = lambda n: F.transform(
+        F.sequence(F.lit(1), F.length(callsign) - n + 1), lambda at: pair("callsign", F.substring(callsign, at, n))
+    )
+    fitting = F.filter(callsign_lengths, lambda n: n <= F.length(callsign))
+    return F.concat(
+        F.array(
+            pair("squawk", F.coalesce(strip_ws(F.col("squawk")), F.lit(""))),
+            pair("aircraft_type", F.coalesce(F.upper(strip_ws(F.col("aircraft_type"))), F.lit(""))),
+        ),
+        F.array_distinct(F.flatten(F.transform(fitting, pieces))),
     )
 
 
 def match_rules(obs: DataFrame, rules: DataFrame, keep=()) -> DataFrame:
     """One row per (observation, enabled rule) that matches; `keep` carries extra columns.
 
-    The rule table is tiny and broadcast after a size check; the per-row
-    normalisations are computed once per observation, not once per pair.
+    Every observation looks up its own few values in the hashed rules, so the
+    work does not grow with the number of rules.
     """
-    live = enabled_rules(rules).withColumn("_value_up", F.upper("rule_value"))
-    prepared = obs.withColumns(
-        {
-            "_sq": F.coalesce(strip_ws(F.col("squawk")), F.lit("")),
-            "_cs": F.upper(F.col("callsign")),
-            "_ty": F.upper(strip_ws(F.col("aircraft_type"))),
-        }
-    )
-    joined = prepared.join(broadcast_if_small(live, RULE_BROADCAST_ROWS), rule_matches(), "inner")
+    value = F.when(F.col("rule_type") == "squawk", F.col("rule_value")).otherwise(F.upper("rule_value"))
+    live = enabled_rules(rules).select("rule_id", "rule_type", value.alias("_value"))
+    lengths = [r.n for r in live.where("rule_type = 'callsign'").select(F.length("_value").alias("n")).distinct().collect() if r.n is not None]
+    looked_up = obs.select("*", F.inline(_lookups(F.array(*map(F.lit, lengths)).cast("array<int>"))))
+    joined = looked_up.join(broadcast_if_small(live, RULE_BROADCAST_ROWS), ["rule_type", "_value"])
     return joined.select(*MATCH_COLUMNS, *keep)
 
 
@@ -90,84 +88,15 @@ def _micros(c) -> Column:
     return F.unix_micros(F.col(c) if isinstance(c, str) else c)
 
 
-def _fold_sorted(minutes: int):
-    """Fold rows sorted by (rule_id, hex, piece, t, kind, doc_id, seq), piece after piece.
-
-    Runs in `mapInPandas` over hash-partitioned, sorted rows: one Python call
-    per Arrow batch, with the cooldown state carried across batch boundaries.
-    History events (kind 0) only set the state; matches (kind 1) fire when the
-    last fire or stored alert is at least `minutes` earlier.
-    """
-    gap = minutes * 60 * 1_000_000
-
-    def fold(batches):
-        key = None
-        last = None
-        for pdf in batches:
-            rule = pdf["rule_id"].tolist()
-            hexes = pdf["hex"].tolist()
-            piece = pdf["piece"].tolist()
-            t = pdf["t"].tolist()
-            kind = pdf["kind"].tolist()
-            fire = [False] * len(t)
-            for i in range(len(t)):
-                k = (rule[i], hexes[i], piece[i])
-                if k != key:
-                    key, last = k, None
-                if kind[i] == 0:
-                    if last is None or t[i] > last:
-                        last = t[i]
-                elif last is None or t[i] - last >= gap:
-                    fire[i] = True
-                    last = t[i]
-            yield pdf.loc[fire, ["doc_id", "seq", "rule_id"]]
-
-    return fold
-
-
-# Pieces with more events than this are solved by pointer doubling instead of
-# one sequential fold, so no task holds more than this many events of a key.
-MAX_PIECE_ROWS = 1_000_000
-
-
-def fired_keys(matches: DataFrame, history: DataFrame | None = None, minutes: int = 30,
-               max_piece_rows: int = MAX_PIECE_ROWS) -> DataFrame:
-    """(doc_id, seq, rule_id) of the matches that fire under the cooldown.
+def fired_alerts(matches: DataFrame, history: DataFrame | None = None, minutes: int = 30) -> DataFrame:
+    """The matches that fire under the cooldown.
 
     Per key (rule_id, hex) in (observed_at, doc_id, seq) order, a match fires
     when no fired match, and no stored alert of `history`, lies in the
     `minutes` before it.  Suppressed matches never extend the cooldown.
     """
-    gap = minutes * 60 * 1_000_000
-    events = matches.select(
-        "rule_id", "hex", _micros("observed_at").alias("t"), F.lit(1).alias("kind"), "doc_id", "seq"
-    )
-    if history is not None:
-        events = events.unionByName(stored_alert_events(history, matches, minutes))
-    events = events.withColumn("bucket", F.floor(F.col("t") / gap))
-    # Pieces: runs of consecutive non-empty buckets of a key (gaps and islands
-    # on bucket-level rows, at most one per key and cooldown interval).
-    # A match after an empty bucket always fires, so pieces fold independently.
-    buckets = events.groupBy("rule_id", "hex", "bucket").agg(F.count(F.lit(1)).alias("n"))
-    buckets = buckets.withColumn(
-        "piece",
-        F.col("bucket") - F.row_number().over(Window.partitionBy("rule_id", "hex").orderBy("bucket")),
-    )
-    buckets = buckets.withColumn(
-        "large", F.sum("n").over(Window.partitionBy("rule_id", "hex", "piece")) > max_piece_rows
-    ).drop("n")
-    pieces = events.join(buckets, ["rule_id", "hex", "bucket"])
-    small = pieces.where(~F.col("large"))
-    ordered = small.repartition("rule_id", "hex", "piece").sortWithinPartitions(
-        "rule_id", "hex", "piece", "t", "kind", "doc_id", "seq"
-    )
-    folded = ordered.select("rule_id", "hex", "piece", "t", "kind", "doc_id", "seq").mapInPandas(
-        _fold_sorted(minutes), "doc_id bigint, seq int, rule_id bigint"
-    )
-    if buckets.where(F.col("large")).limit(1).count() == 0:
-        return folded
-    large = pieces.where(F.col("large")).drop("large")
-    return folded.unionByName(doubling_fired(large, gap))
+    stored = None if history is None else stored_alert_events(history, matches, minutes)
+    return fired_events(matches, ["rule_id", "hex"], "observed_at", ["doc_id", "seq"], minutes, stored)
 
 
 def stored_alert_events(history: DataFrame, matches: DataFrame, minutes: int = 30) -> DataFrame:
@@ -187,27 +116,22 @@ def stored_alert_events(history: DataFrame, matches: DataFrame, minutes: int = 3
     ).distinct()
     near = h.withColumn("bucket", F.explode(F.array(F.col("bucket"), F.col("bucket") + 1)))
     kept = near.join(m, ["rule_id", "hex", "bucket"], "left_semi").select("rule_id", "hex", "t").distinct()
-    return kept.select(
-        "rule_id", "hex", "t", F.lit(0).alias("kind"), F.lit(None).cast("bigint").alias("doc_id"),
-        F.lit(None).cast("int").alias("seq"),
-    )
+    return kept
 
 
 def materialized(df: DataFrame) -> DataFrame:
     """Write `df` once to the checkpoint folder and cut its lineage.
 
-    The cooldown reads the matches in several branches (buckets, events, the
-    final selection); materialising them avoids re-parsing the snapshots for
-    each, and a lost executor re-reads the files instead of recomputing.
+    The cooldown reads the matches twice (their times, then the fired ones);
+    materialising them avoids parsing the snapshots again, and a lost executor
+    re-reads the files instead of recomputing.
     """
     return df.checkpoint(eager=True)
 
 
 def alert_cooldown(matches: DataFrame, minutes: int = 30) -> DataFrame:
     """The matches that fire under the cooldown, replayed over all matches."""
-    matches = materialized(matches)
-    fired = fired_keys(matches, None, minutes)
-    return matches.join(fired, ["doc_id", "seq", "rule_id"], "left_semi")
+    return fired_alerts(materialized(matches), None, minutes)
 
 
 def suppress_recent_matches(matches: DataFrame, history: DataFrame, minutes: int = 30) -> DataFrame:
@@ -238,9 +162,8 @@ def alert_log_rows(matches: DataFrame, history: DataFrame, minutes: int = 30, ke
     """
     if materialize:
         matches = materialized(matches)
-    fired = fired_keys(matches, history, minutes)
     return (
-        matches.join(fired, ["doc_id", "seq", "rule_id"], "left_semi")
+        fired_alerts(matches, history, minutes)
         .select(*keep,
             "doc_id", "seq", "rule_id",
             F.col("hex").alias("icao_hex"),

@@ -1,167 +1,116 @@
-"""The cooldown recurrence, evaluated without putting a whole key into one task.
-
-Within a key (rule_id, hex) in event order, a match fires when the last fired
-match and every stored alert lie at least `gap` before it.  Events are cut
-into independent *pieces* at empty gap-length buckets (a match after such a
-gap always fires).  Ordinary pieces are folded in sorted order inside
-`mapInPandas`.  A piece with more than `max_piece_rows` events (an aircraft
-matching a rule continuously for days) is solved by pointer doubling instead:
-
-* succ(m) is the first match at least `gap` after match m.  It lies in the
-  next bucket or is the first match of a later bucket, so it is found per
-  (key, bucket) group with a binary search; no group spans more than two
-  buckets of one key.
-* A stored alert h restarts the chain: the next fire is the first match at
-  least `gap` after h, and the chain it starts ends at the next stored alert.
-  The first match of the piece starts the chain before the first stored alert.
-* Fired matches are the nodes reachable from those roots, within their
-  segment.  Reachability is built in rounds: A(r+1) = A(r) + J_r(A(r)) with
-  J_(r+1) = J_r o J_r, so a chain of L fires needs log2(L) rounds of joins on
-  unique node ids.  Each round is checkpointed to keep the plan flat.
+"""The cooldown: an event fires unless its key fired, or has a stored alert, shortly before.
+
+Each decision depends on the last event that fired, so it is no `lag`.  Time is
+cut into buckets as long as the cooldown.  At most one event fires in a bucket,
+and all that matters of the rest are its distinct times, so every bucket of a
+key becomes one row before the shuffle.  A key that never pauses has 48 rows a
+day at thirty minutes, which one task folds in order.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-NODE = ["rule_id", "doc_id", "seq"]
-KEY = ["rule_id", "hex", "piece"]
-
-
-def _search_in_bucket(gap: int):
-    """Per (key, target bucket): for each query, the first target at or after its threshold."""
-
-    def search(pdf: pd.DataFrame) -> pd.DataFrame:
-        q = pdf[pdf["role"] == 0]
-        tg = pdf[pdf["role"] == 1].sort_values(["t", "doc_id", "seq"], kind="mergesort")
-        tt = tg["t"].to_numpy(dtype=np.int64)
-        idx = np.searchsorted(tt, q["t"].to_numpy(dtype=np.int64) + gap, side="left")
-        hit = idx < len(tt)
-        safe = np.where(hit, idx, 0)
-        out = pd.DataFrame({
-            "rule_id": q["rule_id"].to_numpy(),
-            "hex": q["hex"].to_numpy(),
-            "piece": q["piece"].to_numpy(),
-            "q_doc": q["doc_id"].to_numpy(),
-            "q_seq": q["seq"].to_numpy(),
-            "q_kind": q["kind"].to_numpy(),
-            "q_t": q["t"].to_numpy(dtype=np.int64),
-        })
-        if len(tt):
-            out["n_doc"] = pd.array(np.where(hit, tg["doc_id"].to_numpy()[safe], 0), dtype="Int64")
-            out["n_seq"] = pd.array(np.where(hit, tg["seq"].to_numpy()[safe], 0), dtype="Int32")
-            out["n_t"] = pd.array(np.where(hit, tt[safe], 0), dtype="Int64")
-            out.loc[~hit, ["n_doc", "n_seq", "n_t"]] = None
-        else:
-            out["n_doc"] = pd.array([None] * len(out), dtype="Int64")
-            out["n_seq"] = pd.array([None] * len(out), dtype="Int32")
-            out["n_t"] = pd.array([None] * len(out), dtype="Int64")
-        return out
-
-    return search
-
-
-def next_match(events: DataFrame, gap: int) -> DataFrame:
-    """For every event (match or stored alert): the first match of its piece at least `gap` later.
-
-    Returns rule_id, q_doc, q_seq, q_kind, q_t, hex, piece and the successor
-    n_doc, n_seq, n_t (NULL when there is none).
+LONG_AGO = -(2**62)
+
+
+def fired_in_bucket(times: np.ndarray, alerts: np.ndarray, last: int, gap: int) -> tuple[int | None, int]:
+    """The time that fires in one bucket, if any, and the last alert up to the bucket's end.
+
+    `times` are those of events, `alerts` those of stored alerts, both sorted; `last`
+    is the last alert before the bucket.
     """
-    matches = events.where(F.col("kind") == 1)
-    queries = events.select(*KEY, "t", "kind", "doc_id", "seq", (F.col("bucket") + 1).alias("tb"),
-                            F.lit(0).alias("role"))
-    targets = matches.select(*KEY, "t", "kind", "doc_id", "seq", F.col("bucket").alias("tb"),
-                             F.lit(1).alias("role"))
-    near = (
-        queries.unionByName(targets)
-        .groupBy(*KEY, "tb")
-        .applyInPandas(
-            _search_in_bucket(gap),
-            "rule_id bigint, hex string, piece bigint, q_doc bigint, q_seq int, q_kind int, q_t bigint, "
-            "n_doc bigint, n_seq int, n_t bigint",
-        )
-    )
-    # Fallback: the first match of the first match bucket beyond the target bucket.
-    q_keys = events.select(*KEY, "t", "kind", "doc_id", "seq", "bucket")
-    firsts = matches.groupBy(*KEY, "bucket").agg(F.min(F.struct("t", "doc_id", "seq")).alias("f"))
-    rows = firsts.select(*KEY, F.col("bucket").alias("b"), F.lit(1).alias("o"), "f").unionByName(
-        q_keys.select(*KEY, (F.col("bucket") + 2).alias("b"), F.lit(0).alias("o"),
-                      F.lit(None).cast(firsts.schema["f"].dataType).alias("f")).distinct()
-    )
-    w = Window.partitionBy(*KEY).orderBy("b", "o").rowsBetween(0, Window.unboundedFollowing)
-    later = rows.withColumn("later", F.first("f", ignorenulls=True).over(w)).where(F.col("o") == 0)
-    later = later.select(*KEY, (F.col("b") - 2).alias("bucket"), "later")
-    withkey = q_keys.join(later, [*KEY, "bucket"], "left")
-    base = withkey.select(*KEY, F.col("doc_id").alias("q_doc"), F.col("seq").alias("q_seq"),
-                          F.col("kind").alias("q_kind"), F.col("t").alias("q_t"), "later")
-    joined = base.join(near, [*KEY, "q_doc", "q_seq", "q_kind", "q_t"], "left")
-    return joined.select(
-        *KEY, "q_doc", "q_seq", "q_kind", "q_t",
-        F.coalesce("n_doc", F.col("later.doc_id")).alias("n_doc"),
-        F.coalesce("n_seq", F.col("later.seq")).alias("n_seq"),
-        F.coalesce("n_t", F.col("later.t")).alias("n_t"),
+    fired = None
+    at = np.searchsorted(times, last + gap)
+    while at < len(times):
+        t = int(times[at])
+        stored = np.searchsorted(alerts, t, "right")
+        if stored and alerts[stored - 1] > last:
+            last = int(alerts[stored - 1])
+        if t - last >= gap:
+            fired = last = t
+            break
+        at = np.searchsorted(times, last + gap)
+    if len(alerts):
+        last = max(last, int(alerts[-1]))
+    return fired, last
+
+
+def fired_times(events: DataFrame, keys: Sequence[str], minutes: int, alerts: DataFrame | None = None) -> DataFrame:
+    """(keys, t) of the times at which a key fires; `events` and stored `alerts` have the keys and t in microseconds."""
+    gap = minutes * 60 * 1_000_000
+    rows = events.select(*keys, "t", F.lit(True).alias("event"))
+    if alerts is not None:
+        rows = rows.unionByName(alerts.select(*keys, "t", F.lit(False).alias("event")))
+    buckets = rows.where("t is not null").groupBy(*keys, F.floor(F.col("t") / gap).alias("bucket")).agg(
+        F.sort_array(F.collect_set(F.when(F.col("event"), F.col("t")))).alias("times"),
+        F.sort_array(F.collect_set(F.when(~F.col("event"), F.col("t")))).alias("alerts"),
     )
+    ordered = buckets.repartition(*keys).sortWithinPartitions(*keys, "bucket")
+    n = len(keys)
 
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, last = None, LONG_AGO
+        for batch in batches:
+            fired, at = [], []
+            for i, own in enumerate(zip(*(batch.column(k).to_pylist() for k in range(n)), strict=True)):
+                if own != key:
+                    key, last = own, LONG_AGO
+                times, stored = (batch.column(c)[i].values.to_numpy() for c in ("times", "alerts"))
+                t, last = fired_in_bucket(times, stored, last, gap)
+                if t is not None:
+                    fired.append(t)
+                    at.append(i)
+            chosen = pa.array(at, pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(k).take(chosen) for k in range(n)), pa.array(fired, pa.int64())], [*keys, "t"]
+            )
 
-def doubling_fired(events: DataFrame, gap: int, max_rounds: int = 64) -> DataFrame:
-    """Fired matches (doc_id, seq, rule_id) of the given pieces by pointer doubling.
+    kinds = ", ".join(f"{k} {events.schema[k].dataType.simpleString()}" for k in keys)
+    return ordered.select(*keys, "times", "alerts").mapInArrow(fold, f"{kinds}, t bigint")
 
-    `events`: rule_id, hex, piece, bucket, t, kind (0 stored alert, 1 match), doc_id, seq.
+
+def fired_events(events: DataFrame, keys: Sequence[str], time: str, order: Sequence[str], minutes: int,
+                 alerts: DataFrame | None = None) -> DataFrame:
+    """The rows of `events` that fire, with all their columns; of rows at one time the first by `order` does.
+
+    Read `events` from a stored table: it is used twice.
     """
-    # Stored alerts carry no observation id; (key, time) identifies them.
-    events = events.withColumns(
-        {"doc_id": F.coalesce("doc_id", F.lit(-1).cast("bigint")), "seq": F.coalesce("seq", F.lit(-1))}
-    )
-    nxt = next_match(events, gap).checkpoint()
-    # Roots: the first match of each piece (bounded by the first stored alert
-    # after it) and, for every stored alert, the first match `gap` after it
-    # (bounded by the next stored alert).
-    hist = events.where(F.col("kind") == 0).select(*KEY, F.col("t").alias("h"))
-    hwin = Window.partitionBy(*KEY).orderBy("h")
-    # Stored alerts are themselves at most one per gap and key after dedup, so
-    # this window is bounded by the calendar, not by the traffic.
-    bounds = hist.withColumn("next_h", F.lead("h").over(hwin))
-    first_h = hist.groupBy(*KEY).agg(F.min("h").alias("first_h"))
-    first_m = (
-        events.where(F.col("kind") == 1)
-        .groupBy(*KEY)
-        .agg(F.min(F.struct("t", "doc_id", "seq")).alias("m"))
-        .join(first_h, KEY, "left")
-        .where(F.col("first_h").isNull() | (F.col("m.t") < F.col("first_h")))
-        .select("rule_id", F.col("m.doc_id").alias("doc_id"), F.col("m.seq").alias("seq"),
-                F.col("m.t").alias("t"), F.col("first_h").alias("bound"))
-    )
-    from_hist = (
-        nxt.where((F.col("q_kind") == 0) & F.col("n_doc").isNotNull())
-        .join(bounds.withColumnRenamed("h", "q_t"), [*KEY, "q_t"])
-        .select("rule_id", F.col("n_doc").alias("doc_id"), F.col("n_seq").alias("seq"),
-                F.col("n_t").alias("t"), F.col("next_h").alias("bound"))
-        .where(F.col("bound").isNull() | (F.col("t") < F.col("bound")))
+    timed = events.withColumn("_t", F.unix_micros(time))
+    fired = fired_times(timed.withColumn("t", F.col("_t")), keys, minutes, alerts)
+    fired = fired.select(*(F.col(k).alias(f"_{k}") for k in keys), F.col("t").alias("_fired"))
+    same = F.col("_t") == F.col("_fired")
+    for k in keys:
+        same &= F.col(k).eqNullSafe(F.col(f"_{k}"))
+    tied = timed.join(fired, same, "left_semi")
+    first = tied.groupBy(*keys, "_t").agg(F.min_by(F.struct(*events.columns), F.struct(*order)).alias("_first"))
+    return first.select("_first.*")
+
+
+def with_suppressed(fired: DataFrame, events: DataFrame, keys: Sequence[str], time: str, order: str, minutes: int) -> DataFrame:
+    """`fired` with the number of events that each row's cooldown suppressed.
+
+    Events are counted per bucket, so only bucket counts of a key meet in one task.
+    """
+    gap = minutes * 60 * 1_000_000
+    bucket = F.floor(F.unix_micros(time) / gap)
+    place = F.struct(F.col(time), F.col(order))
+    marks = fired.select(*(F.col(k).alias(f"_{k}") for k in keys), bucket.alias("_in"), place.alias("_mark"), F.struct(*fired.columns).alias("_row"))
+    same = F.col("_bucket") == F.col("_in")
+    for k in keys:
+        same &= F.col(k).eqNullSafe(F.col(f"_{k}"))
+    counted = events.withColumn("_bucket", bucket).withColumn("_place", place).join(marks, same, "left").groupBy(*keys, "_bucket").agg(
+        F.count("*").alias("_n"), F.count_if(F.col("_place") < F.col("_mark")).alias("_before"), F.first("_row").alias("_row"),
     )
-    reached = first_m.unionByName(from_hist).dropDuplicates(NODE).checkpoint()
-    jump = nxt.where(F.col("q_kind") == 1).select(
-        "rule_id", F.col("q_doc").alias("doc_id"), F.col("q_seq").alias("seq"),
-        F.col("n_doc").alias("j_doc"), F.col("n_seq").alias("j_seq"), F.col("n_t").alias("j_t"),
-    ).where(F.col("j_doc").isNotNull()).checkpoint()
-    size = reached.count()
-    for _ in range(max_rounds):
-        step = reached.join(jump, NODE).select(
-            "rule_id", F.col("j_doc").alias("doc_id"), F.col("j_seq").alias("seq"), F.col("j_t").alias("t"), "bound"
-        ).where(F.col("bound").isNull() | (F.col("t") < F.col("bound")))
-        grown = reached.unionByName(step).dropDuplicates(NODE).checkpoint()
-        new_size = grown.count()
-        if new_size == size:
-            break
-        reached, size = grown, new_size
-        second = jump.select(
-            "rule_id", F.col("doc_id").alias("j_doc"), F.col("seq").alias("j_seq"),
-            F.col("j_doc").alias("jj_doc"), F.col("j_seq").alias("jj_seq"), F.col("j_t").alias("jj_t"),
-        )
-        jump = jump.join(second, ["rule_id", "j_doc", "j_seq"]).select(
-            "rule_id", "doc_id", "seq", F.col("jj_doc").alias("j_doc"), F.col("jj_seq").alias("j_seq"),
-            F.col("jj_t").alias("j_t"),
-        ).checkpoint()
-    return reached.select("doc_id", "seq", "rule_id")
+    by_key = Window.partitionBy(*keys)
+    running = by_key.orderBy("_bucket")
+    earlier = F.coalesce(F.sum("_n").over(running.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    placed = counted.select(*keys, "_bucket", "_row", (earlier + F.col("_before")).alias("_at"), F.sum("_n").over(by_key).alias("_all"))
+    placed = placed.where("_row is not null")
+    following = F.coalesce(F.lead("_at").over(running), F.col("_all"))
+    return placed.select("_row", (following - F.col("_at") - 1).alias("suppressed")).select("_row.*", "suppressed")

@@ -1,8 +1,7 @@
 """The day's flight table with routes, its drill-downs, airports and the display board.
 
-A day's flights are bounded by the traffic of one calendar day, so numbering
-a day's list (a window without partition key, or one per top-n key) stays
-small.  Routes come from the route cache by exact callsign: the cache's
+Lists are numbered newest first, minute by minute, so no task holds a whole
+day or a whole airline.  Routes come from the route cache by exact callsign: the cache's
 current row applies to every day (no as-of join).
 """
 
@@ -12,11 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.columns import dash_if_blank, local_time
-from skytally.functions.ordering import ranked, ranked_within
+from skytally.functions.ordering import numbered_by_time, ranked
 from skytally.operators import traffic as TR
 
-def newest_first():
-    return [F.desc("first_seen"), F.asc("callsign")]
+
+def _newest_first(flights: DataFrame, key: str) -> DataFrame:
+    return numbered_by_time(flights, [key], "first_seen", ["callsign"])
+
 
 ROUTE_DISPLAY = ["origin_iata", "origin_name", "destination_iata", "destination_name"]
 
@@ -32,7 +33,7 @@ def day_flights_with_routes(s: DataFrame, cache: DataFrame, day) -> DataFrame:
 
 def flights_for_day(s: DataFrame, cache: DataFrame, day) -> DataFrame:
     """All flights of a day with route, numbered newest first."""
-    return ranked(day_flights_with_routes(s, cache, day), newest_first(), "row_no").select(
+    return _newest_first(day_flights_with_routes(s, cache, day), "date").select(
         "row_no", "callsign", "icao_hex", "airline", "aircraft_type", "first_seen", "last_seen",
         "max_altitude", "distance_nm", "squawk", "origin_iata", "destination_iata", "origin_name",
         "destination_name",
@@ -43,7 +44,7 @@ def _drill_down(s: DataFrame, cache: DataFrame, day, key: str, top: DataFrame) -
     # `top` holds at most n keys, so broadcasting it is bounded.
     picked = TR.on_day(s, day).join(F.broadcast(top.select(key)), key, "left_semi")
     with_route = picked.join(_routes(cache), "callsign", "left")
-    return ranked_within(with_route, [key], newest_first(), "row_no")
+    return _newest_first(with_route, key)
 
 
 def flights_by_type(s: DataFrame, cache: DataFrame, day, n: int = 10) -> DataFrame:
@@ -99,7 +100,7 @@ def flights_by_airport(s: DataFrame, cache: DataFrame, day, n: int = 10) -> Data
     per_code = flights.withColumn(
         "code", F.explode(F.array_distinct(F.array("origin_iata", "destination_iata")))
     ).join(F.broadcast(codes), "code", "left_semi")
-    return ranked_within(per_code, ["code"], newest_first(), "row_no").select(
+    return _newest_first(per_code, "code").select(
         "code", "row_no", "callsign", "aircraft_type", "first_seen", "distance_nm", "airline",
         *ROUTE_DISPLAY,
     )

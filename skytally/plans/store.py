@@ -72,8 +72,8 @@ def read_batches(spark: SparkSession, table: str, schema, before: int | None = N
 
 
 def write_version(df: DataFrame, table: str, version: int, partition_by=("date",)) -> None:
-    """Write the rows of the touched partitions as version `version` (one writer per partition)."""
-    df.repartition(*partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(
+    """Write the rows of the touched partitions as version `version`; Spark splits large partitions over tasks."""
+    df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(
         f"{table}/v={version}"
     )
 

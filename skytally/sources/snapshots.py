@@ -64,9 +64,9 @@ def with_parsed_body(docs: DataFrame) -> DataFrame:
     observed_at: the snapshot's 'now' cut to whole seconds, else the file time
     cut to seconds (clock_from_file).
 
-    The body is parsed exactly once per row: the parsed struct is produced by
-    a generator (`inline` of a one-element array), which predicates and
-    projections above it cannot inline back into the scan.
+    The body is parsed exactly once per row: the parsed struct and the aircraft
+    are produced by generators (`inline` of a one-element array), which
+    predicates and projections above them cannot inline back into the scan.
     """
     parsed = F.inline(F.array(F.struct(F.from_json(F.col("body"), SNAPSHOT, _PARSE_OPTIONS).alias("_j"))))
     j = F.col("_j")
@@ -89,7 +89,7 @@ def with_parsed_body(docs: DataFrame) -> DataFrame:
     return (
         docs.select("*", parsed)
         .withColumn("is_json", is_json)
-        .withColumn("aircraft", F.coalesce(j["aircraft"], one_by_one))
+        .select("*", F.inline(F.array(F.struct(F.coalesce(j["aircraft"], one_by_one).alias("aircraft")))))
         .withColumn("valid", valid)
         .withColumn("n_aircraft", F.when(F.col("valid"), F.size("aircraft")).otherwise(0))
         .withColumn("clock_from_file", now.isNull())

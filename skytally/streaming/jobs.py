@@ -143,8 +143,8 @@ def current_clock(spark: SparkSession, t: Tables, upto: int | None = None):
 
 def positions_step(accepted: DataFrame, batch_id: int, t: Tables) -> None:
     """Append the batch's positions, partitioned by UTC hour."""
-    # One writer per hour partition keeps the file count per batch at the hours it spans.
-    positions = TK.with_hour(TK.position_log(accepted)).repartition("hour")
+    # Few files for an hour with few points, several writers for one with many.
+    positions = TK.with_hour(TK.position_log(accepted)).hint("rebalance", "hour")
     store.write_batch(positions, t.positions, batch_id, ("hour",))
 
 

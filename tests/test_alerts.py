@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from skytally.operators import alerts as AL
 from skytally.operators import observations as O
 from skytally.operators import rules as RU
+from skytally.operators.cooldown import LONG_AGO, fired_events, fired_in_bucket, with_suppressed
 from skytally.sources import snapshots as snap
 from tests.builders import T0, aircraft, docs_df, history_df, rules_df, snapshot, ts
 from skytally.schemas import TABLES
@@ -120,21 +121,38 @@ def test_rule_changes(spark):
     assert rejected == [1, 3]
 
 
-@settings(max_examples=4, deadline=None)
+def _loop_with_history(times, stored, gap=30):
+    fired = []
+    for t in sorted(times):
+        if all(t - x >= gap for x in [*fired, *(s for s in stored if s <= t)]):
+            fired.append(t)
+    return fired
+
+
+@settings(max_examples=300, deadline=None)
 @given(
-    st.lists(st.integers(min_value=0, max_value=300), min_size=1, max_size=30, unique=True),
-    st.lists(st.integers(min_value=-40, max_value=300), max_size=4, unique=True),
+    st.lists(st.integers(min_value=0, max_value=300), min_size=1, max_size=60, unique=True),
+    st.lists(st.integers(min_value=-40, max_value=300), max_size=8, unique=True),
 )
-def test_pointer_doubling_equals_sequential_fold(spark, minutes, stored):
-    """Forcing every piece through pointer doubling gives the same alerts as the fold."""
-    rules = rules_df(spark, [(1, "sq", "squawk", "7700", True)])
-    matches = AL.materialized(AL.match_rules(_obs(spark, minutes), rules))
-    hist = history_df(spark, [(1, "abc123", ts(m)) for m in stored])
-    folded = sorted(r.doc_id for r in AL.fired_keys(matches, hist).collect())
-    doubled = sorted(r.doc_id for r in AL.fired_keys(matches, hist, max_piece_rows=0).collect())
-    assert doubled == folded
-    plain = sorted(r.doc_id for r in AL.fired_keys(matches, None, max_piece_rows=0).collect())
-    assert plain == sorted(r.doc_id for r in AL.fired_keys(matches, None).collect())
+def test_bucket_fold_equals_plain_loop(minutes, stored):
+    """Folding bucket after bucket gives the alerts of a loop over all matches."""
+    last, fired = LONG_AGO, []
+    for bucket in range(-2, 11):
+        own = [np.array(sorted(t for t in x if t // 30 == bucket), np.int64) for x in (minutes, stored)]
+        t, last = fired_in_bucket(*own, last, 30)
+        fired += [] if t is None else [t]
+    assert fired == _loop_with_history(minutes, stored)
+
+
+def test_cooldown_of_a_key_that_never_pauses(spark):
+    """Every second of five hours for one key, shared clocks and keys without an address included."""
+    events = spark.range(18_000).selectExpr("id as match_id", "1L as rule_id", "'' as hex", "timestamp_seconds(1772409600 + id) as at")
+    events = events.unionByName(events.selectExpr("match_id + 100000 as match_id", "rule_id", "cast(null as string) as hex", "at"))
+    events = events.unionByName(events.selectExpr("match_id + 1000000 as match_id", "rule_id", "hex", "at"))
+    keys = ["rule_id", "hex"]
+    fired = fired_events(events, keys, "at", ["match_id"], 30)
+    got = sorted((r.match_id, r.suppressed) for r in with_suppressed(fired, events, keys, "at", "match_id", 30).collect())
+    assert got == [(start + 1800 * k, 3599) for start in (0, 100_000) for k in range(10)]
 
 
 def test_sent_push_only_with_receipt(spark):
