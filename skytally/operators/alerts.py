@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from skytally.functions.columns import local_date, local_time, strip_ws
 from skytally.functions.ordering import ranked
 from skytally.functions.sizing import broadcast_if_small
-from skytally.operators.cooldown import fired_events
+from skytally.operators.cooldown import fired_events, with_suppressed
 
 RULE_BROADCAST_ROWS = 100_000
 
@@ -134,6 +134,28 @@ def alert_cooldown(matches: DataFrame, minutes: int = 30) -> DataFrame:
     return fired_alerts(materialized(matches), None, minutes)
 
 
+def match_log_cooldown(log: DataFrame, minutes: int = 30) -> DataFrame:
+    """The alerts of a stored match log (match_id, rule_id, icao_hex, matched_at) and how many matches each one suppressed."""
+    keys = ["rule_id", "icao_hex"]
+    fired = fired_events(log, keys, "matched_at", ["match_id"], minutes)
+    return with_suppressed(fired, log, keys, "matched_at", "match_id", minutes).select(
+        "match_id", *keys, F.col("matched_at").alias("triggered_at"), "suppressed"
+    )
+
+
+def range_alerts(obs: DataFrame, tz: str, min_range: float = 200.0, start: str = "06:00:00", end: str = "22:00:00",
+                 minutes: int = 30) -> DataFrame:
+    """Aircraft farther than `min_range` nautical miles from their receiver between two local clock times.
+
+    `obs` has distance_nm.  Each aircraft alerts at most every `minutes`, over all receivers.
+    """
+    clock = F.date_format(local_time("observed_at", tz), "HH:mm:ss")
+    placed = F.coalesce((F.col("lat") != 0) & (F.col("lon") != 0), F.lit(False))
+    far = obs.where(placed & (F.col("distance_nm") > min_range) & (clock >= start) & (clock < end))
+    far = materialized(far.select("doc_id", "seq", "receiver_id", "hex", "callsign", "observed_at", "distance_nm"))
+    return fired_events(far, ["hex"], "observed_at", ["doc_id", "seq"], minutes).withColumnRenamed("observed_at", "triggered_at")
+
+
 def suppress_recent_matches(matches: DataFrame, history: DataFrame, minutes: int = 30) -> DataFrame:
     """Drop matches with a stored alert of the same key in (observed_at - minutes, observed_at]."""
     bucket_us = minutes * 60 * 1_000_000

@@ -96,17 +96,22 @@ def with_receiver_position(documents: DataFrame, receivers: DataFrame) -> DataFr
     return documents.join(broadcast_if_small(rx, RECEIVER_BROADCAST_ROWS), "receiver_id", "left")
 
 
+def ranged_observations(documents: DataFrame, receivers: DataFrame, tz: str = "Europe/Berlin") -> DataFrame:
+    """All observations with their range from the receiver in nautical miles (distance_nm)."""
+    located = with_receiver_position(documents, receivers)
+    obs = normalize(explode_aircraft(located, "rx_lat", "rx_lon"), tz)
+    return obs.withColumn("distance_nm", haversine_nm("rx_lat", "rx_lon", "lat", "lon"))
+
+
 def accepted_observations(
     documents: DataFrame, receivers: DataFrame, tz: str = "Europe/Berlin"
 ) -> DataFrame:
     """Positioned observations with airline and range from their receiver (nautical miles)."""
-    located = with_receiver_position(documents, receivers)
-    obs = positioned(normalize(explode_aircraft(located, "rx_lat", "rx_lon"), tz))
+    obs = positioned(ranged_observations(documents, receivers, tz))
     return obs.select(
         "doc_id", "seq", "receiver_id", "observed_at", "date", "hex", "callsign",
         airline_of(F.col("callsign")).alias("airline"),
-        "aircraft_type", "squawk", "altitude", "on_ground", "lat", "lon", "track", "gs",
-        haversine_nm("rx_lat", "rx_lon", "lat", "lon").alias("distance_nm"),
+        "aircraft_type", "squawk", "altitude", "on_ground", "lat", "lon", "track", "gs", "distance_nm",
     )
 
 

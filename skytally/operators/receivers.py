@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.columns import bearing_deg, local_date
@@ -76,3 +76,18 @@ def receiver_hourly_volume(documents: DataFrame) -> DataFrame:
         F.sum("n_aircraft").cast("bigint").alias("entries"),
         F.sum(snap.accepted_count(F.col("aircraft"))).cast("bigint").alias("accepted"),
     )
+
+
+def receiver_outages(documents: DataFrame, minutes: int = 10) -> DataFrame:
+    """Silences of a receiver between two valid snapshots that are longer than `minutes`.
+
+    Within a stretch of time as long as the threshold there can be none, so only
+    the first and last snapshot of each stretch are compared.
+    """
+    stretch = F.floor(F.unix_seconds("observed_at") / (minutes * 60))
+    ends = documents.where("valid").groupBy("receiver_id", stretch.alias("stretch")).agg(
+        F.min("observed_at").alias("outage_end"), F.max("observed_at").alias("last")
+    )
+    before = F.lag("last").over(Window.partitionBy("receiver_id").orderBy("stretch"))
+    gaps = ends.withColumn("outage_start", before).withColumn("seconds", F.unix_seconds("outage_end") - F.unix_seconds("outage_start"))
+    return gaps.where(F.col("seconds") > minutes * 60).select("receiver_id", "outage_start", "outage_end", "seconds")

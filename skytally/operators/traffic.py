@@ -244,3 +244,14 @@ def live_aircraft(s: DataFrame, as_of, tz: str, minutes: int = 5, limit: int = 1
         "rank", "callsign", "icao_hex", "airline", "aircraft_type", "last_seen",
         F.col("max_altitude").alias("altitude"), "distance_nm", "squawk",
     )
+
+
+def flight_durations(s: DataFrame) -> DataFrame:
+    """Per airline and local day, how long its flights stayed in sight: extremes, mean and quartiles (never interpolated)."""
+    seconds = F.unix_seconds("last_seen") - F.unix_seconds("first_seen")
+    quartile = lambda p: F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY seconds)").cast("bigint")
+    return s.where("airline is not null").withColumn("seconds", seconds).groupBy("airline", "date").agg(
+        F.count("*").alias("flights"), F.min("seconds").alias("min_seconds"),
+        quartile(0.25).alias("p25_seconds"), quartile(0.5).alias("p50_seconds"), quartile(0.75).alias("p75_seconds"),
+        F.max("seconds").alias("max_seconds"), F.avg("seconds").alias("avg_seconds"),
+    )

@@ -438,9 +438,26 @@ def enhanced_snapshot(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_
     return TK.enhanced_snapshot(_latest_observations(i, as_of), tracks)
 
 
+def cooldown_hot_keys(spark: SparkSession, folder: str, minutes: int = 30) -> DataFrame:
+    """The cooldown over a stored match log, with the matches that each alert suppressed."""
+    return AL.match_log_cooldown(Inputs(spark, folder).table("rule_matches"), minutes)
+
+
+def range_alerts(spark: SparkSession, folder: str, min_range: float = 200.0, start: str = "06:00:00", end: str = "22:00:00",
+                 minutes: int = 30, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Alerts for aircraft seen unusually far away, by day only."""
+    i = Inputs(spark, folder, tz)
+    return AL.range_alerts(O.ranged_observations(i.documents(), i.table("receivers"), tz), tz, min_range, start, end, minutes)
+
+
 # ------------------------------------------------------------- receivers
 
 
+def receiver_outages(spark: SparkSession, folder: str, minutes: int = 10) -> DataFrame:
+    """Silences of each receiver that are longer than the threshold."""
+    return RX.receiver_outages(Inputs(spark, folder).documents(), minutes)
+
+
 def feed_health_daily(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ, lateness: str = "10 minutes") -> DataFrame:
     """Per receiver and day, how well the feed delivered."""
     return RX.feed_health_daily(Inputs(spark, folder).docs(), tz, lateness)
@@ -465,3 +482,8 @@ def receiver_hourly_volume(spark: SparkSession, folder: str) -> DataFrame:
 def airport_daily_trend(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ) -> DataFrame:
     """Movements, departures and arrivals per airport and local day over the whole history."""
     return FL.airport_daily_trend(Inputs(spark, folder, tz).sightings(), _cache(spark, folder))
+
+
+def flight_durations(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """How long each airline's flights stayed in sight, per local day."""
+    return TR.flight_durations(Inputs(spark, folder, tz).sightings())

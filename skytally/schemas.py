@@ -83,6 +83,7 @@ TABLES = {
         "change_seq BIGINT, op STRING, id BIGINT, name STRING, type STRING, value STRING, "
         "enabled BOOLEAN, changed_at TIMESTAMP"
     ),
+    "rule_matches": "match_id BIGINT, rule_id BIGINT, icao_hex STRING, matched_at TIMESTAMP",
     "alert_history": (
         "rule_id BIGINT, icao_hex STRING, callsign STRING, aircraft_type STRING, squawk STRING, "
         "altitude INT, lat DOUBLE, lon DOUBLE, triggered_at TIMESTAMP, sent_push BOOLEAN, "

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
+
 from skytally.operators import flights as FL
 from skytally.operators import routes as RT
 from skytally.operators import tracks as TK
 from skytally.operators import traffic as TR
+from skytally.plans import queries as Q
 from skytally.schemas import ROUTE_FIELDS, TABLES
 from tests.builders import cache_df
 
@@ -152,3 +155,18 @@ def test_live_aircraft_cutoff_is_strict(spark):
             (as_of.date(), "A2", "x", "AAA", "A320", as_of, as_of - dt.timedelta(minutes=4), 1, 2, 3.0, "1")]
     got = [r.callsign for r in TR.live_aircraft(spark.createDataFrame(rows, SIGHTING), as_of, "UTC").collect()]
     assert got == ["A2"]
+
+
+def test_match_log_cooldown_accounts_for_every_match(spark, sf0001):
+    """Alerts and suppressed matches add up to the log, and a key's alerts keep their distance."""
+    got = Q.cooldown_hot_keys(spark, sf0001).toPandas()
+    log = spark.read.parquet(f"{sf0001}/rule_matches.parquet").toPandas().sort_values(["matched_at", "match_id"])
+    expected, last = [], {}
+    for m in log.itertuples():
+        key = (m.rule_id, m.icao_hex)
+        if key not in last or m.matched_at - last[key][0] >= pd.Timedelta(minutes=30):
+            last[key] = (m.matched_at, len(expected))
+            expected.append([m.match_id, 0])
+        else:
+            expected[last[key][1]][1] += 1
+    assert sorted(map(tuple, expected)) == sorted(zip(got.match_id, got.suppressed, strict=True))
