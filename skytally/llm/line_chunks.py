@@ -1,87 +1,74 @@
-"""Repeated runs of lines, found by content-defined chunks.
+"""Repeated runs of lines, cut out everywhere but at their first place.
 
-A rolling hash over the hashes of the last lines decides where a chunk ends, so the
-same lines are cut alike wherever they stand in a text. Chunks of two or more lines
-whose bytes occur more than once in the corpus are removed everywhere but at their
-first place, by document key and position.
+Every two lines that follow each other are an anchor, known by a digest of their bytes
+and of what stands between them. So any run of two or more lines that occurs twice is
+found whole, wherever it begins, and only copies that are equal byte for byte meet. The
+first place of an anchor, by document key and position, stays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.llm.shared import free_names, stored, with_lists
-from skytally.llm.words import BASE, byte_parts, mixed, words_of
+from skytally.llm.words import byte_parts, words_of
 
-#: Lines that the rolling hash looks back on, and the mean number of lines between ends.
-ROLLING_LINES = 2
-MEAN_LINES = 3
-MIN_LINES = 2
+#: 16 bytes tell all pairs of lines apart; equal digests need no further comparison.
+DIGEST_BYTES = 16
 
 
-def chunk_ends(hashes: np.ndarray) -> np.ndarray:
-    """Where chunks of one text end, counted in lines, from its lines' hashes; the last is the end of the text."""
-    rolling = np.zeros(len(hashes), np.uint64)
-    for k in range(ROLLING_LINES):
-        rolling[k:] = rolling[k:] * np.uint64(BASE) + hashes[: len(hashes) - k]
-    ends = np.flatnonzero(mixed(rolling) % np.uint64(MEAN_LINES) == 0) + 1
-    return np.unique(np.append(ends, len(hashes)))
+def _line_pairs(docs: DataFrame) -> DataFrame:
+    """(id, line, start, middle, end, digest) of every line and the next one; lines without characters don't count.
 
+    `start`, `middle` (after the first line's end) and `end` are in bytes.
+    """
 
-def _chunks(docs: DataFrame) -> DataFrame:
-    """(id, start, end, hash) of every chunk with enough lines, in bytes; lines without characters don't count."""
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, offsets in byte_parts(batch.column(1)):
                 lines = words_of(data, offsets, "line")
-                rows, starts, ends, hashes = [], [], [], []
-                for i, (a, b) in enumerate(zip(lines.rows[:-1], lines.rows[1:], strict=True)):
-                    done = a
-                    if b - a < MIN_LINES:
-                        continue
-                    for end in chunk_ends(lines.hashes[a:b]) + a:
-                        if end - done >= MIN_LINES:
-                            rows.append(first + i)
-                            starts.append(lines.starts[done] - offsets[i])
-                            ends.append(lines.ends[end - 1] - offsets[i])
-                            powers = np.multiply.accumulate(np.full(end - done, BASE, np.uint64))
-                            hashes.append((lines.hashes[done:end] * powers).sum(dtype=np.uint64))
-                        done = end
+                text = np.repeat(np.arange(len(offsets) - 1), np.diff(lines.rows))
+                at = np.flatnonzero(text[1:] == text[:-1])
+                text, starts, ends, body = text[at], lines.starts[at], lines.ends[at + 1], memoryview(data)
+                digests = [blake2b(body[a:b], digest_size=DIGEST_BYTES).digest() for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(starts, pa.int64()), pa.array(ends, pa.int64()),
-                     pa.array(np.array(hashes, np.uint64).view(np.int64))], ["id", "start", "end", "hash"],
+                    [batch.column(0).take(pa.array(first + text)), pa.array(at - lines.rows[text]), pa.array(starts - offsets[text]),
+                     pa.array(lines.ends[at] + 1 - offsets[text]), pa.array(ends - offsets[text]), pa.array(digests, pa.binary())],
+                    ["id", "line", "start", "middle", "end", "digest"],
                 )
 
-    return docs.mapInArrow(cut, "id long, start long, end long, hash long")
+    return docs.mapInArrow(pair, "id long, line long, start long, middle long, end long, digest binary")
 
 
 def repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(key, start, end, first_id): byte ranges to remove, and the document that keeps the text.
+    """(key, start, end, first_id): byte ranges to remove, and the document that has the text first.
 
-    `key` is a unique whole number. Null and empty texts have no chunks.
+    `key` is a unique whole number. Null and empty texts have no ranges. Ranges don't overlap;
+    a run whose parts stand first in different documents has one range for each of them.
     """
-    texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("binary").alias("text"))
-    chunks = stored(_chunks(docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))), "chunks")
-    repeated = chunks.groupBy("hash").agg(F.count("*").alias("n"), F.min(F.struct("id", "start")).alias("first")).where("n > 1").drop("n")
-    found = stored(chunks.join(repeated, "hash"), "repeats")
-    # Equal hashes only propose a repeat: the bytes of each are compared with those at the first place.
-    places = with_lists(found.groupBy("id").agg(F.collect_list(F.struct("hash", "start", "end", "first")).alias("places")), "places")
-    pieces = stored(texts.join(places, "id").select("id", "text", F.explode("places").alias("p")).select(
-        "id", "p.*", F.expr("substring(text, cast(p.start + 1 as int), cast(p.end - p.start as int))").alias("piece")), "pieces")
-    is_first = (F.col("id") == F.col("first")["id"]) & (F.col("start") == F.col("first")["start"])
-    kept = pieces.where(is_first).select("hash", F.col("piece").alias("original"))
-    same = pieces.where(~is_first).join(kept, "hash").where(F.col("piece") == F.col("original"))
-    return same.select(F.col("id").alias(key), "start", "end", F.col("first")["id"].alias("first_id"))
+    pairs = stored(_line_pairs(docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))), "pairs")
+    repeated = pairs.groupBy("digest").agg(F.count("*").alias("n"), F.min(F.struct("id", "line")).alias("first")).where("n > 1").drop("n")
+    # A pair that shares a line with its own first place would cut into it.
+    later = (F.col("id") != F.col("first")["id"]) | (F.col("line") > F.col("first")["line"] + 1)
+    found = stored(pairs.join(repeated, "digest").where(later).drop("digest"), "repeats")
+    lines = Window.partitionBy("id").orderBy("line")
+    follows = F.coalesce(F.lag("line").over(lines) + 1 == F.col("line"), F.lit(False))
+    before = F.lag("first").over(lines)
+    goes_on = follows & (before["id"] == F.col("first")["id"]) & (before["line"] + 1 == F.col("first")["line"])
+    marked = found.select("id", "line", "end", "first", F.when(follows, F.col("middle")).otherwise(F.col("start")).alias("start"), (~goes_on).cast("long").alias("new"))
+    runs = marked.withColumn("run", F.sum("new").over(lines)).groupBy("id", "run").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.min(F.col("first")["id"]).alias("first_id"))
+    return runs.select(F.col("id").alias(key), "start", "end", "first_id")
 
 
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """`docs` with repeated chunks cut out of their texts, each with the line feed after it. No row goes."""
+    """`docs` with repeated runs of lines cut out of their texts, each with the line feed after it. No row goes."""
     cuts, own = free_names(docs, "_cuts", "_own")
     ranges = repeated_chunks(docs, key, text).groupBy(F.col(key).alias(own)).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias(cuts))
     joined = docs.join(with_lists(ranges, cuts), docs[key].cast("long") == F.col(own), "left")

@@ -76,6 +76,21 @@ def test_line_chunks_are_removed_but_once(docs):
         assert len(body) - len((left[i].text or "").encode()) == sum(min(b + 1, len(body)) - a for a, b in cut)
 
 
+def test_every_shared_run_of_lines_is_cut_whole(spark):
+    rng = random.Random(4)
+    rows, expected = [], {}
+    for n in range(40):
+        run = "\n".join(prose(rng, 8) for _ in range(2 + n % 4))
+        for i in (2 * n, 2 * n + 1):
+            before, after = prose(rng, 9), prose(rng, 9)
+            rows.append((i, f"{before}\n{run}\n{after}"))
+            expected[i] = f"{before}\n{after}" if i % 2 else rows[-1][1]
+    rows += [(100, "a\na\na\na\na"), (101, "b\nc\nd"), (102, "c\nd\ne"), (103, "b\nc\nd\ne\nf")]
+    expected |= {100: "a\na\n", 101: "b\nc\nd", 102: "e", 103: "f"}
+    left = line_chunks.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in left} == expected
+
+
 def test_quality_counts_and_verdicts(docs):
     clash = quality.quality_report(docs)
     assert clash.columns[-1] == "quality_"
