@@ -91,6 +91,12 @@ def test_every_shared_run_of_lines_is_cut_whole(spark):
     assert {r.doc_id: r.text for r in left} == expected
 
 
+def test_copies_that_differ_from_the_first_are_cut_too(spark):
+    texts = ["one line\n\nanother", *["one line\nanother"] * 3, "one line\n\nanother\nlast"]
+    left = line_chunks.without_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in left} == {0: texts[0], 1: texts[1], 2: "", 3: "", 4: "last"}
+
+
 def test_quality_counts_and_verdicts(docs):
     clash = quality.quality_report(docs)
     assert clash.columns[-1] == "quality_"
