@@ -40,7 +40,9 @@ OTHER_NAMES = re.compile(
 #: Of those, the ones that bar a whole article element.
 OTHER_ARTICLES = re.compile(r"(?:\A|[\s_-])(?:ad|advert\w*|comments?|reply|replies|related|recommended|sponsor\w*|promo\w*|teaser)(?:[\s_-]|\d|\Z)", re.I)
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-HIDDEN = re.compile(r"\bhidden\b|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
+ATTRIBUTE = re.compile(r"([^\s\"'=/]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"']+)))?")
+HIDING_STYLE = re.compile(r"(?:\A|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)\b", re.I)
+MAY_HIDE = re.compile(r"hidden|none", re.I)
 PUNCTUATION = re.compile(r"[.,;:!?…。，！？]")
 
 #: A path is content when its fused measure reaches this share of the mean over all paths.
@@ -56,12 +58,23 @@ class Block(NamedTuple):
     text: str
 
 
+def _hidden(attributes: str) -> bool:
+    """Whether an element is invisible by its own attributes; `overflow: hidden` and the like only clip what is too long."""
+    if not MAY_HIDE.search(attributes):
+        return False
+    for name, *values in ATTRIBUTE.findall(attributes):
+        name, value = name.lower(), "".join(values)
+        if name == "hidden" or name == "aria-hidden" and value.strip().lower() == "true" or name == "style" and HIDING_STYLE.search(value):
+            return True
+    return False
+
+
 def _barred(tag: str, attributes: str) -> bool:
     """Whether an element's names or style say that it holds no article text."""
     if tag in ("html", "body"):
         return False
     names = OTHER_ARTICLES if tag in ("article", "main") else OTHER_NAMES
-    return any(names.search(next(filter(None, m), "")) for m in NAMED.findall(attributes)) or bool(HIDDEN.search(attributes))
+    return any(names.search(next(filter(None, m), "")) for m in NAMED.findall(attributes)) or _hidden(attributes)
 
 
 def blocks_of(page: str) -> list[Block]:

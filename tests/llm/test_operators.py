@@ -153,6 +153,15 @@ def test_main_text_of_pages():
     assert extraction.main_text(None) == extraction.main_text("<script>var a='</p>'</script>") == ""
 
 
+def test_only_invisible_elements_are_left_out():
+    page = "<div {}><p>Long, good text; with marks, and more.</p><p>More of it, here.</p></div>"
+    want = "Long, good text; with marks, and more. More of it, here."
+    for shown in ('style="overflow:hidden"', "class='overflow-hidden'", 'style="backface-visibility: hidden"', 'aria-hidden="false"', 'title="display: none"'):
+        assert extraction.main_text(page.format(shown)) == want
+    for gone in ("hidden", 'hidden=""', 'style="color:red; display : none"', "style='visibility:hidden'", "aria-hidden=true", 'class="x" HIDDEN'):
+        assert extraction.main_text(page.format(gone)) == ""
+
+
 def test_segments_match_all_subarrays():
     rng = random.Random(1)
     for _ in range(50):
