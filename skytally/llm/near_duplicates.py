@@ -3,8 +3,9 @@
 Two fixed permutations of 64-bit integers make the whole signature: the first scatters
 the shingles, the second orders them, shifted by one place for each coordinate. Bands
 of coordinates bring alike documents together. Documents with equal sets are one class
-from the start; in every band, classes are compared with a few others, round after
-round, until no comparison joins two groups any more.
+from the start. In every band, classes are first compared with a few others, which joins
+most groups. Where a band still holds several groups, every pair of classes across them
+that can reach the threshold is compared, found by the rare shingles that both must share.
 """
 
 from __future__ import annotations
@@ -23,9 +24,13 @@ from skytally.llm.words import byte_parts, mixed, shingles_of, words_of
 SHINGLE_WORDS = 5
 #: Least similarity in percent: 100 * intersection >= percent * union.
 MIN_PERCENT = 80
-BANDS, BAND_ROWS = 20, 4
+BANDS, BAND_ROWS = 24, 4
 #: Further bands that order a band's classes, by their distance from it.
 OTHERS = {"other1": 3, "other2": 7, "other3": 12, "other4": 16}
+#: Shingles are counted in so many slots to put rare ones first; any order finds the same links.
+SLOTS = 1 << 20
+#: A shingle's classes are dealt out in parts of about so many.
+PART_CLASSES = 1000
 FIRST, SECOND = np.uint64(0xD1B54A32D192ED03), np.uint64(0x8CB92BA72F3D8DD7)
 
 
@@ -123,6 +128,56 @@ def _proposals(members: DataFrame, first: bool, min_percent: int) -> DataFrame:
     return other.select(F.least("id", F.col("o")["id"]).alias("a"), F.greatest("id", F.col("o")["id"]).alias("b")).distinct()
 
 
+def _rarest(sets: DataFrame, min_percent: int) -> DataFrame:
+    """(shingle, at, id, n, component): the first shingles of each of `sets` (id, component, set), rare ones first.
+
+    There are so many that two sets which reach `min_percent` have one in common.
+    """
+    slot = F.col("shingle").bitwiseAND(F.lit(SLOTS - 1))
+    counts = sets.select(F.explode("set").alias("shingle")).groupBy(slot.alias("slot")).count().toArrow()
+    weights = np.zeros(SLOTS, np.int64)
+    weights[counts["slot"].to_numpy()] = counts["count"].to_numpy()
+    shared = sets.sparkSession.sparkContext.broadcast(weights)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n = batch.column(2).value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+            shingles = batch.column(2).flatten().to_numpy(zero_copy_only=False)
+            row = np.repeat(np.arange(len(n)), n)
+            shingles = shingles[np.lexsort((shingles, shared.value[shingles & (SLOTS - 1)], row))]
+            at = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
+            keep = at <= (n + (-min_percent * n // 100))[row]
+            row = pa.array(row[keep])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(shingles[keep]), pa.array(at[keep]), batch.column(0).take(row), pa.array(n).take(row), batch.column(1).take(row)],
+                ["shingle", "at", "id", "n", "component"],
+            )
+
+    return sets.select("id", "component", "set").mapInArrow(pick, "shingle long, at long, id long, n long, component long")
+
+
+def _open_pairs(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """(a, b): all pairs of classes from different groups that can still be alike, among bands with several groups.
+
+    Only classes outside a shingle's largest group look for partners, so a group of any size costs no pairs within it.
+    """
+    several = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("band")
+    left = stored(members.join(several, "band", "left_semi").select("id", "component").distinct(), "open")
+    rare = stored(_rarest(stored(sets.join(left, "id"), "open-sets"), min_percent), "rare")
+    groups = rare.groupBy("shingle", "component").count().groupBy("shingle").agg(
+        F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("groups"), F.sum("count").alias("classes"))
+    parts = F.ceil(F.col("classes") / PART_CLASSES)
+    met = stored(rare.join(groups.where("groups > 1").select("shingle", "main", parts.alias("parts")), "shingle"), "met")
+    own = met.where("component <> main").select(
+        "shingle", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), *(F.col(c).alias(f"own_{c}") for c in ("at", "id", "n", "component")))
+    others = met.select("shingle", F.pmod(F.xxhash64("id"), "parts").alias("part"), "at", "id", "n", "component")
+    # Before the first shingle in common nothing is shared, so what follows it bounds the intersection.
+    most = F.least(F.col("n") - F.col("at"), F.col("own_n") - F.col("own_at"))
+    alike = most * (100 + min_percent) >= (F.col("n") + F.col("own_n")) * min_percent
+    pairs = own.join(others, ["shingle", "part"]).where((F.col("component") != F.col("own_component")) & alike)
+    return pairs.select(F.least("id", "own_id").alias("a"), F.greatest("id", "own_id").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
     """(key, n_shingles, component_id, kept) for every document; one of each component, that with the smallest key, is kept.
 
@@ -143,11 +198,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     sets = stored(_sets(texts.join(wanted, "id", "left_semi"), shingle_words), "sets")
 
     groups, links, compared = None, None, None
-    while True:
+    for propose in (
+        lambda m: _proposals(m, True, min_percent), lambda m: _proposals(m, False, min_percent), lambda m: _open_pairs(m, sets, min_percent),
+    ):
         labelled = members.withColumn("component", F.col("id")) if groups is None else members.join(groups, "id", "left").withColumn(
             "component", F.coalesce("component", "id"))
-        pairs = _proposals(labelled, compared is None, min_percent)
-        first = compared is None
+        pairs = propose(labelled)
         if compared is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
         pairs = stored(pairs, "pairs")
@@ -160,8 +216,6 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
         if not found.isEmpty():
             links = found if links is None else links.union(found)
             groups = smallest_reachable(links)
-        elif not first:
-            break
     named = classes.select("n", "key1", "key2", F.when(F.col("n") == 0, F.col("class")).alias("alone"), F.col("class").alias("id"))
     if groups is not None:
         named = named.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))

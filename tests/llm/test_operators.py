@@ -50,6 +50,37 @@ def test_near_duplicates_match_all_pairs(docs):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == {i: (len(sets[i]), group[i], group[i] == i) for i in sets}
 
 
+def test_partners_in_a_crowd_of_near_copies_are_found(spark):
+    # Pairs of documents that share their edits of one text; other pairs stay just below the threshold.
+    rng = random.Random(6)
+    base, texts = [f"w{k}" for k in range(200)], []
+    for pair in range(700):
+        edited = list(base)
+        for k in rng.sample(range(3, 197, 5), 6):
+            edited[k] = f"e{pair}x{k}"
+        for own in range(2):
+            edited[rng.randrange(200)] = f"o{pair}x{own}"
+            texts.append(" ".join(edited))
+    order = rng.sample(range(len(texts)), len(texts))
+    sets = [frozenset(tuple(t[k : k + 3]) for k in range(198)) for t in (texts[i].split() for i in order)]
+    group = list(range(len(sets)))
+
+    def top(i: int) -> int:
+        while group[i] != i:
+            i = group[i]
+        return i
+
+    for a in range(len(sets)):
+        for b in range(a):
+            both = len(sets[a] & sets[b])
+            if 100 * both >= 85 * (len(sets[a]) + len(sets[b]) - both):
+                low, high = sorted((top(a), top(b)))
+                group[high] = low
+    docs = spark.createDataFrame([(i, texts[k]) for i, k in enumerate(order)], "doc_id long, text string")
+    got = near_duplicates.near_duplicates(docs, shingle_words=3, min_percent=85).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: top(i) for i in range(len(sets))}
+
+
 def test_repeated_strings_match_a_plain_scan(docs):
     first, expected = {}, {}
     rows = sorted((r.doc_id, (r.text or "").encode()) for r in docs.collect())
