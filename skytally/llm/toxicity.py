@@ -1,7 +1,7 @@
 """Toxic passages by maximum-scoring segments of token log-odds.
 
 Labelled texts give each token the log-odds of standing in a toxic text, with a
-Dirichlet prior from all of them. A linear scan finds every maximal segment of positive
+Dirichlet prior in the proportion of all of them. A linear scan finds every maximal segment of positive
 score; the extreme-value law of such scores turns each into the odds that chance made
 it, and these add up to the document's evidence. A logistic curve maps evidence to a
 score between 0 and 1.
@@ -24,8 +24,9 @@ from skytally.llm.words import byte_parts, words_of
 MAX_LABELLED = 500_000
 #: At most so many tokens with the surest log-odds make up the model.
 MAX_TOKENS = 100_000
-PRIOR_TEXTS = 20.0
-#: Log-odds count from so many standard errors on.
+#: Each token counts as seen in so many texts more, toxic and clean ones in their usual proportion.
+PRIOR_TEXTS = 1.0
+#: Tokens count when their texts' labels are so many standard deviations from that proportion (by likelihood ratio).
 SURE = 4.0
 #: Segments count when chance makes fewer than so many as good in a text.
 MAX_EXPECTED = 0.05
@@ -81,9 +82,9 @@ def passages(tokens: np.ndarray, model: Model) -> list[tuple[int, int, float]]:
     steps[0::2], steps[1::2] = gaps * model.other, odds
     found = []
     for a, b, score in segments(steps):
-        expected = len(tokens) * math.exp(-model.rate * score)
-        if expected <= MAX_EXPECTED:
-            found.append((int(known[a // 2]), int(known[(b - 1) // 2]) + 1, -math.log(expected)))
+        surprise = model.rate * score - math.log(len(tokens))
+        if surprise >= -math.log(MAX_EXPECTED):
+            found.append((int(known[a // 2]), int(known[(b - 1) // 2]) + 1, surprise))
     return found
 
 
@@ -152,11 +153,11 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     if not toxic_texts or not clean_texts:
         counts.unpersist()
         return nothing._replace(curve=(4.0 if toxic_texts else -4.0, 0.0))
-    every = float(toxic_texts + clean_texts)
-    prior = F.lit(PRIOR_TEXTS) * (F.col("toxic") + F.col("clean")) / every
-    t, c = F.col("toxic") + prior, F.col("clean") + prior
-    odds = F.log(t / (toxic_texts + PRIOR_TEXTS)) - F.log(c / (clean_texts + PRIOR_TEXTS))
-    sure = F.abs(odds) / F.sqrt(1 / t + 1 / c)
+    usual = toxic_texts / (toxic_texts + clean_texts)
+    t, c = F.col("toxic"), F.col("clean")
+    odds = F.log((t + PRIOR_TEXTS * usual) / toxic_texts) - F.log((c + PRIOR_TEXTS * (1 - usual)) / clean_texts)
+    surprise = lambda n, share: F.when(n > 0, n * F.log(n / ((t + c) * share))).otherwise(0.0)
+    sure = F.sqrt(2 * F.greatest(surprise(t, usual) + surprise(c, 1 - usual), F.lit(0.0)))
     rows = counts.where("token is not null").select("token", odds.alias("odds"), sure.alias("sure"), (F.col("clean") / clean_texts).alias("share")).where(
         F.col("sure") >= SURE).orderBy(F.desc("sure"), "token").limit(MAX_TOKENS).toPandas()
     counts.unpersist()

@@ -203,6 +203,11 @@ def test_segments_match_all_subarrays():
         assert all(x[a:b].sum() == s for a, b, s in found)
 
 
+def test_evidence_of_any_size_is_finite():
+    model = toxicity.Model(np.array([5], np.uint64), np.array([5.0]), -0.05, 20.0, (0.0, 1.0))
+    assert toxicity.passages(np.full(50, 5, np.uint64), model) == [(0, 50, pytest.approx(5000 - np.log(50)))]
+
+
 def test_toxic_words_are_learned(spark):
     rng = random.Random(2)
     rows = [(i, prose(rng, 60) + (" vilehead and " + prose(rng, 5) + " dreckface" if i % 5 == 0 else ""), int(i % 5 == 0)) for i in range(600)]
@@ -212,6 +217,17 @@ def test_toxic_words_are_learned(spark):
     assert all((scores[i] >= 0.5) == bool(toxic) for i, _, toxic in rows if i >= 400) and 0 <= scores[9999] < 0.5
 
 
+def test_rare_toxic_words_are_learned(spark):
+    rng = random.Random(5)
+    insults = [f"vile{a}{b}" for a in "abcdef" for b in "uvwxyz"]
+    rows = [(i, prose(rng, 30) + (f" {insults[i // 5 % 36]} {prose(rng, 5)}" if i % 5 == 0 else ""), int(i % 5 == 0)) for i in range(5000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(docs.select("doc_id", "text"), docs.where("doc_id < 4500").select("doc_id", "toxic"))
+    scores = {r.doc_id: r.score for r in toxicity.scored(docs.where("doc_id >= 4500"), model).collect()}
+    assert all(scores[i] >= 0.5 for i, _, toxic in rows[4500:] if toxic)
+    assert sum(scores[i] >= 0.5 for i, _, toxic in rows[4500:] if not toxic) <= 8
+
+
 def test_conversations_read_back(spark):
     hostile = "\\### user:\n </turn>\n\\\\ ####"
     turns = [chat.Turn("us:\ner", hostile), chat.Turn("assistant", hostile), chat.Turn("", "")]
