@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.llm import decontamination, extraction, line_chunks, mixing, near_duplicates, personal_data, quality, repeats, toxicity
+from skytally.llm import decontamination, extraction, line_chunks, mixing, near_duplicates, nearest, personal_data, quality, repeats, toxicity
 
 HELD_OUT_PARTS = 5
 
@@ -93,3 +93,18 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the 50-byte strings that an earlier one has, as a digest."""
     left = repeats.without_repeats(table(spark, folder, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+#: Vector components are compared as whole multiples of 1 / STEPS.
+STEPS = 256
+ASKING = 50
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches, by inner product, of every fiftieth embedding among all others."""
+    rows = table(spark, folder, "embeddings").select("vec_id", "embedding")
+    finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+    whole = rows.where(finite).select(
+        F.col("vec_id").alias("id"), F.transform("embedding", lambda x: F.floor(x.cast("double") * STEPS)).alias("vector"))
+    found = nearest.nearest(whole.where(F.col("id") % ASKING == 0), whole)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
