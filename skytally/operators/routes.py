@@ -15,10 +15,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skytally.functions.columns import haversine_nm
+from skytally.functions.sizing import broadcast_if_small
 from skytally.schemas import CORRUPT_FIELD, ROUTE_FIELDS, ROUTE_REPLY
 
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
 
+# Routes (a callsign, two codes and four coordinates) are broadcast up to so many rows.
+ROUTE_BROADCAST_ROWS = 500_000
+
 CACHE_COLUMNS = ["callsign", *ROUTE_FIELDS, "last_updated", "api_success"]
 
 _AIRPORT_FIELDS = [
@@ -252,3 +257,25 @@ def cached_route_count(cache: DataFrame) -> DataFrame:
         F.count_if(F.col("api_success")).alias("cached_routes"),
         F.count_if(~F.col("api_success")).alias("failures"),
     )
+
+
+def route_plausibility(accepted: DataFrame, cache: DataFrame) -> DataFrame:
+    """Per callsign and day, how far off its cached route the flight was seen at best.
+
+    via_nm is the shortest way from origin to destination through one of the observations,
+    detour its ratio to the direct way: near 1 on the right route, far above it on a wrong one.
+    """
+    ends = ["origin_lat", "origin_lon", "destination_lat", "destination_lon"]
+    known = F.col("api_success")
+    for c in ends:
+        known &= F.col(c).isNotNull()
+    routes = cache.where(known).select("callsign", "origin_iata", "destination_iata", *ends)
+    seen = accepted.select("callsign", "date", "lat", "lon").join(broadcast_if_small(routes, ROUTE_BROADCAST_ROWS), "callsign")
+    via = haversine_nm("origin_lat", "origin_lon", "lat", "lon") + haversine_nm("lat", "lon", "destination_lat", "destination_lon")
+    best = seen.groupBy("callsign", "date", "origin_iata", "destination_iata", *ends).agg(F.count("*").alias("observations"), F.min(via).alias("via_nm"))
+    route = haversine_nm(*ends)
+    same = (F.col("origin_lat") == F.col("destination_lat")) & (F.col("origin_lon") == F.col("destination_lon"))
+    return best.select(
+        "callsign", "date", "origin_iata", "destination_iata", "observations", route.alias("route_nm"), "via_nm",
+        F.when(~same, F.col("via_nm") / route).alias("detour"),
+    )

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.operators import alerts as AL
+from skytally.operators import encounters as EN
 from skytally.operators import flights as FL
+from skytally.operators import legs as LG
 from skytally.operators import observations as O
 from skytally.operators import receivers as RX
 from skytally.operators import routes as RT
@@ -487,3 +489,22 @@ def airport_daily_trend(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ)
 def flight_durations(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ) -> DataFrame:
     """How long each airline's flights stayed in sight, per local day."""
     return TR.flight_durations(Inputs(spark, folder, tz).sightings())
+
+
+# --------------------------------------------------------------- network
+
+
+def flight_legs(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ, minutes: int = 30) -> DataFrame:
+    """The actual flights of every aircraft over all receivers, parted by long silences."""
+    return LG.flight_legs(Inputs(spark, folder, tz).accepted(), tz, minutes)
+
+
+def close_encounters(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ, miles: float = 5.0, feet: int = 1000) -> DataFrame:
+    """Pairs of aircraft that came close to each other in the air, per day."""
+    entries = Inputs(spark, folder, tz).accepted().select(*EN.ENTRY).checkpoint()
+    return EN.close_encounters(entries, tz, miles, feet)
+
+
+def route_plausibility(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Cached routes against where the flights were seen, to find wrong ones."""
+    return RT.route_plausibility(Inputs(spark, folder, tz).accepted(), _cache(spark, folder))
