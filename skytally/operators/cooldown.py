@@ -75,6 +75,37 @@ def fired_times(events: DataFrame, keys: Sequence[str], minutes: int, alerts: Da
     return ordered.select(*keys, "times", "alerts").mapInArrow(fold, f"{kinds}, t bigint")
 
 
+def fired_on_arrival(events: DataFrame, last: DataFrame, keys: Sequence[str], minutes: int) -> DataFrame:
+    """(doc_id, seq, rule_id) of the events that fire when they are judged in order of arrival.
+
+    An event fires when its key has not fired, or `minutes` or more before it; one that is
+    earlier than the last fired one never does.  `last` has the keys and last_fired.  All
+    events of a document have one time, so only the first of a key counts, and the rows of a
+    key stream through one task.
+    """
+    gap = minutes * 60 * 1_000_000
+    first = events.groupBy(*keys, "doc_id").agg(F.min("seq").alias("seq"), F.min(F.unix_micros("observed_at")).alias("t"))
+    known = last.select(*keys, F.lit(None).cast("long").alias("doc_id"), F.lit(None).cast("int").alias("seq"), F.unix_micros("last_fired").alias("t"))
+    ordered = first.unionByName(known).repartition(*keys).sortWithinPartitions(*keys, F.col("doc_id").asc_nulls_first())
+    n = len(keys)
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, last_fired = None, LONG_AGO
+        for batch in batches:
+            at = []
+            for i, (*own, doc_id, t) in enumerate(zip(*(c.to_pylist() for c in batch.select([*range(n), "doc_id", "t"]).columns), strict=True)):
+                if own != key:
+                    key, last_fired = own, LONG_AGO
+                if doc_id is None:
+                    last_fired = t
+                elif t - last_fired >= gap:
+                    last_fired = t
+                    at.append(i)
+            yield batch.select(["doc_id", "seq", "rule_id"]).take(pa.array(at, pa.int64()))
+
+    return ordered.select(*keys, "doc_id", "seq", "t").mapInArrow(judge, "doc_id long, seq int, rule_id long")
+
+
 def fired_events(events: DataFrame, keys: Sequence[str], time: str, order: Sequence[str], minutes: int,
                  alerts: DataFrame | None = None) -> DataFrame:
     """The rows of `events` that fire, with all their columns; of rows at one time the first by `order` does.

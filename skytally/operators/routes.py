@@ -228,11 +228,15 @@ def refreshed_rows(fetched: DataFrame, as_of) -> DataFrame:
     return _as_cache_rows(parsed, F.col("callsign"), F.col("fetched_at"))
 
 
+def looked_up(candidates: DataFrame, cache: DataFrame, replies: DataFrame, as_of, days: int = 7) -> DataFrame:
+    """The new cache rows of the candidates that need a lookup: the rows that a refresh changes."""
+    stale = stale_among(candidates, cache, as_of, days)
+    return refreshed_rows(fetch_recorded(stale, replies, as_of), as_of).select(*CACHE_COLUMNS)
+
+
 def refresh_for(candidates: DataFrame, cache: DataFrame, replies: DataFrame, as_of, days: int = 7) -> DataFrame:
     """The refresh job over given candidate callsigns: stale -> lookups -> parsed replies -> upsert."""
-    stale = stale_among(candidates, cache, as_of, days)
-    fetched = fetch_recorded(stale, replies, as_of)
-    return upsert_cache(cache, refreshed_rows(fetched, as_of))
+    return upsert_cache(cache, looked_up(candidates, cache, replies, as_of, days))
 
 
 def refresh_route_cache(obs: DataFrame, cache: DataFrame, replies: DataFrame, as_of, since=None, days: int = 7) -> DataFrame:

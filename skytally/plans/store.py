@@ -1,29 +1,33 @@
-"""Storage layout of the jobs' tables: per-batch folders and date-versioned tables.
-
-Parquet has no MERGE, so mutable tables are copy-on-write:
-
-* Append-only tables (observations, positions, alert history, outbox,
-  quarantine, seen paths) get one folder per micro-batch, `batch_id=<n>`.
-  A replayed batch rewrites exactly its own folder, so it adds nothing twice.
-* Upserted tables (sightings, emergency lists, the route cache) write each
-  batch's touched keys into a new version folder `v=<n>`; a reader keeps, per
-  partition key (date), the rows of the newest version.  A batch merges into
-  the state of the versions *before* it, so a replay recomputes the same
-  version instead of merging twice.  Superseded versions are never read again
-  and are left to the storage retention policy.
-
-Everything lives under the shared folder the cluster names in
-`spark.checkpoint.dir` (or an explicit root).
+"""Storage layout of the jobs' tables: a folder of pieces per table, and merged pieces beside them.
+
+Every batch writes its own folder, `batch_id=<n>`, and never touches another, so a replayed
+batch rewrites what it wrote and adds nothing twice.  A batch reads the state of the batches
+before it.  There are three kinds of tables:
+
+* appended rows (observations, positions, alerts): all pieces together are the table;
+* changed rows of a keyed table (route cache, last alerts): each key's newest row counts;
+* whole days (sightings): each date's newest piece counts.
+
+Maintenance merges pieces into `merged/<n>.<k>`, which stands for all pieces up to batch n, so
+that readers list only what came after.  Old pieces are not read again, but readers that still
+use them keep them: their removal is left to the storage retention policy.
+
+Everything lives under the shared folder the cluster names in `spark.checkpoint.dir` (or an
+explicit root).
 """
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+MERGED = "merged"
+
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder: `spark.checkpoint.dir` of this session."""
@@ -49,43 +53,86 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def numbered(spark: SparkSession, folder: str) -> dict[tuple[int, int], str]:
+    """Folders inside `folder` that are named by a number (`batch_id=3`, `v=3`, `3.1`), in order."""
+    fs, path = _fs(spark, folder)
+    if not fs.exists(path):
+        return {}
+    found = {}
+    for status in fs.listStatus(path):
+        name = re.fullmatch(r"(?:\w+=)?(\d+)(?:\.(\d+))?", status.getPath().getName())
+        if name:
+            found[int(name[1]), int(name[2] or 0)] = status.getPath().toString()
+    return dict(sorted(found.items()))
+
+
+def newest_complete(spark: SparkSession, folder: str, before: int | None = None) -> tuple[tuple[int, int], str] | None:
+    """The highest numbered folder that Spark finished writing, as (number, path)."""
+    for number, path in reversed(numbered(spark, folder).items()):
+        if (before is None or number[0] < before) and exists(spark, f"{path}/_SUCCESS"):
+            return number, path
+    return None
+
+
+def last_batch(spark: SparkSession, table: str) -> int:
+    """Number of the newest batch that a table holds, -1 without one."""
+    return max((n for n, _ in [*numbered(spark, table), *numbered(spark, f"{table}/{MERGED}")]), default=-1)
+
+
 def write_batch(df: DataFrame, table: str, batch_id: int, partition_by=()) -> None:
-    """Write one micro-batch's rows of an append-only table to its own batch folder."""
-    w = df.write.mode("overwrite")
+    """Write one batch's rows as its own piece; Spark splits large partitions over tasks."""
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{table}/batch_id={batch_id}")
+
+
+def write_merged(df: DataFrame, table: str, upto: int, partition_by=()) -> str:
+    """Write `df` as what all pieces up to batch `upto` hold; returns its path.  Existing folders stay as they are."""
     if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(f"{table}/batch_id={batch_id}")
+        df = df.hint("rebalance", *partition_by)
+    k = max((k for n, k in numbered(df.sparkSession, f"{table}/{MERGED}") if n == upto), default=-1) + 1
+    path = f"{table}/{MERGED}/{upto}.{k}"
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+    return path
 
 
 def _with(schema, name: str) -> T.StructType:
     st = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
-    return T.StructType(list(st.fields) + [T.StructField(name, T.LongType())])
+    return T.StructType([*st.fields, T.StructField(name, T.LongType())])
 
 
 def read_batches(spark: SparkSession, table: str, schema, before: int | None = None) -> DataFrame:
-    """All committed batch folders of an append-only table (optionally only batch_id < before)."""
+    """The rows of all pieces (optionally only of batches < before) with their batch_id."""
     full = _with(schema, "batch_id")
-    if not exists(spark, table):
-        return spark.createDataFrame([], full)
-    df = spark.read.schema(full).option("basePath", table).parquet(table)
-    return df if before is None else df.where(F.col("batch_id") < before)
-
-
-def write_version(df: DataFrame, table: str, version: int, partition_by=("date",)) -> None:
-    """Write the rows of the touched partitions as version `version`; Spark splits large partitions over tasks."""
-    df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(
-        f"{table}/v={version}"
-    )
-
-
-def read_latest(spark: SparkSession, table: str, schema, key: str = "date", before: int | None = None) -> DataFrame:
-    """Rows of the newest version of each `key` partition (only versions < before if given)."""
-    full = _with(schema, "v")
-    if not exists(spark, table):
-        return spark.createDataFrame([], full).drop("v")
-    df = spark.read.schema(full).option("basePath", table).parquet(table)
-    if before is not None:
-        df = df.where(F.col("v") < before)
-    newest = df.select(key, "v").distinct().groupBy(key).agg(F.max("v").alias("v"))
-    # One row per partition key (a calendar day): bounded.
-    return df.join(F.broadcast(newest), [key, "v"], "left_semi").drop("v")
+    merged = newest_complete(spark, f"{table}/{MERGED}", before)
+    start = merged[0][0] if merged else -1
+    pieces = [p for (n, _), p in numbered(spark, table).items() if n > start and (before is None or n < before)]
+    rows = spark.createDataFrame([], full) if not merged else spark.read.schema(schema).parquet(merged[1]).withColumn(
+        "batch_id", F.lit(start).cast("long"))
+    if pieces:
+        later = spark.read.schema(full).option("basePath", table).parquet(*pieces)
+        rows = rows.unionByName(later) if merged else later
+    return rows.select(*full.names)
+
+
+def read_changes(spark: SparkSession, table: str, schema, keys: Sequence[str], before: int | None = None,
+                 start: DataFrame | None = None, only: DataFrame | None = None) -> DataFrame:
+    """The newest row of each key of a table of changes.
+
+    `start` holds the rows from before the first batch; `only`, a table of keys, limits what is merged.
+    """
+    rows = read_batches(spark, table, schema, before)
+    if start is not None:
+        rows = rows.unionByName(start.withColumn("batch_id", F.lit(-1).cast("long")))
+    if only is not None:
+        rows = rows.join(only, list(keys), "left_semi")
+    columns = [c for c in rows.columns if c != "batch_id"]
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*columns), "batch_id").alias("_row")).select("_row.*")
+
+
+def read_days(spark: SparkSession, table: str, schema, before: int | None = None) -> DataFrame:
+    """The rows of each date's newest piece."""
+    rows = read_batches(spark, table, schema, before)
+    newest = rows.select("date", "batch_id").distinct().groupBy("date").agg(F.max("batch_id").alias("batch_id"))
+    # One row per calendar day: bounded.
+    return rows.join(F.broadcast(newest), ["date", "batch_id"], "left_semi").drop("batch_id")

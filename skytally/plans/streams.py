@@ -36,15 +36,7 @@ def _run(spark: SparkSession, folder: str, job: str, steps, tz: str = DEFAULT_TZ
 def stream_observations(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ) -> DataFrame:
     """Normalised observations of streamed documents, each document once."""
     t = _run(spark, folder, "stream_observations", ("observations",), tz)
-    return store.read_batches(spark, t.observations, _observation_schema()).drop("batch_id")
-
-
-def _observation_schema() -> str:
-    return (
-        "doc_id BIGINT, seq INT, receiver_id BIGINT, observed_at TIMESTAMP, date DATE, hex STRING, "
-        "callsign STRING, aircraft_type STRING, squawk STRING, altitude INT, on_ground BOOLEAN, "
-        "lat DOUBLE, lon DOUBLE, track DOUBLE, gs DOUBLE"
-    )
+    return J.read_observations_store(spark, t)
 
 
 def stream_sightings(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ) -> DataFrame:
@@ -85,16 +77,8 @@ def collect_snapshots(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ) ->
 
 
 def stream_alerts(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ, minutes: int = 30) -> DataFrame:
-    """Alerts fired by the stateful stream over all delivered documents."""
-    i = Inputs(spark, folder, tz)
-    out = store.run_folder(spark, "stream_alerts")
-    fired = J.alert_stream(delivery_stream(spark, folder), i.table("alert_rules"), tz, minutes)
-    q = (
-        fired.writeStream.format("parquet")
-        .option("path", f"{out}/alerts")
-        .option("checkpointLocation", f"{out}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    return spark.read.parquet(f"{out}/alerts")
+    """Alerts fired as documents arrive, each judged by the rules of its time and its key's last alert."""
+    t = J.Tables(store.run_folder(spark, "stream_alerts"), "stream_alerts")
+    ref = J.Reference(receivers=None, rules=lambda: Inputs(spark, folder, tz).table("alert_rules"), tz=tz, cooldown_minutes=minutes)
+    J.run_collector(spark, delivery_stream(spark, folder), t, ref, ("fired",))
+    return J.read_fired(spark, t)

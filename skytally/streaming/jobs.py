@@ -1,10 +1,13 @@
 """Streaming jobs: the collector and its single-purpose variants.
 
-Each job is a `foreachBatch` over arriving deliveries (or, for alerts, a
-keyed state store), checkpointed so a restart resumes after the last
-committed batch.  Per batch the steps are idempotent: outputs go to the
-batch's own folder or to a version that merges into the versions before it
-(see `plans.store`), so replaying a batch changes nothing.
+Each job is a `foreachBatch` over arriving deliveries, checkpointed so a restart
+resumes after the last committed batch.  Per batch the steps are idempotent:
+every output is the batch's own piece of a table and depends only on the pieces
+before it (see `plans.store`), so replaying a batch changes nothing.
+
+A file can be delivered twice, and the later delivery can arrive first.  When the
+first one then turns up, it takes the other's place: the days that the other one
+had a part in are rolled up again, and readers leave its rows out.
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ from skytally.operators import routes as RT
 from skytally.operators import sightings as S
 from skytally.operators import tracks as TK
 from skytally.operators import traffic as TR
+from skytally.operators.cooldown import fired_on_arrival
 from skytally.plans import store
 from skytally.schemas import TABLES
 from skytally.sources import snapshots as snap
@@ -33,14 +37,25 @@ log = logging.getLogger(__name__)
 
 SEEN_SCHEMA = "path STRING, doc_id BIGINT"
 CLOCK_SCHEMA = "max_observed_at TIMESTAMP"
+REPLACED_SCHEMA = "doc_id BIGINT, receiver_id BIGINT, path STRING, file_time TIMESTAMP"
+LAST_FIRED_SCHEMA = "rule_id BIGINT, hex STRING, last_fired TIMESTAMP"
+MATCH_SCHEMA = (
+    "doc_id BIGINT, seq INT, rule_id BIGINT, rule_type STRING, observed_at TIMESTAMP, hex STRING, callsign STRING, "
+    "aircraft_type STRING, squawk STRING, altitude INT, on_ground BOOLEAN, lat DOUBLE, lon DOUBLE"
+)
+OBSERVATION_SCHEMA = (
+    "doc_id BIGINT, seq INT, receiver_id BIGINT, observed_at TIMESTAMP, date DATE, hex STRING, callsign STRING, "
+    "aircraft_type STRING, squawk STRING, altitude INT, on_ground BOOLEAN, lat DOUBLE, lon DOUBLE, track DOUBLE, gs DOUBLE"
+)
+BACKLOG_SCHEMA = f"{OBSERVATION_SCHEMA}, raw_flight STRING, raw_type STRING, raw_alt STRING, raw_squawk STRING"
+ACCEPTED_SCHEMA = (
+    "doc_id BIGINT, seq INT, observed_at TIMESTAMP, hex STRING, callsign STRING, airline STRING, aircraft_type STRING, "
+    "squawk STRING, altitude INT, on_ground BOOLEAN, lat DOUBLE, lon DOUBLE, track DOUBLE, gs DOUBLE, distance_nm DOUBLE, date DATE"
+)
 POSITION_SCHEMA = (
     "callsign STRING, icao_hex STRING, lat DOUBLE, lon DOUBLE, altitude INT, on_ground BOOLEAN, "
     "track DOUBLE, ground_speed DOUBLE, timestamp TIMESTAMP, seq BIGINT, pos INT, hour TIMESTAMP"
 )
-EMERGENCY_PARTIAL_SCHEMA = (
-    "date DATE, hex STRING, callsign STRING, code STRING, receiver_id BIGINT, "
-    "first_seen TIMESTAMP, last_seen TIMESTAMP, n BIGINT"
-)
 QUARANTINE_SCHEMA = "doc_id BIGINT, receiver_id BIGINT, path STRING, file_time TIMESTAMP, reason STRING"
 
 
@@ -56,11 +71,16 @@ class Tables:
         return f"{self.root}/_checkpoints/{self.checkpoint_name}"
 
     seen_paths = property(lambda self: f"{self.root}/seen_paths")
+    replaced = property(lambda self: f"{self.root}/replaced")
     observations = property(lambda self: f"{self.root}/observations")
+    accepted = property(lambda self: f"{self.root}/accepted")
     sightings = property(lambda self: f"{self.root}/sightings")
     positions = property(lambda self: f"{self.root}/positions")
     clock = property(lambda self: f"{self.root}/clock")
     alert_history = property(lambda self: f"{self.root}/alert_history")
+    alert_backlog = property(lambda self: f"{self.root}/alert_backlog")
+    fired = property(lambda self: f"{self.root}/fired")
+    last_fired = property(lambda self: f"{self.root}/last_fired")
     outbox = property(lambda self: f"{self.root}/outbox")
     quarantine = property(lambda self: f"{self.root}/quarantine")
     route_cache = property(lambda self: f"{self.root}/route_cache")
@@ -90,18 +110,31 @@ class Reference:
 
 
 def new_documents(spark: SparkSession, batch: DataFrame, batch_id: int, t: Tables) -> DataFrame:
-    """Deliveries of this batch whose path was never delivered before (first delivery wins).
+    """First deliveries of this batch; `replaces` is the later delivery that an earlier batch took for the first.
 
     Paths of earlier batches come from the seen-paths table (only batches
     before this one, so a replay sees the same past).
     """
     firsts = snap.first_deliveries(batch)
-    seen = store.read_batches(spark, t.seen_paths, SEEN_SCHEMA, before=batch_id).select("path")
-    new = firsts.join(seen, "path", "left_anti")
+    seen = store.read_batches(spark, t.seen_paths, SEEN_SCHEMA, before=batch_id)
+    seen = seen.groupBy("path").agg(F.min("doc_id").alias("replaces"))
+    new = firsts.join(seen, "path", "left").where("replaces is null or doc_id < replaces")
     store.write_batch(new.select("path", "doc_id"), t.seen_paths, batch_id)
     return new
 
 
+def replaced_step(new: DataFrame, batch_id: int, t: Tables) -> None:
+    """Record the deliveries that a first delivery of this batch takes the place of."""
+    gone = new.where("replaces is not null").select(F.col("replaces").alias("doc_id"), "receiver_id", "path", "file_time")
+    store.write_batch(gone, t.replaced, batch_id)
+
+
+def without_replaced(spark: SparkSession, rows: DataFrame, t: Tables, upto: int | None = None, doc_id: str = "doc_id") -> DataFrame:
+    """Rows without those of replaced deliveries, which are rare."""
+    gone = store.read_batches(spark, t.replaced, REPLACED_SCHEMA, before=None if upto is None else upto + 1)
+    return rows.join(broadcast_if_small(gone.select(F.col("doc_id").alias(doc_id)).distinct()), doc_id, "left_anti")
+
+
 def quarantine_step(batch: DataFrame, documents: DataFrame, batch_id: int, t: Tables) -> None:
     """Set aside repeats and unusable files of this batch with the reason.
 
@@ -118,15 +151,43 @@ def quarantine_step(batch: DataFrame, documents: DataFrame, batch_id: int, t: Ta
     store.write_batch(repeats.unionByName(unusable), t.quarantine, batch_id)
 
 
+def read_quarantine(spark: SparkSession, t: Tables) -> DataFrame:
+    """Every delivery set aside, with its reason; a replaced delivery is a repeat whatever it was before."""
+    kept = without_replaced(spark, store.read_batches(spark, t.quarantine, QUARANTINE_SCHEMA).drop("batch_id"), t)
+    gone = store.read_batches(spark, t.replaced, REPLACED_SCHEMA).drop("batch_id")
+    return kept.unionByName(gone.withColumn("reason", F.lit("duplicate_path")))
+
+
+def accepted_step(spark: SparkSession, accepted: DataFrame, batch_id: int, t: Tables) -> DataFrame:
+    """Keep the batch's accepted observations by date, the base for days that must be rolled up again; returns them read back."""
+    names = [f.name for f in store._with(ACCEPTED_SCHEMA, "batch_id")][:-1]
+    store.write_batch(accepted.select(*names), t.accepted, batch_id, ("date",))
+    return spark.read.schema(ACCEPTED_SCHEMA).parquet(f"{t.accepted}/batch_id={batch_id}")
+
+
 def sightings_step(spark: SparkSession, accepted: DataFrame, batch_id: int, t: Tables) -> None:
-    """Merge the batch into the sightings of the dates it touches (new version)."""
-    stored = store.read_latest(spark, t.sightings, S.PARTIAL_SCHEMA, before=batch_id)
+    """Merge the batch into the sightings of the dates it touches.
+
+    Dates in which a replaced delivery had a part are rolled up again from their observations.
+    """
+    stored = store.read_days(spark, t.sightings, S.PARTIAL_SCHEMA, before=batch_id)
     merged = S.merge_partials(stored, accepted)
-    store.write_version(merged, t.sightings, batch_id)
+    gone = store.read_batches(spark, t.replaced, REPLACED_SCHEMA, before=batch_id + 1).where(F.col("batch_id") == batch_id)
+    if not gone.isEmpty():
+        kept = store.read_batches(spark, t.accepted, ACCEPTED_SCHEMA, before=batch_id + 1).drop("batch_id")
+        wrong = kept.join(broadcast_if_small(gone.select("doc_id")), "doc_id", "left_semi").select("date").distinct()
+        # Dates are calendar days: few enough to be listed in a filter that prunes folders.
+        wrong = [r.date for r in wrong.collect()]
+        again = without_replaced(spark, kept.where(F.col("date").isin(wrong)), t, upto=batch_id)
+        merged = merged.where(~F.col("date").isin(wrong)).unionByName(S.sighting_partials(again))
+        # A day may be left without sightings: a row without callsign says that this piece counts.
+        days = spark.createDataFrame([(d,) for d in wrong], "date date")
+        merged = merged.unionByName(days, allowMissingColumns=True)
+    store.write_batch(merged, t.sightings, batch_id, ("date",))
 
 
 def read_sightings_store(spark: SparkSession, t: Tables, skip_nulls: bool = False) -> DataFrame:
-    return S.finalize(store.read_latest(spark, t.sightings, S.PARTIAL_SCHEMA), skip_nulls)
+    return S.finalize(store.read_days(spark, t.sightings, S.PARTIAL_SCHEMA).where(F.col("callsign").isNotNull()), skip_nulls)
 
 
 def clock_step(documents: DataFrame, batch_id: int, t: Tables) -> None:
@@ -134,28 +195,23 @@ def clock_step(documents: DataFrame, batch_id: int, t: Tables) -> None:
     store.write_batch(documents.agg(F.max("observed_at").alias("max_observed_at")), t.clock, batch_id)
 
 
-def current_clock(spark: SparkSession, t: Tables, upto: int | None = None):
-    c = store.read_batches(spark, t.clock, CLOCK_SCHEMA)
-    if upto is not None:
-        c = c.where(F.col("batch_id") <= upto)
-    return c.agg(F.max("max_observed_at")).first()[0]
+def current_clock(spark: SparkSession, t: Tables):
+    return store.read_batches(spark, t.clock, CLOCK_SCHEMA).agg(F.max("max_observed_at")).first()[0]
 
 
 def positions_step(accepted: DataFrame, batch_id: int, t: Tables) -> None:
     """Append the batch's positions, partitioned by UTC hour."""
-    # Few files for an hour with few points, several writers for one with many.
-    positions = TK.with_hour(TK.position_log(accepted)).hint("rebalance", "hour")
-    store.write_batch(positions, t.positions, batch_id, ("hour",))
+    store.write_batch(TK.with_hour(TK.position_log(accepted)), t.positions, batch_id, ("hour",))
 
 
 def read_positions_store(spark: SparkSession, t: Tables, hours: int = 2) -> DataFrame:
     """The live position log: points within `hours` of the newest document clock.
 
     Older hour partitions are pruned by the reader, so expired points are no
-    longer part of the log after each batch.
+    longer part of the log after each batch; maintenance removes them from the table.
     """
     newest = current_clock(spark, t)
-    pos = store.read_batches(spark, t.positions, POSITION_SCHEMA)
+    pos = without_replaced(spark, store.read_batches(spark, t.positions, POSITION_SCHEMA), t, doc_id="seq")
     if newest is None:
         return pos.drop("hour", "batch_id").limit(0)
     horizon = F.lit(newest) - F.make_dt_interval(hours=F.lit(hours))
@@ -167,76 +223,88 @@ def read_positions_store(spark: SparkSession, t: Tables, hours: int = 2) -> Data
     )
 
 
-def alerts_step(spark: SparkSession, obs: DataFrame, raw: DataFrame, batch_id: int, t: Tables, ref: Reference) -> None:
-    """Match rules (re-read every batch), apply the cooldown against history, append history and outbox."""
+def read_observations_store(spark: SparkSession, t: Tables) -> DataFrame:
+    """All stored observations, each document's once."""
+    rows = store.read_batches(spark, t.observations, OBSERVATION_SCHEMA).drop("batch_id")
+    return without_replaced(spark, rows, t).select(*O.OBSERVATION_COLUMNS)
+
+
+def current_rules(ref: Reference) -> DataFrame:
+    return ref.rules() if callable(ref.rules) else ref.rules
+
+
+def alerts_step(spark: SparkSession, obs: DataFrame, batch_id: int, t: Tables, ref: Reference) -> None:
+    """Match rules (re-read every batch), apply the cooldown against history, append history and outbox.
+
+    `obs` has the fields as sent (`alerts.RAW_FIELDS`).  Observations of batches whose alerts failed are matched with it.
+    """
+    waiting = store.read_batches(spark, t.alert_backlog, BACKLOG_SCHEMA, before=batch_id)
+    waiting = waiting.where(F.col("batch_id") > store.last_batch(spark, t.alert_history)).drop("batch_id")
+    obs = obs.select(*waiting.columns).unionByName(waiting)
     past = store.read_batches(spark, t.alert_history, TABLES["alert_history"], before=batch_id).drop("batch_id")
     history = past if ref.history is None else ref.history.unionByName(past)
-    rules = ref.rules() if callable(ref.rules) else ref.rules
-    matches = AL.materialized(AL.match_rules(obs, rules))
+    rules = current_rules(ref)
+    matches = AL.materialized(AL.match_rules(obs, rules, keep=AL.RAW_FIELDS))
     # Only stored alerts within the cooldown before this batch's matches can
     # matter; the time bounds let Parquet statistics skip the rest of history.
     lo, hi = matches.agg(F.min("observed_at"), F.max("observed_at")).first()
-    if lo is None:
-        return
     history = history.where(
         (F.col("triggered_at") > F.lit(lo) - F.make_dt_interval(mins=F.lit(ref.cooldown_minutes)))
         & (F.col("triggered_at") <= F.lit(hi))
-    )
-    rows = AL.alert_log_rows(matches, history, ref.cooldown_minutes, materialize=False).persist()
-    store.write_batch(rows.select(*AL.HISTORY_COLUMNS), t.alert_history, batch_id)
-    messages = AL.alert_messages(rows, raw, rules, ref.tz)
+    ) if lo else history.limit(0)
+    rows = AL.alert_log_rows(matches, history, ref.cooldown_minutes, keep=AL.RAW_FIELDS, materialize=False).persist()
+    messages = AL.alert_messages(rows, None, rules, ref.tz)
     store.write_batch(AL.alert_outbox(messages, rows, ref.alerts_enabled), t.outbox, batch_id)
+    # Written last: it tells that this batch's alerts are done.
+    store.write_batch(rows.select(*AL.HISTORY_COLUMNS), t.alert_history, batch_id)
     rows.unpersist()
 
 
+def fired_step(spark: SparkSession, obs: DataFrame, batch_id: int, t: Tables, ref: Reference) -> None:
+    """Fire the matches of this batch in order of arrival, with each key's last fired time kept as a table.
+
+    Unlike the alert history, nothing is put in clock order: a match earlier than its key's
+    last fired time stays silent, however late it comes.
+    """
+    matches = AL.materialized(AL.match_rules(obs, current_rules(ref)))
+    keys = ["rule_id", "hex"]
+    last = store.read_changes(spark, t.last_fired, LAST_FIRED_SCHEMA, keys, before=batch_id, only=matches.select(*keys).distinct())
+    fired = fired_on_arrival(matches, last, keys, ref.cooldown_minutes)
+    store.write_batch(matches.join(fired, ["doc_id", "seq", "rule_id"], "left_semi").select(*AL.MATCH_COLUMNS), t.fired, batch_id)
+    written = spark.read.schema(MATCH_SCHEMA).parquet(f"{t.fired}/batch_id={batch_id}")
+    store.write_batch(written.groupBy(*keys).agg(F.max("observed_at").alias("last_fired")), t.last_fired, batch_id)
+
+
+def read_fired(spark: SparkSession, t: Tables) -> DataFrame:
+    return store.read_batches(spark, t.fired, MATCH_SCHEMA).select(*AL.MATCH_COLUMNS)
+
+
 def route_step(spark: SparkSession, obs: DataFrame, documents: DataFrame, batch_id: int, t: Tables, ref: Reference) -> None:
-    """Refresh the routes of the batch's stale callsigns at the batch time; write a new cache version."""
+    """Look up the batch's stale callsigns at the batch time; write the changed rows of the cache."""
     first, as_of = documents.agg(F.min("observed_at"), F.max("observed_at")).first()
     if as_of is None:
         return
-    cache = read_route_cache(spark, t, ref, before=batch_id)
     # A backlog may cover days: every callsign of the batch counts, not only those of its last day.
     since = min(first - timedelta(seconds=1), as_of - timedelta(hours=24))
-    refreshed = RT.refresh_route_cache(obs, cache, ref.route_replies, as_of, since=since)
-    refreshed.withColumn("part", F.lit(0)).write.mode("overwrite").partitionBy("part").parquet(
-        f"{t.route_cache}/v={batch_id}"
-    )
+    seen = RT.candidate_callsigns(obs, as_of, since).persist()
+    known = read_route_cache(spark, t, ref, before=batch_id, only=seen)
+    store.write_batch(RT.looked_up(seen, known, ref.route_replies, as_of), t.route_cache, batch_id)
+    seen.unpersist()
 
 
-def read_route_cache(spark: SparkSession, t: Tables, ref: Reference, before: int | None = None) -> DataFrame:
-    versions = store.read_latest(spark, t.route_cache, TABLES["route_cache"] + ", part INT", "part", before)
-    if versions.limit(1).count() == 0 and ref.route_cache is not None:
-        return ref.route_cache
-    return versions.drop("part")
+def read_route_cache(spark: SparkSession, t: Tables, ref: Reference, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
+    """The route cache after all batches: the one they started from, with every callsign's newest change."""
+    return store.read_changes(spark, t.route_cache, TABLES["route_cache"], ["callsign"], before, ref.route_cache, only)
 
 
-def emergency_step(spark: SparkSession, obs: DataFrame, batch_id: int, t: Tables) -> None:
-    """Merge the batch's emergency squawks into the per-day list (new version of touched dates)."""
+def emergency_step(obs: DataFrame, batch_id: int, t: Tables) -> None:
+    """Append the batch's observations with an emergency squawk, which are rare."""
     code = F.btrim(F.col("squawk"), F.lit(" \t\n\r\x0b\x0c"))
-    delta = (
-        obs.withColumn("code", code)
-        .where(F.col("code").isin(*O.EMERGENCY_CODES))
-        .groupBy("date", "hex", "callsign", "code", "receiver_id")
-        .agg(F.min("observed_at").alias("first_seen"), F.max("observed_at").alias("last_seen"),
-             F.count(F.lit(1)).alias("n"))
-    )
-    stored = store.read_latest(spark, t.emergencies, EMERGENCY_PARTIAL_SCHEMA, before=batch_id)
-    touched = F.broadcast(delta.select("date").distinct())
-    merged = (
-        stored.join(touched, "date", "left_semi").unionByName(delta)
-        .groupBy("date", "hex", "callsign", "code", "receiver_id")
-        .agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
-             F.sum("n").alias("n"))
-    )
-    store.write_version(merged, t.emergencies, batch_id)
+    store.write_batch(obs.where(code.isin(*O.EMERGENCY_CODES)).select(*O.OBSERVATION_COLUMNS), t.emergencies, batch_id)
 
 
 def read_emergencies(spark: SparkSession, t: Tables) -> DataFrame:
-    p = store.read_latest(spark, t.emergencies, EMERGENCY_PARTIAL_SCHEMA)
-    return p.groupBy("date", "hex", "callsign", "code").agg(
-        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
-        F.sum("n").alias("n_observations"), F.countDistinct("receiver_id").alias("receivers"),
-    )
+    return O.emergency_squawks(without_replaced(spark, store.read_batches(spark, t.emergencies, OBSERVATION_SCHEMA), t))
 
 
 # ------------------------------------------------------------- the jobs
@@ -251,6 +319,8 @@ def process_batch(spark: SparkSession, t: Tables, ref: Reference, steps, batch:
     In order: quarantine, alerts, route refresh, sightings, positions; a
     failure in alerts or routes is logged and does not stop ingestion.
     """
+    new = new.persist()
+    replaced_step(new, batch_id, t)
     documents = snap.with_parsed_body(new).persist()
     if "quarantine" in steps:
         quarantine_step(batch, documents, batch_id, t)
@@ -258,26 +328,32 @@ def process_batch(spark: SparkSession, t: Tables, ref: Reference, steps, batch:
     obs = O.parse_observations(documents, ref.tz)
     if "observations" in steps:
         store.write_batch(obs, t.observations, batch_id)
+    if "fired" in steps:
+        # A path that was judged before stays judged, also when its first delivery comes late.
+        fired_step(spark, O.parse_observations(documents.where("replaces is null"), ref.tz), batch_id, t, ref)
     if "alerts" in steps and ref.rules is not None:
+        sent = O.normalize(O.explode_aircraft(documents), ref.tz, raw=True).withColumn("raw_squawk", F.col("squawk"))
         try:
-            raw = O.normalize(O.explode_aircraft(documents), ref.tz, raw=True)
-            alerts_step(spark, obs, raw, batch_id, t, ref)
+            alerts_step(spark, sent, batch_id, t, ref)
         except Exception:
-            log.exception("alert step failed for batch %s; ingestion continues", batch_id)
+            log.exception("alert step failed for batch %s; ingestion continues, the next batch tries again", batch_id)
+            names = [f.name for f in store._with(BACKLOG_SCHEMA, "batch_id")][:-1]
+            store.write_batch(sent.select(*names), t.alert_backlog, batch_id)
     if "routes" in steps and ref.route_replies is not None:
         try:
             route_step(spark, obs, documents, batch_id, t, ref)
         except Exception:
             log.exception("route step failed for batch %s; ingestion continues", batch_id)
-    accepted = O.accepted_observations(documents, ref.receivers, ref.tz).persist()
-    if "sightings" in steps:
-        sightings_step(spark, accepted, batch_id, t)
-    if "positions" in steps:
-        positions_step(accepted, batch_id, t)
+    if "sightings" in steps or "positions" in steps:
+        accepted = accepted_step(spark, O.accepted_observations(documents, ref.receivers, ref.tz), batch_id, t)
+        if "sightings" in steps:
+            sightings_step(spark, accepted, batch_id, t)
+        if "positions" in steps:
+            positions_step(accepted, batch_id, t)
     if "emergencies" in steps:
-        emergency_step(spark, obs, batch_id, t)
-    accepted.unpersist()
+        emergency_step(obs, batch_id, t)
     documents.unpersist()
+    new.unpersist()
 
 
 def collector(spark: SparkSession, t: Tables, ref: Reference, steps=STEPS_ALL):
@@ -288,28 +364,28 @@ def collector(spark: SparkSession, t: Tables, ref: Reference, steps=STEPS_ALL):
 
     def run(batch: DataFrame, batch_id: int) -> None:
         batch = spread(batch).persist()
-        new = new_documents(spark, batch, batch_id, t).persist()
-        process_batch(spark, t, ref, steps, batch, new, batch_id)
-        new.unpersist()
+        process_batch(spark, t, ref, steps, batch, new_documents(spark, batch, batch_id, t), batch_id)
         batch.unpersist()
 
     return run
 
 
 def _flag_first_fn():
-    """Keyed by path: the smallest doc_id of a never-seen path is its first delivery.
+    """Keyed by path, with the smallest doc_id so far as state: a delivery below it is the first one.
 
     Built by a factory so the function ships to executors by value.
     """
 
     def flag(key, pdfs, state):
         pdf = pd.concat(list(pdfs), ignore_index=True)
-        if state.exists:
-            pdf["is_first"] = False
-        else:
-            pdf["is_first"] = pdf["doc_id"] == pdf["doc_id"].min()
-            state.update((True,))
-        yield pdf[["doc_id", "file", "is_first"]]
+        smallest = state.get[0] if state.exists else None
+        first = int(pdf["doc_id"].min())
+        is_new = smallest is None or first < smallest
+        pdf["is_first"] = is_new & (pdf["doc_id"] == first)
+        pdf["replaces"] = pd.array([smallest if f else None for f in pdf["is_first"]], dtype="Int64")
+        if is_new:
+            state.update((first,))
+        yield pdf[["doc_id", "file", "is_first", "replaces"]]
 
     return flag
 
@@ -317,6 +393,8 @@ def _flag_first_fn():
 def first_delivery_flags(deliveries: DataFrame) -> DataFrame:
     """Each streamed delivery flagged `is_first`, with every seen path kept as keyed state.
 
+    `replaces` names the delivery that an earlier batch took for the first of that path.
+
     Only (path, doc_id, file) go through the state store, so a lookup costs
     one key per delivery however long the history is; the state is
     checkpointed with the stream, so a restart or replay sees the same past.
@@ -325,7 +403,7 @@ def first_delivery_flags(deliveries: DataFrame) -> DataFrame:
     file = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     narrow = deliveries.select("path", "doc_id", file.alias("file"))
     return narrow.groupBy("path").applyInPandasWithState(
-        _flag_first_fn(), "doc_id long, file string, is_first boolean", "seen boolean", "append",
+        _flag_first_fn(), "doc_id long, file string, is_first boolean, replaces long", "smallest long", "append",
         GroupStateTimeout.NoTimeout,
     )
 
@@ -349,10 +427,10 @@ def flagged_collector(spark: SparkSession, t: Tables, ref: Reference, steps=STEP
         files = [r.file for r in flags.select("file").distinct().collect()]
         if files:
             bodies = spread(reader(spark, files))
-            marks = broadcast_if_small(flags.select("doc_id", "is_first"))
+            marks = broadcast_if_small(flags.select("doc_id", "is_first", "replaces"))
             batch = bodies.join(marks, "doc_id").persist()
             new = batch.where(F.col("is_first")).drop("is_first")
-            process_batch(spark, t, ref, steps, batch.drop("is_first"), new, batch_id)
+            process_batch(spark, t, ref, steps, batch.drop("is_first", "replaces"), new, batch_id)
             batch.unpersist()
         flags.unpersist()
 
@@ -376,61 +454,6 @@ def run_collector(spark: SparkSession, deliveries: DataFrame, t: Tables, ref: Re
     return q
 
 
-# ---------------------------------------------------------- alert state
-
-
-def _alert_state_fn(minutes: int):
-    gap = minutes * 60 * 1_000_000
-
-    def fn(key, pdfs, state):
-        last = state.get[0] if state.exists else None
-        out = []
-        frames = [p for p in pdfs]
-        if not frames:
-            return
-        pdf = pd.concat(frames).sort_values(["doc_id", "seq"], kind="mergesort")
-        ts_us = pdf["t"].tolist()
-        fire = []
-        for t in ts_us:
-            if last is None or t - last >= gap:
-                fire.append(True)
-                last = t
-            else:
-                fire.append(False)
-        out = pdf.loc[fire].drop(columns=["t"])
-        state.update((last,))
-        yield out
-
-    return fn
-
-
-def alert_stream(deliveries: DataFrame, rules: DataFrame, tz: str = "Europe/Berlin", minutes: int = 30) -> DataFrame:
-    """Fired alerts of a delivery stream, with the last fired time per (rule, hex) as keyed state.
-
-    A match fires when its key has not fired yet or fired at least `minutes`
-    earlier; an earlier (late) match is suppressed and nothing is retracted.
-    State is kept for good: one time for each aircraft that ever matched a
-    rule, so matches of any age are judged alike.  Repeated deliveries of a
-    path are dropped before they are parsed.
-    """
-    documents = snap.with_parsed_body(deliveries.dropDuplicates(["path"]))
-    obs = O.parse_observations(documents, tz)
-    matches = AL.match_rules(obs, rules).withColumn("t", F.unix_micros("observed_at"))
-    schema = ", ".join(
-        [
-            "doc_id BIGINT", "seq INT", "rule_id BIGINT", "rule_type STRING", "observed_at TIMESTAMP",
-            "hex STRING", "callsign STRING", "aircraft_type STRING", "squawk STRING", "altitude INT",
-            "on_ground BOOLEAN", "lat DOUBLE", "lon DOUBLE",
-        ]
-    )
-    return (
-        matches.groupBy("rule_id", "hex")
-        .applyInPandasWithState(
-            _alert_state_fn(minutes), schema, "last_fired LONG", "append", GroupStateTimeout.NoTimeout
-        )
-    )
-
-
 def live_view(spark: SparkSession, t: Tables, tz: str, minutes: int = 5, limit: int = 100) -> DataFrame:
     """The live view at the newest document clock, from the streamed sightings."""
     newest = current_clock(spark, t)

@@ -5,16 +5,19 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from skytally.operators import alerts as AL
 from skytally.operators import observations as O
 from skytally.operators import sightings as S
+from skytally.schemas import TABLES
 from skytally.sources import snapshots as snap
 from skytally.sources.tables import read_table
 from skytally.streaming import jobs as J
 from skytally.streaming.sources import delivery_stream
+from tests.builders import aircraft, cache_df, docs_df, receivers_df, rules_df, snapshot, ts
 
 
 def _land(docs, folder, lo, hi, name):
@@ -74,14 +77,9 @@ def test_stream_alerts_equal_cooldown_in_clock_order(spark, sf0001):
     renum.coalesce(1).write.mode("overwrite").parquet(os.path.join(landing, "in"))
     (f,) = [p for p in os.listdir(os.path.join(landing, "in")) if p.endswith(".parquet")]
     os.rename(os.path.join(landing, "in", f), os.path.join(landing, "snapshot_docs-1.parquet"))
-    out = tempfile.mkdtemp(prefix="alerts-")
-    q = (
-        J.alert_stream(delivery_stream(spark, landing), rules, "Europe/Berlin")
-        .writeStream.format("parquet").option("path", f"{out}/a").option("checkpointLocation", f"{out}/c")
-        .trigger(availableNow=True).start()
-    )
-    q.awaitTermination()
-    streamed = sorted((r.doc_id, r.seq, r.rule_id) for r in spark.read.parquet(f"{out}/a").collect())
+    t = J.Tables(tempfile.mkdtemp(prefix="alerts-"), "alerts")
+    J.run_collector(spark, delivery_stream(spark, landing), t, J.Reference(receivers=None, rules=rules), ("fired",))
+    streamed = sorted((r.doc_id, r.seq, r.rule_id) for r in J.read_fired(spark, t).collect())
     batch_docs = snap.documents(renum)
     matches = AL.match_rules(O.parse_observations(batch_docs, "Europe/Berlin"), rules)
     expected = sorted((r.doc_id, r.seq, r.rule_id) for r in AL.alert_cooldown(matches).collect())
@@ -92,7 +90,6 @@ def test_collector_over_landed_json_files(spark, sf0001):
     """Raw JSON snapshots landing in a folder stream through the collector (content made up for the test)."""
     from skytally.sources.snapshots import read_snapshot_files
     from skytally.streaming.sources import snapshot_file_stream
-    from tests.builders import aircraft, receivers_df, snapshot, ts
 
     landing = tempfile.mkdtemp(prefix="json-landing-")
     for i in range(3):
@@ -122,16 +119,109 @@ def test_stream_reads_a_table_of_part_files_under_a_spaced_folder(spark, sf0001)
 
 def test_alert_stream_takes_clocks_in_any_order(spark):
     """Made-up snapshots of day 0, 20, 5 and 21, one file each: the late one is judged, and nothing stops the stream."""
-    from tests.builders import aircraft, snapshot, ts
-
     rules = spark.createDataFrame([(1, "r", "squawk", "7700", True, ts(0))], "id long, name string, type string, value string, enabled boolean, created_at timestamp")
-    landing, out = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="alerts-")
+    landing, t = tempfile.mkdtemp(prefix="landing-"), J.Tables(tempfile.mkdtemp(prefix="alerts-"), "alerts")
     for i, day in enumerate((0, 20, 5, 21)):
-        clock = ts(day * 1440)
-        plane = aircraft(squawk="7700", hex_="aaa111" if day != 5 else "bbb222")
-        spark.createDataFrame([(i, 1, f"p{i}", clock, snapshot(clock, [plane]))], "doc_id long, receiver_id long, path string, file_time timestamp, body string").coalesce(
-            1).write.parquet(os.path.join(landing, f"snapshot_docs-{i}.parquet"))
+        land(spark, landing, i, ts(day * 1440), [aircraft(squawk="7700", hex_="aaa111" if day != 5 else "bbb222")])
     for _ in range(2):  # the second run is a restart without new files
-        stream = J.alert_stream(delivery_stream(spark, landing, files_per_trigger=1), rules)
-        stream.writeStream.format("parquet").option("path", f"{out}/a").option("checkpointLocation", f"{out}/c").trigger(availableNow=True).start().awaitTermination()
-    assert sorted(r.doc_id for r in spark.read.parquet(f"{out}/a").collect()) == [0, 1, 2, 3]
+        run_alerts(spark, landing, t, rules)
+    assert sorted(r.doc_id for r in J.read_fired(spark, t).collect()) == [0, 1, 2, 3]
+
+
+def land(spark, folder, doc_id, clock, planes, path=None, now=True):
+    """One delivery file with a made-up snapshot."""
+    row = (doc_id, 1, path or f"p{doc_id}", clock, snapshot(clock if now else None, planes))
+    docs_df(spark, [row]).coalesce(1).write.parquet(os.path.join(folder, f"snapshot_docs-{doc_id}.parquet"))
+
+
+def run_alerts(spark, landing, t, rules):
+    J.run_collector(spark, delivery_stream(spark, landing, files_per_trigger=1), t, J.Reference(receivers=None, rules=rules), ("fired",))
+
+
+def test_rules_added_between_batches_fire_also_after_a_restart(spark):
+    landing, t = tempfile.mkdtemp(prefix="landing-"), J.Tables(tempfile.mkdtemp(prefix="alerts-"), "alerts")
+    rules = [(1, "r", "squawk", "7700", True)]
+    both = [aircraft(squawk="7700"), aircraft(hex_="def456", squawk="7600")]
+    land(spark, landing, 1, ts(0), both)
+    run_alerts(spark, landing, t, lambda: rules_df(spark, rules))
+    rules.append((2, "s", "squawk", "7600", True))
+    land(spark, landing, 2, ts(10), both)
+    run_alerts(spark, landing, t, lambda: rules_df(spark, rules))
+    assert sorted((r.doc_id, r.rule_id) for r in J.read_fired(spark, t).collect()) == [(1, 1), (2, 2)]
+
+
+def test_alerts_name_the_first_of_two_deliveries_and_judge_a_path_once(spark):
+    landing, t = tempfile.mkdtemp(prefix="landing-"), J.Tables(tempfile.mkdtemp(prefix="alerts-"), "alerts")
+    rules, plane = rules_df(spark, [(1, "r", "squawk", "7700", True)]), [aircraft(squawk="7700")]
+    docs_df(spark, [(i, 1, "same", ts(i), snapshot(ts(0), plane)) for i in (50, 5)]).coalesce(1).write.parquet(
+        os.path.join(landing, "snapshot_docs-a.parquet"))
+    run_alerts(spark, landing, t, rules)
+    land(spark, landing, 3, ts(600), plane, path="same", now=False)
+    run_alerts(spark, landing, t, rules)
+    assert [r.doc_id for r in J.read_fired(spark, t).collect()] == [5]
+
+
+def test_a_late_match_stays_silent_for_good(spark):
+    landing, t = tempfile.mkdtemp(prefix="landing-"), J.Tables(tempfile.mkdtemp(prefix="alerts-"), "alerts")
+    for i, day in enumerate((0, 20, 5, 21)):
+        land(spark, landing, i, ts(day * 1440), [aircraft(squawk="7700")])
+        run_alerts(spark, landing, t, rules_df(spark, [(1, "r", "squawk", "7700", True)]))
+    assert sorted(r.doc_id for r in J.read_fired(spark, t).collect()) == [0, 1, 3]
+
+
+@pytest.mark.parametrize("order", [(9, 2, 5), (5, 9, 2)])
+def test_any_order_of_arrival_equals_the_batch_job(spark, order):
+    """Deliveries 2 and 9 are of one path and have no clock of their own, so each stands for another day."""
+    at = {2: ts(0), 9: ts(2000), 5: ts(2010 if order[0] == 5 else 5)}
+    land_all = tempfile.mkdtemp(prefix="landing-")
+    streamed, static = (J.Tables(tempfile.mkdtemp(prefix="store-"), "late") for _ in range(2))
+    tables = (streamed, static) if order[0] == 9 else (static,)
+    ref = J.Reference(receivers=receivers_df(spark), tz="UTC")
+    steps = ("quarantine", "sightings", "positions", "observations", "emergencies")
+    step = J.collector(spark, static, ref, steps)
+    for n, i in enumerate(order):
+        planes = [aircraft(squawk="7700"), aircraft(hex_="def456", flight=f"F{i}")]
+        land(spark, land_all, i, at[i], planes, path="same" if i in (2, 9) else None, now=i not in (2, 9))
+        if streamed in tables:
+            J.run_collector(spark, delivery_stream(spark, land_all), streamed, ref, steps)
+        step(spark.read.schema(TABLES["snapshot_docs"]).parquet(f"{land_all}/snapshot_docs-{i}.parquet"), n)
+    docs = spark.read.parquet(f"{land_all}/snapshot_docs-*.parquet")
+    documents = snap.documents(docs)
+    accepted = O.accepted_observations(documents, ref.receivers, "UTC")
+    for t in tables:
+        assert sorted(J.read_sightings_store(spark, t).collect()) == sorted(S.build_sightings(accepted).collect())
+        assert sorted(r.doc_id for r in J.read_observations_store(spark, t).collect()) == [2, 2, 5, 5]
+        assert sorted(r.doc_id for r in J.read_quarantine(spark, t).collect()) == [9]
+        assert sorted(J.read_emergencies(spark, t).collect()) == sorted(O.emergency_squawks(O.parse_observations(documents, "UTC")).collect())
+
+
+def test_failed_alerts_are_tried_again_with_the_next_batch(spark):
+    t, broken = J.Tables(tempfile.mkdtemp(prefix="store-"), "retry"), [True]
+
+    def rules():
+        if broken[0]:
+            raise OSError("made-up failure")
+        return rules_df(spark, [(1, "r", "squawk", "7700", True)])
+
+    step = J.collector(spark, t, J.Reference(receivers=receivers_df(spark), rules=rules), ("alerts", "sightings"))
+    for n in range(3):
+        broken[0] = n == 0
+        step(docs_df(spark, [(n, 1, f"p{n}", ts(60 * n), snapshot(ts(60 * n), [aircraft(squawk="7700")]))]), n)
+    history = J.store.read_batches(spark, t.alert_history, TABLES["alert_history"])
+    assert sorted(r.triggered_at for r in history.collect()) == [ts(0), ts(60), ts(120)]
+    assert J.store.read_batches(spark, t.outbox, "dedup_key string").count() == 3
+    assert J.read_sightings_store(spark, t).count() == 1
+
+
+def test_route_changes_do_not_grow_with_the_cache(spark):
+    t = J.Tables(tempfile.mkdtemp(prefix="store-"), "routes")
+    blank = dict.fromkeys(f.split()[0] for f in TABLES["route_cache"].split(", "))
+    cache = cache_df(spark, [tuple((blank | {"callsign": f"OLD{i}", "last_updated": ts(-60), "api_success": False}).values()) for i in range(50)])
+    replies = spark.createDataFrame([], TABLES["route_replies"])
+    ref = J.Reference(receivers=receivers_df(spark), route_cache=cache, route_replies=replies)
+    step = J.collector(spark, t, ref, ("routes",))
+    for n, flight in enumerate(["NEW1", "NEW2"]):
+        step(docs_df(spark, [(n, 1, f"p{n}", ts(n), snapshot(ts(n), [aircraft(flight=flight), aircraft(flight="NEW1"), aircraft(flight="OLD7")]))]), n)
+    written = J.store.read_batches(spark, t.route_cache, TABLES["route_cache"]).collect()
+    assert sorted((r.batch_id, r.callsign) for r in written) == [(0, "NEW1"), (1, "NEW2")]
+    assert J.read_route_cache(spark, t, ref).count() == 52
