@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skytally.functions.sizing import spread, spread_partitions
 from skytally.operators import observations as O
 from skytally.operators import sightings as S
+from skytally.plans import store
 from skytally.plans.settings import DEFAULT_TZ
 from skytally.sources import snapshots as snap
 from skytally.sources.tables import read_table
@@ -23,6 +24,8 @@ class Inputs:
         self.spark = spark
         self.folder = folder
         self.tz = tz
+        # Kept by `store_sightings` or by the collector; a date depends on its zone.
+        self.sightings_table = f"{folder}/sightings/{tz.replace('/', '-')}"
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
@@ -49,10 +52,27 @@ class Inputs:
     def accepted(self) -> DataFrame:
         return O.accepted_observations(self.documents(), self.table("receivers"), self.tz)
 
+    def has_sightings(self) -> bool:
+        """Whether sightings of this time zone are stored."""
+        return store.exists(self.spark, self.sightings_table)
+
+    def store_sightings(self, table: str | None = None) -> None:
+        """Roll the snapshots up once and keep the sightings by date, for all reports that follow."""
+        partials = S.sighting_partials(self.accepted())
+        table = table or self.sightings_table
+        store.write_batch(partials, table, store.last_batch(self.spark, table) + 1, ("date",))
+        self.sightings_table = table
+
     def sightings(self, skip_nulls: bool = False) -> DataFrame:
-        return S.build_sightings(self.accepted(), skip_nulls)
+        """Daily sightings: the stored ones where the folder holds them, else rolled up from all snapshots."""
+        if not self.has_sightings():
+            return S.build_sightings(self.accepted(), skip_nulls)
+        stored = store.read_days(self.spark, self.sightings_table, S.PARTIAL_SCHEMA)
+        return S.finalize(stored.where("callsign is not null"), skip_nulls)
 
     def shared_sightings(self, skip_nulls: bool = False) -> DataFrame:
         """Sightings written once to the checkpoint folder, for reports that read them in
         several branches (each branch would otherwise re-parse every snapshot)."""
+        if self.has_sightings():
+            return self.sightings(skip_nulls)
         return self.sightings(skip_nulls).checkpoint(eager=True)

@@ -21,7 +21,9 @@ from skytally.operators import rules as RU
 from skytally.operators import sightings as S
 from skytally.operators import tracks as TK
 from skytally.operators import traffic as TR
+from skytally.plans import store
 from skytally.plans.inputs import Inputs
+from skytally.plans.maintenance import look_up_once
 from skytally.plans.settings import DEFAULT_AS_OF, DEFAULT_DAY, DEFAULT_TZ
 from skytally.sources import snapshots as snap
 
@@ -284,11 +286,13 @@ def stale_callsigns(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF
     return RT.stale_callsigns(i.observations(), i.table("route_cache"), as_of, since, days)
 
 
-def fetch_routes(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, since: str | None = None, days: int = 7) -> DataFrame:
-    """One recorded reply per stale callsign."""
+def fetch_routes(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, since: str | None = None, days: int = 7,
+                 ledger: str | None = None) -> DataFrame:
+    """One recorded reply per stale callsign; with the `ledger` of an earlier run no lookup is repeated."""
     i = Inputs(spark, folder)
     stale = RT.stale_callsigns(i.observations(), i.table("route_cache"), as_of, since, days)
-    return RT.fetch_recorded(stale, i.table("route_replies"), as_of)
+    ledger = ledger or store.run_folder(spark, "route_lookups")
+    return look_up_once(spark, stale.checkpoint(), lambda todo: RT.fetch_recorded(todo, i.table("route_replies"), as_of), ledger, as_of, days)
 
 
 def refresh_route_cache(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, since: str | None = None, days: int = 7) -> DataFrame:

@@ -6,10 +6,11 @@ before it.  There are three kinds of tables:
 
 * appended rows (observations, positions, alerts): all pieces together are the table;
 * changed rows of a keyed table (route cache, last alerts): each key's newest row counts;
-* whole days (sightings): each date's newest piece counts.
+* whole days (sightings, reports): each date's newest piece counts.
 
-Maintenance merges pieces into `merged/<n>.<k>`, which stands for all pieces up to batch n, so
-that readers list only what came after.  Old pieces are not read again, but readers that still
+Maintenance merges pieces into `merged/<n>.<k>`, so that readers list only the pieces after
+batch n.  It holds all rows up to then; of a table of whole days only those days that changed
+since the last merge.  Old pieces are not read again, but readers that still
 use them keep them: their removal is left to the storage retention policy.
 
 Everything lives under the shared folder the cluster names in `spark.checkpoint.dir` (or an
@@ -60,9 +61,10 @@ def numbered(spark: SparkSession, folder: str) -> dict[tuple[int, int], str]:
         return {}
     found = {}
     for status in fs.listStatus(path):
-        name = re.fullmatch(r"(?:\w+=)?(\d+)(?:\.(\d+))?", status.getPath().getName())
-        if name:
-            found[int(name[1]), int(name[2] or 0)] = status.getPath().toString()
+        name = status.getPath().getName()
+        number = re.fullmatch(r"(?:\w+=)?(\d+)(?:\.(\d+))?", name)
+        if number:
+            found[int(number[1]), int(number[2] or 0)] = f"{folder}/{name}"
     return dict(sorted(found.items()))
 
 
@@ -101,20 +103,31 @@ def _with(schema, name: str) -> T.StructType:
     return T.StructType([*st.fields, T.StructField(name, T.LongType())])
 
 
-def read_batches(spark: SparkSession, table: str, schema, before: int | None = None) -> DataFrame:
-    """The rows of all pieces (optionally only of batches < before) with their batch_id."""
-    full = _with(schema, "batch_id")
+def last_merge(spark: SparkSession, table: str, before: int | None = None) -> int:
+    """Number of the newest batch that is merged, -1 without one."""
     merged = newest_complete(spark, f"{table}/{MERGED}", before)
-    start = merged[0][0] if merged else -1
-    pieces = [p for (n, _), p in numbered(spark, table).items() if n > start and (before is None or n < before)]
-    rows = spark.createDataFrame([], full) if not merged else spark.read.schema(schema).parquet(merged[1]).withColumn(
-        "batch_id", F.lit(start).cast("long"))
-    if pieces:
-        later = spark.read.schema(full).option("basePath", table).parquet(*pieces)
-        rows = rows.unionByName(later) if merged else later
+    return merged[0][0] if merged else -1
+
+
+def read_pieces(spark: SparkSession, table: str, schema, after: int, before: int | None = None) -> DataFrame:
+    """The rows of the pieces of batches in between, with their batch_id."""
+    full = _with(schema, "batch_id")
+    pieces = [p for (n, _), p in numbered(spark, table).items() if n > after and (before is None or n < before)]
+    rows = spark.read.schema(full).option("basePath", table).parquet(*pieces) if pieces else spark.createDataFrame([], full)
     return rows.select(*full.names)
 
 
+def read_batches(spark: SparkSession, table: str, schema, before: int | None = None, every_merge: bool = False) -> DataFrame:
+    """The rows of the newest merge and all pieces after it (optionally only of batches < before) with their batch_id."""
+    newest = newest_complete(spark, f"{table}/{MERGED}", before)
+    rows = read_pieces(spark, table, schema, newest[0][0] if newest else -1, before)
+    merges = {} if not newest else {newest[0]: newest[1]} if not every_merge else {
+        number: path for number, path in numbered(spark, f"{table}/{MERGED}").items() if number <= newest[0]}
+    for (n, _), path in merges.items():
+        rows = rows.unionByName(spark.read.schema(schema).parquet(path).withColumn("batch_id", F.lit(n).cast("long")))
+    return rows
+
+
 def read_changes(spark: SparkSession, table: str, schema, keys: Sequence[str], before: int | None = None,
                  start: DataFrame | None = None, only: DataFrame | None = None) -> DataFrame:
     """The newest row of each key of a table of changes.
@@ -132,7 +145,11 @@ def read_changes(spark: SparkSession, table: str, schema, keys: Sequence[str], b
 
 def read_days(spark: SparkSession, table: str, schema, before: int | None = None) -> DataFrame:
     """The rows of each date's newest piece."""
-    rows = read_batches(spark, table, schema, before)
+    return newest_days(read_batches(spark, table, schema, before, every_merge=True))
+
+
+def newest_days(rows: DataFrame) -> DataFrame:
+    """Of rows with date and batch_id those of each date's newest batch."""
     newest = rows.select("date", "batch_id").distinct().groupBy("date").agg(F.max("batch_id").alias("batch_id"))
     # One row per calendar day: bounded.
     return rows.join(F.broadcast(newest), ["date", "batch_id"], "left_semi").drop("batch_id")

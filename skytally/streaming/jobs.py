@@ -83,6 +83,8 @@ class Tables:
     last_fired = property(lambda self: f"{self.root}/last_fired")
     outbox = property(lambda self: f"{self.root}/outbox")
     quarantine = property(lambda self: f"{self.root}/quarantine")
+    rules = property(lambda self: f"{self.root}/rules")
+    rejected_rules = property(lambda self: f"{self.root}/rejected_rules")
     route_cache = property(lambda self: f"{self.root}/route_cache")
     emergencies = property(lambda self: f"{self.root}/emergencies")
 
