@@ -84,18 +84,18 @@ def find_spans(text: str) -> list[Span]:
     """All spans of a text by start, then kind; offsets count code points, ends are exclusive."""
     found = [Span("email", a, b, 1.0) for a, b in emails(text)]
     if DIGIT.search(text):
-        found += [Span("ip", *m.span(), 1.0) for m in IP.finditer(text) if all(len(x.lstrip("0")) <= 3 and int(x) <= 255 for x in m[0].split("."))]
+        found += [Span("ip", *m.span(), 1.0) for m in IP.finditer(text) if all(len(x) <= 3 and int(x or 0) <= 255 for x in (p.lstrip("0") for p in m[0].split(".")))]
         for m in CARD.finditer(text):
             if 14 <= len(digits := _digits(m[0])) <= 19 and luhn(digits):
                 found.append(Span("card", *m.span(), 1.0))
         found += [Span("phone", *m.span(), 1.0) for m in PHONE.finditer(text) if 10 <= len(_digits(m[0])) <= 15]
-        for kind, pattern, valid in (("iban", IBAN, mod97), ("social", SOCIAL, bool), ("secret", SECRET, bool)):
-            for m in pattern.finditer(text):
-                if valid(m[0]):
-                    before = text[max(0, m.start() - CONTEXT_CHARS) : m.start()]
-                    score = PRIOR[kind] + 0.3 * bool(HINTS[kind].search(before)) - 0.3 * bool(DOUBTS.search(before))
-                    if score >= THRESHOLD:
-                        found.append(Span(kind, *m.span(), round(min(score, 1.0), 2)))
+    for kind, pattern, valid in (("iban", IBAN, mod97), ("social", SOCIAL, bool), ("secret", SECRET, bool)):
+        for m in pattern.finditer(text):
+            if valid(m[0]):
+                before = text[max(0, m.start() - CONTEXT_CHARS) : m.start()]
+                score = PRIOR[kind] + 0.3 * bool(HINTS[kind].search(before)) - 0.3 * bool(DOUBTS.search(before))
+                if score >= THRESHOLD:
+                    found.append(Span(kind, *m.span(), round(min(score, 1.0), 2)))
     return sorted(found, key=lambda s: (s.start, KINDS.index(s.kind)))
 
 
