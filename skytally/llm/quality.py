@@ -2,8 +2,7 @@
 
 Every line is judged on its own: too many symbols, navigation, boilerplate, or a
 short fragment without closing punctuation. Failing lines go; a document that
-loses too much of its text, has too few words or repeats itself is rejected. Notices
-such as licence lines are removed but don't count as lost text.
+loses too much of its text, has too few words or repeats itself is rejected.
 """
 
 from __future__ import annotations
@@ -42,7 +41,8 @@ BOILERPLATE = (
     "terms of use", "privacy policy", "accept cookies", "accept all cookies", "subscribe to our newsletter",
     "without warranties or conditions", "spdx-license-identifier",
 )
-MAX_BOILERPLATE_CHARS = 500
+#: A line is a notice when it has one of these phrases for so many words; in a longer line they are part of the text.
+NOTICE_WORDS = 80
 
 
 def words_of(text: Column) -> Column:
@@ -70,7 +70,9 @@ def is_prose(line: Column) -> Column:
 def is_boilerplate(line: Column) -> Column:
     """Whether a line is a licence, copyright or consent notice. Good documents carry them too."""
     lower = F.lower(line)
-    return (F.length(line) <= MAX_BOILERPLATE_CHARS) & reduce(or_, (F.contains(lower, F.lit(p)) for p in BOILERPLATE))
+    any_phrase = reduce(or_, (F.contains(lower, F.lit(p)) for p in BOILERPLATE))
+    phrases = sum((F.contains(lower, F.lit(p)).cast("int") for p in BOILERPLATE), F.lit(0))
+    return F.when(any_phrase, phrases * NOTICE_WORDS >= word_count(line)).otherwise(False)
 
 
 def _with(df: DataFrame, **columns: Column) -> DataFrame:
@@ -97,7 +99,7 @@ def quality_report(docs: DataFrame, text: str = "text") -> DataFrame:
     df = _with(df, **{
         hashes: F.when(n > WINDOW, F.slice(F.transform(windows, lambda w: F.xxhash64(w)), 1, F.greatest(n - WINDOW + 1, F.lit(0)))),
         worded: F.filter(lines, has_word),
-        prose: F.transform(lines, is_prose),
+        prose: F.transform(lines, lambda line: is_prose(line) & ~is_boilerplate(line)),
     })
     # Where hashes repeat, 33 bits of each go above its position: sorting brings equal windows together.
     key = lambda h, i: F.shiftleft(h, 31).bitwiseOR(i.cast("long"))
@@ -129,7 +131,7 @@ def quality_report(docs: DataFrame, text: str = "text") -> DataFrame:
         "n_dup_lines": (F.size(worded) - F.size(F.array_distinct(worded))).cast("long"),
         "n_repeat_words": covered,
     }
-    passing = F.filter(F.filter(lines, lambda _, k: F.get(F.col(prose), k)), lambda line: ~is_boilerplate(line))
+    passing = F.filter(lines, lambda _, k: F.get(F.col(prose), k))
     df = _with(df, **{
         measures: F.struct(*(c.alias(k) for k, c in measured.items())),
         clean: F.array_join(passing, "\n"),
