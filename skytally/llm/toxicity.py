@@ -48,7 +48,8 @@ def segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
 
     Each has a positive score that no shorter or longer neighbour of it improves.
     """
-    stack: list[tuple[int, int, float, float]] = []  # start, end, sum before, sum up to the end
+    # Start, end, sum before, sum up to the end, and the last entry with a smaller sum before it: a search skips all between.
+    stack: list[tuple[int, int, float, float, int]] = []
     total = 0.0
     for i in range(len(scores)):
         before, total = total, total + float(scores[i])
@@ -58,13 +59,13 @@ def segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
         while True:
             k = len(stack) - 1
             while k >= 0 and stack[k][2] >= before:
-                k -= 1
+                k = stack[k][4]
             if k < 0 or stack[k][3] >= total:
                 break
             start, before = stack[k][0], stack[k][2]
             del stack[k:]
-        stack.append((start, end, before, total))
-    return [(a, b, hi - lo) for a, b, lo, hi in stack]
+        stack.append((start, end, before, total, k))
+    return [(a, b, hi - lo) for a, b, lo, hi, _ in stack]
 
 
 def passages(tokens: np.ndarray, model: Model) -> list[tuple[int, int, float]]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -143,6 +144,15 @@ def test_quality_counts_and_verdicts(docs):
     assert got[0].kept and not any(got[r.doc_id].kept for r in docs.where("text is null or trim(text) = ''").collect())
 
 
+def test_notices_count_as_lost_text(spark):
+    notice = "Licensed under the made up licence, all rights reserved, and you may read it as you like until then."
+    body = "\n".join(f"The {prose(random.Random(i), 12)}" for i in range(30))
+    texts = ["\n".join([f"{notice} {i}" for i in range(26)] + ["This is the text."]), f"{body}\n{notice}", body.replace("\n", " ") + " " + notice]
+    graded = quality.quality_report(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.quality.kept for r in graded] == [False, True, True]
+    assert [r.quality.lost_words for r in graded] == [26 * 20, 19, 0]
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, "w " * (1 + i * 7 % 40), f"s{i % 4}" if i % 9 else None) for i in range(3000)]
     plan = mixing.mix_plan(spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas()
@@ -172,6 +182,10 @@ def test_personal_data_spans():
     assert [(s.kind, text[s.start : s.end]) for s in spans if s.kind != "card"] == [
         ("email", "a.b@c.example.org"), ("ip", "10.0.0.255"), ("phone", "+49 (30) 1234-5678"), ("iban", "DE89 3704 0044 0532 0130 00")]
     assert "4111 1111 1111 1111" in [text[s.start : s.end] for s in spans if s.kind == "card"]
+    long = "0" * 5000 + "1.1.1.1"
+    assert [(s.kind, s.start, s.end) for s in personal_data.find_spans(f"{long} 1.1.1.{'9' * 5000}")] == [("ip", 0, len(long))]
+    made_up = "ghp_" + "aBcDeFgHiJ" * 4  # no real token
+    assert [s.kind for s in personal_data.find_spans(f"the token {made_up} has no digit")] == ["secret"]
     assert personal_data.masked_text("to a@b.cd!", personal_data.find_spans("to a@b.cd!")) == "to <email>!"
 
 
@@ -203,6 +217,16 @@ def test_segments_match_all_subarrays():
         assert all(x[a:b].sum() == s for a, b, s in found)
 
 
+def test_long_scans_take_time_in_proportion():
+    def seconds(n):
+        steps = np.where(np.arange(n) % 2, -1.5, 1.0)  # no segment ever grows, so all stay open
+        begun = time.perf_counter()
+        assert len(toxicity.segments(steps)) == n // 2
+        return time.perf_counter() - begun
+
+    assert seconds(64_000) < 12 * max(min(seconds(16_000) for _ in range(3)), 0.005)
+
+
 def test_evidence_of_any_size_is_finite():
     model = toxicity.Model(np.array([5], np.uint64), np.array([5.0]), -0.05, 20.0, (0.0, 1.0))
     assert toxicity.passages(np.full(50, 5, np.uint64), model) == [(0, 50, pytest.approx(5000 - np.log(50)))]
