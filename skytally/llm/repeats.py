@@ -9,10 +9,11 @@ are compared too. Texts themselves move only to be cut and to list those strings
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,17 +21,30 @@ from skytally.llm.shared import stored, with_lists
 from skytally.llm.words import byte_parts, prefix_hashes
 
 LENGTH, PIECE = 50, 24
+HALF = (LENGTH - PIECE) // 2
+WILD = np.uint32(0xFFFFFFFF)
+SEGMENT = ["anchor", "hash", "id", "at", "n", "sides"]
+SEGMENT_TYPES = [np.int64, np.int64, np.int64, np.int32, np.int32, np.uint32]
+STRING, STRING_TYPES = ["string", "class", "owner", "k"], [np.int64, np.int64, np.int64, np.int32]
+#: Text whose segments make up one bucket, and segments that are packed together.
+BUCKET_BYTES, PACKED = 1 << 26, 1 << 20
 
 
-def segments_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(start, strings, anchor, hash) of every segment: runs of starts whose strings have the same anchor."""
+def segments_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(start, strings, anchor, hash, sides) of every segment: runs of starts whose strings have the same anchor.
+
+    A string has half of its other bytes, or more, on one side of its anchor.  `sides` are short
+    hashes of the anchor with that many bytes before it and after it, 0 where the text ends
+    sooner: segments that agree in neither have no string in common.  It is WILD where the
+    anchor stands in a segment more than once.
+    """
     n = len(data)
     none = np.empty(0, np.int64)
     if n < LENGTH:
-        return none, none, none.view(np.uint64), none.view(np.uint64)
+        return none, none, none.view(np.uint64), none.view(np.uint64), none.astype(np.uint32)
     between = prefix_hashes(data)
     starts = np.arange(n - PIECE + 1)
-    low = between(starts, starts + PIECE)
+    pieces = low = between(starts, starts + PIECE)
     width, span = 1, LENGTH - PIECE + 1
     while width * 2 <= span:
         low = np.minimum(low[:-width], low[width:])
@@ -47,31 +61,164 @@ def segments_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     first = np.flatnonzero(new)
     stop = np.append(first[1:], len(low))
     first, stop = first[valid[first]], stop[valid[first]]
-    return first, stop - first, low[first], between(first, stop + LENGTH - 1)
+    anchor, text = low[first], np.searchsorted(offsets, first, "right") - 1
+    at, times = np.zeros(len(first), np.int64), np.zeros(len(first), np.int8)
+    for k in range(2 * span - 1):
+        here = np.minimum(first + k, len(pieces) - 1)
+        equal = (pieces[here] == anchor) & (first + k < stop - 1 + span)
+        at = np.where(equal, here, at)
+        times += equal
+    sides = np.zeros((len(first), 2), np.uint16)
+    for side, (a, b) in enumerate(((at - HALF, at + PIECE), (at, at + PIECE + HALF))):
+        inside = (a >= offsets[text]) & (b <= offsets[text + 1])
+        sides[inside, side] = between(a[inside], b[inside]) % np.uint64(65534) + np.uint64(1)
+    sides = sides.view(np.uint32).ravel()
+    sides[(times != 1) | (stop - first > span)] = WILD
+    return first, stop - first, anchor, between(first, stop + LENGTH - 1), sides
+
+
+def met(anchor: np.ndarray, side: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which rows share anchor and side with another document's, and one row of the first and last document of each such group."""
+    if not len(anchor):
+        return np.empty(0, bool), np.empty(0, np.int64)
+    order = np.lexsort((doc, side, anchor))
+    a, s, d = anchor[order], side[order], doc[order]
+    first = np.flatnonzero(np.append(True, (a[1:] != a[:-1]) | (s[1:] != s[:-1])))
+    last = np.append(first[1:], len(a)) - 1
+    many = (d[first] != d[last]) & (s[first] != 0)
+    out = np.zeros(len(a), bool)
+    out[order] = np.repeat(many, last + 1 - first)
+    return out, order[np.concatenate([first[many], last[many]])]
+
+
+def shared_rows(anchor: np.ndarray, sides: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which segments may share a string with another document's; and rows that stand for them, with their sides."""
+    halves = sides.view(np.uint16).reshape(-1, 2)
+    # With a wild segment every other one of its anchor counts.
+    wild = np.isin(anchor, anchor[sides == WILD])
+    found = [met(anchor, halves[:, 0], doc), met(anchor, halves[:, 1], doc), met(anchor, wild.astype(np.uint16), doc)]
+    rows = np.concatenate([r for _, r in found])
+    return found[0][0] | found[1][0] | found[2][0], rows, np.where(wild[rows], WILD, sides[rows]).astype(np.uint32)
+
+
+def packed(bucket: np.ndarray, known: np.ndarray, names: list[str], columns: list[np.ndarray]) -> pa.RecordBatch:
+    """One row for each bucket and value of `known`, with the columns' numbers as compressed bytes."""
+    order = np.lexsort((columns[0], known, bucket))
+    bucket, known, columns = bucket[order], known[order], [c[order] for c in columns]
+    edges = np.flatnonzero(np.append(True, (bucket[1:] != bucket[:-1]) | (known[1:] != known[:-1]))) if len(bucket) else np.empty(0, np.int64)
+    bounds = np.append(edges, len(bucket))
+    blobs = [pa.array([zstandard.compress(c[i:j].tobytes(), 1) for i, j in zip(bounds, bounds[1:])], pa.binary()) for c in columns]
+    return pa.RecordBatch.from_arrays([pa.array(bucket[edges].astype(np.int32)), pa.array(known[edges]), *blobs], ["bucket", "known", *names])
 
 
-def _segments(texts: DataFrame) -> DataFrame:
-    """(anchor, hash, id, at, n) of every segment of every text."""
+def met_in_buckets(rows: DataFrame, names: list[str], types: list[type], decide: Callable, out: list[str]) -> DataFrame:
+    """The columns `out` of packed rows: known ones as they are, the others of a bucket together through `decide`."""
+    kinds = [pa.from_numpy_dtype(np.dtype(types[names.index(c)])) for c in out]
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, own = None, []
+
+        def result(columns: list[np.ndarray]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(columns[names.index(c)], k) for c, k in zip(out, kinds, strict=True)], out)
+
+        def bucket() -> pa.RecordBatch:
+            return result(decide([np.concatenate(x) for x in zip(*own, strict=True)]))
+
+        for batch in batches:
+            for i in range(batch.num_rows):
+                columns = [np.frombuffer(zstandard.decompress(batch.column(k + 2)[i].as_buffer()), t) for k, t in enumerate(types)]
+                if batch.column(1)[i].as_py():
+                    yield result(columns)
+                    continue
+                if batch.column(0)[i].as_py() != current and own:
+                    yield bucket()
+                    own.clear()
+                current = batch.column(0)[i].as_py()
+                own.append(columns)
+        if own:
+            yield bucket()
+
+    schema = ", ".join(f"{c} {'int' if k == pa.int32() else 'long'}" for c, k in zip(out, kinds, strict=True))
+    return rows.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(meet, schema)
+
+
+def _dealt(parts: list[tuple[np.ndarray, ...]], buckets: int, turn: int) -> pa.RecordBatch:
+    """Segments (columns SEGMENT) packed into one row for each bucket of anchors.
+
+    Those that meet another document's here are known to be shared: they go to the buckets in
+    turn, and only a few that stand for them to their own bucket, without strings.  So a
+    passage that the whole corpus has fills no bucket.
+    """
+    anchor, value, doc, at, n, sides = (np.concatenate(x) for x in zip(*parts, strict=True))
+    known, marks, mark_sides = shared_rows(anchor, sides, doc)
+    rows = np.concatenate([np.arange(len(anchor)), marks])
+    strings, sides = np.concatenate([n, np.zeros(len(marks), n.dtype)]), np.concatenate([sides, mark_sides])
+    known = np.concatenate([known, np.zeros(len(marks), bool)])
+    bucket = np.where(known, (np.arange(len(rows)) // 4096 + turn) % buckets, (anchor[rows] % np.uint64(buckets)).astype(np.int64))
+    return packed(bucket, known, SEGMENT, [anchor[rows], value[rows], doc[rows], at[rows], strings, sides])
+
+
+def _shared_segments(texts: DataFrame) -> DataFrame:
+    """(anchor, hash, id, at, n) of every segment that may share a string with another text.
+
+    Segments travel packed by bucket of anchors, once, and a task looks at one bucket at a time.
+    """
+    spark = texts.sparkSession
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), size // BUCKET_BYTES)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts: list[tuple[np.ndarray, ...]] = []
+        gathered = turn = 0
         for batch in batches:
+            ids = batch.column(0).to_numpy()
             for first, data, offsets in byte_parts(batch.column(1)):
-                at, n, anchor, value = segments_of(data, offsets)
+                at, n, anchor, value, sides = segments_of(data, offsets)
                 text = np.searchsorted(offsets, at, "right") - 1
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(anchor.view(np.int64)), pa.array(value.view(np.int64)), batch.column(0).take(pa.array(first + text)),
-                     pa.array((at - offsets[text]).astype(np.int32)), pa.array(n.astype(np.int32))], ["anchor", "hash", "id", "at", "n"],
-                )
+                parts.append((anchor, value, ids[first + text], (at - offsets[text]).astype(np.int32), n.astype(np.int32), sides))
+                gathered += len(at)
+                if gathered >= PACKED:
+                    yield _dealt(parts, buckets, turn)
+                    parts, gathered, turn = [], 0, turn + 1
+        if parts:
+            yield _dealt(parts, buckets, turn)
 
-    return texts.select("id", "text").mapInArrow(cut, "anchor long, hash long, id long, at int, n int")
+    def decide(columns: list[np.ndarray]) -> list[np.ndarray]:
+        kept = shared_rows(columns[0], columns[5], columns[2])[0] & (columns[4] > 0)
+        return [c[kept] for c in columns]
 
+    rows = texts.where("id is not null").select("id", "text").mapInArrow(cut, f"bucket int, known boolean, {', '.join(f'{c} binary' for c in SEGMENT)}")
+    return met_in_buckets(rows, SEGMENT, SEGMENT_TYPES, decide, SEGMENT[:5])
 
-def _strings(places: DataFrame) -> DataFrame:
-    """(string, class, owner, k): the hash of each single string of the segments at `places` (id, text, segments)."""
+
+def not_first(string: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Which rows have a string that a smaller owner has too."""
+    order = np.lexsort((owner, string))
+    s, o = string[order], owner[order]
+    first = np.flatnonzero(np.append(True, s[1:] != s[:-1])) if len(s) else np.empty(0, np.int64)
+    out = np.zeros(len(s), bool)
+    out[order] = o > np.repeat(o[first], np.diff(np.append(first, len(s))))
+    return out
+
+
+def _owned_earlier(places: DataFrame) -> DataFrame:
+    """(class, k): the single strings of the segments at `places` (id, text, segments) that another class has from an earlier document.
+
+    Strings meet packed by bucket.  Of equal ones that stand together only those of the first document go there.
+    """
+    buckets = 16 * int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def dealt(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        string, name, owner, k = (np.concatenate(x) for x in zip(*parts, strict=True))
+        known = not_first(string, owner)
+        bucket = (string.view(np.uint64) % np.uint64(buckets)).astype(np.int64)
+        bucket[known] = np.arange(known.sum()) // 4096 % buckets
+        return packed(bucket, known, STRING, [string, name, owner, k])
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts: list[tuple[np.ndarray, ...]] = []
+        gathered = 0
         for batch in batches:
-            parts: list[tuple[np.ndarray, ...]] = []
             for i in range(batch.num_rows):
                 rows = batch.column(2)[i].values
                 name, at, n = (rows.field(f).to_numpy(zero_copy_only=False) for f in ("class", "at", "n"))
@@ -80,30 +227,36 @@ def _strings(places: DataFrame) -> DataFrame:
                 starts = np.repeat(at, n) + k
                 owner = np.full(len(k), batch.column(0)[i].as_py(), np.int64)
                 parts.append((between(starts, starts + LENGTH).view(np.int64), np.repeat(name, n), owner, k.astype(np.int32)))
-            if parts:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*parts, strict=True)], ["string", "class", "owner", "k"])
+                gathered += len(k)
+                if gathered >= PACKED:
+                    yield dealt(parts)
+                    parts, gathered = [], 0
+        if parts:
+            yield dealt(parts)
+
+    def decide(columns: list[np.ndarray]) -> list[np.ndarray]:
+        later = not_first(columns[0], columns[2])
+        return [c[later] for c in columns]
 
-    return places.select("id", "text", "segments").mapInArrow(split, "string long, class long, owner long, k int")
+    rows = places.select("id", "text", "segments").mapInArrow(split, f"bucket int, known boolean, {', '.join(f'{c} binary' for c in STRING)}")
+    return met_in_buckets(rows, STRING, STRING_TYPES, decide, ["class", "k"])
 
 
 def repeated_ranges(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(id, ranges): for each document with repeats, the starts [first, last] whose strings stand in a document before it."""
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    segments = _segments(texts)
-    shared = stored(segments.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("anchor"), "anchors")
-    places = stored(segments.join(shared, "anchor"), "segments")
+    places = stored(_shared_segments(texts), "segments")
     classes = places.groupBy("anchor", "hash").agg(F.min(F.struct("id", "at", "n")).alias("first"))
     classes = stored(classes.select("anchor", "hash", "first.*", F.monotonically_increasing_id().alias("class")), "classes")
     several = classes.groupBy("anchor").count().where("count > 1").select("anchor")
     compared = classes.join(several, "anchor").groupBy("id").agg(F.collect_list(F.struct("class", "at", "n")).alias("segments"))
     compared = with_lists(compared, "segments")
-    strings = stored(_strings(texts.select("id", F.col("text").cast("binary").alias("text")).join(compared, "id")), "strings")
-    owners = stored(strings.groupBy("string").agg(F.min("owner").alias("low"), F.max("owner").alias("high")).where("low < high").drop("high"), "owners")
     # Strings that another class has from an earlier document; all others belong to the first document of their class.
-    earlier = strings.join(owners, "string").where("low < owner").groupBy("class").agg(F.collect_list(F.struct("k", "low")).alias("earlier"))
+    earlier = _owned_earlier(texts.select("id", F.col("text").cast("binary").alias("text")).join(compared, "id"))
+    earlier = stored(earlier.groupBy("class").agg(F.collect_list("k").alias("earlier")), "earlier")
     owned = stored(classes.join(earlier, "class", "left").select("anchor", "hash", F.col("id").alias("owner"), "earlier"), "owned")
     verdicts = places.join(owned, ["anchor", "hash"]).where((F.col("owner") < F.col("id")) | F.col("earlier").isNotNull())
-    single = F.transform(F.filter("earlier", lambda e: e["low"] < F.col("id")), lambda e: F.struct((F.col("at") + e["k"]).alias("first"), (F.col("at") + e["k"]).alias("last")))
+    single = F.transform("earlier", lambda k: F.struct((F.col("at") + k).alias("first"), (F.col("at") + k).alias("last")))
     whole = F.array(F.struct(F.col("at").alias("first"), (F.col("at") + F.col("n") - 1).alias("last")))
     ranges = verdicts.select("id", F.explode(F.when(F.col("owner") < F.col("id"), whole).otherwise(single)).alias("range"))
     return ranges.groupBy("id").agg(F.collect_list("range").alias("ranges"))
