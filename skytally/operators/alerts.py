@@ -16,6 +16,8 @@ from skytally.functions.sizing import broadcast_if_small
 from skytally.operators.cooldown import fired_events, with_suppressed
 
 RULE_BROADCAST_ROWS = 100_000
+# Up to so many rules are compared with every observation; more are looked up.
+COMPARED_RULES = 64
 
 MATCH_COLUMNS = [
     "doc_id", "seq", "rule_id", "rule_type", "observed_at", "hex", "callsign", "aircraft_type",
@@ -67,15 +69,35 @@ def _lookups(callsign_lengths: Column) -> Column:
     )
 
 
+def _compared(obs: DataFrame, rules: list) -> DataFrame:
+    """Observations with each of a few rules (rule_id, rule_type, _value) that they match."""
+    fields = {
+        "squawk": F.coalesce(strip_ws(F.col("squawk")), F.lit("")),
+        "aircraft_type": F.coalesce(F.upper(strip_ws(F.col("aircraft_type"))), F.lit("")),
+        "callsign": F.upper("callsign"),
+    }
+    meets = {"squawk": lambda c, v: c == v, "aircraft_type": lambda c, v: c == v, "callsign": lambda c, v: F.contains(c, v)}
+    tests = [
+        F.when(meets[r.rule_type](F.col(f"_{r.rule_type}"), F.lit(r._value)), F.struct(F.lit(r.rule_id).cast("bigint").alias("rule_id"), F.lit(r.rule_type).alias("rule_type")))
+        for r in rules if r.rule_type in meets and r._value is not None
+    ]
+    hits = F.array_compact(F.array(*tests)) if tests else F.array().cast("array<struct<rule_id:bigint,rule_type:string>>")
+    return obs.withColumns({f"_{name}": field for name, field in fields.items()}).select("*", F.inline(hits))
+
+
 def match_rules(obs: DataFrame, rules: DataFrame, keep=()) -> DataFrame:
     """One row per (observation, enabled rule) that matches; `keep` carries extra columns.
 
-    Every observation looks up its own few values in the hashed rules, so the
-    work does not grow with the number of rules.
+    A few rules are compared within each observation's row, so only matches
+    become rows.  With more, every observation looks up its own values in the
+    hashed rules, and the work does not grow with their number.
     """
     value = F.when(F.col("rule_type") == "squawk", F.col("rule_value")).otherwise(F.upper("rule_value"))
     live = enabled_rules(rules).select("rule_id", "rule_type", value.alias("_value"))
-    lengths = [r.n for r in live.where("rule_type = 'callsign'").select(F.length("_value").alias("n")).distinct().collect() if r.n is not None]
+    few = live.limit(COMPARED_RULES + 1).collect()
+    if len(few) <= COMPARED_RULES:
+        return _compared(obs, few).select(*MATCH_COLUMNS, *keep)
+    lengths = [r[0] for r in live.where("rule_type = 'callsign' and _value is not null").select(F.length("_value")).distinct().collect()]
     looked_up = obs.select("*", F.inline(_lookups(F.array(*map(F.lit, lengths)).cast("array<int>"))))
     joined = looked_up.join(broadcast_if_small(live, RULE_BROADCAST_ROWS), ["rule_type", "_value"])
     return joined.select(*MATCH_COLUMNS, *keep)

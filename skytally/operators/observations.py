@@ -169,7 +169,8 @@ def approx_distinct_aircraft_daily(obs: DataFrame, rsd: float = 0.01) -> DataFra
     dates whose estimate is at least 100; others are counted exactly from the
     (few) distinct hex values of that date.
     """
-    keyed = obs.where(F.col("hex") != "").select("date", "hex")
+    # Stored once: the estimate and the exact counts read the same rows.
+    keyed = obs.where(F.col("hex") != "").select("date", "hex").checkpoint()
     est = keyed.groupBy("date").agg(F.approx_count_distinct("hex", rsd).alias("est"))
     small_dates = est.where(F.col("est") < 200).select("date")
     exact = (

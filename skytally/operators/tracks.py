@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.ordering import ranked_within
-from skytally.functions.sizing import broadcast_if_small
 
 POSITION_COLUMNS = [
     "callsign", "icao_hex", "lat", "lon", "altitude", "on_ground", "track", "ground_speed",
@@ -87,14 +86,14 @@ def track_arrays(points: DataFrame) -> DataFrame:
 def latest_documents(documents: DataFrame, as_of) -> DataFrame:
     """Per receiver, the valid document with the greatest (observed_at, doc_id) not after as_of."""
     asof = _ts(as_of)
-    latest = (
+    # Whole documents go through the aggregation, one per receiver and task, so they are parsed once.
+    columns = ["doc_id", "receiver_id", "observed_at", "valid", "aircraft"]
+    return (
         documents.where(F.col("valid") & (F.col("observed_at") <= asof))
         .groupBy("receiver_id")
-        .agg(F.max(F.struct("observed_at", "doc_id")).alias("_m"))
-        .select(F.col("_m.doc_id").alias("doc_id"))
+        .agg(F.max_by(F.struct(*columns), F.struct("observed_at", "doc_id")).alias("_latest"))
+        .select("_latest.*")
     )
-    # One document per receiver: broadcast after a size check.
-    return documents.join(broadcast_if_small(latest), "doc_id", "left_semi")
 
 
 def attach_tracks(latest_obs: DataFrame, tracks: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skytally.functions.sizing import spread, spread_partitions
 from skytally.operators import observations as O
 from skytally.operators import sightings as S
+from skytally.operators.traffic import on_day
 from skytally.plans import store
 from skytally.plans.settings import DEFAULT_TZ
 from skytally.sources import snapshots as snap
@@ -70,9 +71,10 @@ class Inputs:
         stored = store.read_days(self.spark, self.sightings_table, S.PARTIAL_SCHEMA)
         return S.finalize(stored.where("callsign is not null"), skip_nulls)
 
-    def shared_sightings(self, skip_nulls: bool = False) -> DataFrame:
+    def shared_sightings(self, skip_nulls: bool = False, day=None) -> DataFrame:
         """Sightings written once to the checkpoint folder, for reports that read them in
-        several branches (each branch would otherwise re-parse every snapshot)."""
-        if self.has_sightings():
-            return self.sightings(skip_nulls)
-        return self.sightings(skip_nulls).checkpoint(eager=True)
+        several branches (each branch would otherwise re-parse every snapshot); only those of `day` if given."""
+        rows = self.sightings(skip_nulls)
+        if day is not None:
+            rows = on_day(rows, day)
+        return rows if self.has_sightings() else rows.checkpoint(eager=True)

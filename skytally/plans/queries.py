@@ -218,12 +218,12 @@ def flights_for_day(spark: SparkSession, folder: str, day: str = DEFAULT_DAY, tz
 
 def flights_by_type(spark: SparkSession, folder: str, day: str = DEFAULT_DAY, tz: str = DEFAULT_TZ, n: int = 10) -> DataFrame:
     """Drill-down per top aircraft type."""
-    return FL.flights_by_type(Inputs(spark, folder, tz).shared_sightings(), _cache(spark, folder), day, n)
+    return FL.flights_by_type(Inputs(spark, folder, tz).shared_sightings(day=day), _cache(spark, folder), day, n)
 
 
 def flights_by_airline(spark: SparkSession, folder: str, day: str = DEFAULT_DAY, tz: str = DEFAULT_TZ, n: int = 10) -> DataFrame:
     """Drill-down per top airline."""
-    return FL.flights_by_airline(Inputs(spark, folder, tz).shared_sightings(), _cache(spark, folder), day, n)
+    return FL.flights_by_airline(Inputs(spark, folder, tz).shared_sightings(day=day), _cache(spark, folder), day, n)
 
 
 def airport_movements(spark: SparkSession, folder: str, day: str = DEFAULT_DAY, tz: str = DEFAULT_TZ) -> DataFrame:
@@ -238,7 +238,7 @@ def top_airports(spark: SparkSession, folder: str, day: str = DEFAULT_DAY, tz: s
 
 def flights_by_airport(spark: SparkSession, folder: str, day: str = DEFAULT_DAY, tz: str = DEFAULT_TZ, n: int = 10) -> DataFrame:
     """Drill-down per top airport."""
-    return FL.flights_by_airport(Inputs(spark, folder, tz).shared_sightings(), _cache(spark, folder), day, n)
+    return FL.flights_by_airport(Inputs(spark, folder, tz).shared_sightings(day=day), _cache(spark, folder), day, n)
 
 
 def route_pairs_top(spark: SparkSession, folder: str, day: str = DEFAULT_DAY, tz: str = DEFAULT_TZ, n: int = 10) -> DataFrame:

@@ -11,6 +11,7 @@ from skytally.operators import observations as O
 from skytally.operators import rules as RU
 from skytally.operators.cooldown import LONG_AGO, fired_events, fired_in_bucket, with_suppressed
 from skytally.sources import snapshots as snap
+from skytally.sources.tables import read_table
 from tests.builders import T0, aircraft, docs_df, history_df, rules_df, snapshot, ts
 from skytally.schemas import TABLES
 
@@ -160,3 +161,11 @@ def test_sent_push_only_with_receipt(spark):
     receipts = spark.createDataFrame([("1|abc123|2026-03-10 12:00:00",)], "dedup_key STRING")
     got = sorted((r.triggered_at, r.sent_push) for r in AL.mark_delivered(hist, receipts).collect())
     assert got == [(ts(0), True), (ts(40), False)]
+
+
+def test_few_rules_and_many_match_alike(spark, odd_dir, monkeypatch):
+    documents = snap.documents(read_table(spark, odd_dir, "snapshot_docs"))
+    obs, rules = O.parse_observations(documents), read_table(spark, odd_dir, "alert_rules")
+    compared = sorted(map(str, AL.match_rules(obs, rules).collect()))
+    monkeypatch.setattr(AL, "COMPARED_RULES", 0)
+    assert compared and sorted(map(str, AL.match_rules(obs, rules).collect())) == compared
