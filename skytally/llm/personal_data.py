@@ -30,6 +30,7 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
 SOCIAL = re.compile(r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])")
 SECRET = re.compile(r"(?<![A-Za-z0-9])(?:AKIA[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36,}|sk-[A-Za-z0-9_-]{20,}|xox[abprs]-[A-Za-z0-9-]{10,})(?![A-Za-z0-9])")
+SECRET_STARTS = ("AKIA", "ghp_", "gho_", "ghu_", "ghs_", "ghr_", "sk-", "xoxa-", "xoxb-", "xoxp-", "xoxr-", "xoxs-")
 DIGIT = re.compile("[0-9]")
 
 #: Score of a confirmed span before its context is read, and words before it that speak for or against it.
@@ -89,7 +90,10 @@ def find_spans(text: str) -> list[Span]:
             if 14 <= len(digits := _digits(m[0])) <= 19 and luhn(digits):
                 found.append(Span("card", *m.span(), 1.0))
         found += [Span("phone", *m.span(), 1.0) for m in PHONE.finditer(text) if 10 <= len(_digits(m[0])) <= 15]
-    for kind, pattern, valid in (("iban", IBAN, mod97), ("social", SOCIAL, bool), ("secret", SECRET, bool)):
+    checked = [("iban", IBAN, mod97), ("social", SOCIAL, bool)] if DIGIT.search(text) else []
+    if any(start in text for start in SECRET_STARTS):
+        checked.append(("secret", SECRET, bool))
+    for kind, pattern, valid in checked:
         for m in pattern.finditer(text):
             if valid(m[0]):
                 before = text[max(0, m.start() - CONTEXT_CHARS) : m.start()]
