@@ -154,12 +154,42 @@ def test_notices_count_as_lost_text(spark):
 
 
 def test_mix_meets_its_targets(spark):
-    rows = [(i, "w " * (1 + i * 7 % 40), f"s{i % 4}" if i % 9 else None) for i in range(3000)]
-    plan = mixing.mix_plan(spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas()
-    assert len(plan) == 3000 and plan.copies.between(0, 2).all()
-    taken = (plan.copies * plan["size"]).groupby(plan.target).sum()
-    assert (abs(taken / taken.index - 1) < 0.02).all()
-    assert abs(plan.groupby("source_size").target.first().sum() / plan["size"].sum() - 1.5) < 1e-9
+    rng = random.Random(4)
+    # One document holds a third of source s1; the rest vary a lot in length.
+    sizes = [int(1 + rng.paretovariate(1.2) * 5) % 900 + 1 for _ in range(3000)]
+    rows = [(i, "w " * n, f"s{i % 4}" if i % 9 else None) for i, n in enumerate(sizes)]
+    rows.append((9999, "w " * (sum(n for i, n in enumerate(sizes) if i % 4 == 1 and i % 9) // 2), "s1"))
+    odd = [(-1, None, "s1"), (-2, "", None), (-3, " \n", "wordless")]
+    docs = spark.createDataFrame(rows + odd, "doc_id long, text string, source string")
+    plan = mixing.mix_plan(docs).toPandas().set_index("doc_id")
+    assert len(plan) == len(rows) + 3 and plan.copies.between(0, 2).all()
+    assert (plan.loc[[-1, -2, -3], ["size", "copies"]] == 0).all(axis=None)
+    plan["source"] = {r[0]: str(r[2]) for r in rows + odd}
+    assert abs(plan.groupby("source").target.first().sum() / plan["size"].sum() - 1.5) < 1e-9
+    for _, part in plan[plan["size"] > 0].groupby("source"):
+        target = part.target.iloc[0]
+        assert abs((part.copies * part["size"]).sum() / target - 1) < 0.01
+    again = mixing.mix_plan(docs.repartition(5)).toPandas().set_index("doc_id")
+    assert (again.copies == plan.copies.reindex(again.index)).all()
+    assert mixing.mix_plan(docs.limit(0)).isEmpty()
+
+
+def test_rates_are_tilted_by_size(spark):
+    rng = np.random.default_rng(2)
+    sizes = {"up": 1 + rng.choice(400, 50, replace=False), "down": 1 + rng.choice(400, 50, replace=False), "full": np.array([3, 5]), "none": np.array([4])}
+    goals = {"up": 1.4 * float(sizes["up"].sum()), "down": 0.2 * float(sizes["down"].sum()), "full": 99.0, "none": -1.0}
+    cells = spark.createDataFrame([(m, int(x), 1) for m, xs in sizes.items() for x in xs], "mark string, size long, n long")
+    got = mixing.balanced(cells, spark.createDataFrame(list(goals.items()), "mark string, goal double")).toPandas()
+    for mark, part in got.groupby("mark"):
+        x = part["size"].to_numpy()
+        if mark in ("full", "none"):
+            assert (part.rate == (2_000_000 if mark == "full" else 0)).all()
+            continue
+        low, high = -1.0, 1.0  # plain halving
+        for _ in range(80):
+            tilt = (low + high) / 2
+            low, high = (tilt, high) if (x * np.minimum(2, np.exp(np.minimum(tilt * x, 1)))).sum() < goals[mark] else (low, tilt)
+        assert np.allclose(part.rate / 1e6, np.minimum(2, np.exp(np.minimum(low * x, 1))), atol=2e-3)
 
 
 def test_benchmark_items_are_found_whole_and_edited(spark, docs):
