@@ -107,7 +107,7 @@ def balanced(cells: DataFrame, goals: DataFrame, most: int = MOST) -> DataFrame:
             break
     rate = F.exp(F.least(F.col("tilt") * F.col("size"), F.lit(top)))
     return cells.join(state.select("mark", "tilt"), "mark", "left").select(
-        "mark", "size", "n", F.coalesce(F.round(rate * UNIT), F.lit(0)).cast("long").alias("rate"))
+        "mark", "size", "n", F.when(F.col("tilt").isNotNull(), F.round(rate * UNIT)).otherwise(0).cast("long").alias("rate"))
 
 
 def rounded(cells: DataFrame) -> DataFrame:
