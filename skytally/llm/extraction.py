@@ -3,7 +3,8 @@
 The text of a page hangs under paths from its root to its leaves. Paths of articles
 hold long text with much punctuation; those of menus, notices and adverts don't. Per
 path, both measures are added up, smoothed over neighbouring paths, fused and compared
-with a threshold. The smallest part of the page around all chosen paths is the article.
+with a threshold. The part of the page that holds most of the text on the chosen paths is
+the article. Parts that are notices, adverts or comments by their names are taken out before.
 """
 
 from __future__ import annotations
@@ -47,6 +48,9 @@ PUNCTUATION = re.compile(r"[.,;:!?…。，！？]")
 
 #: A path is content when its fused measure reaches this share of the mean over all paths.
 THRESHOLD = 0.5
+#: The article's element holds at least this share of the text on content paths around it.
+MOST_TEXT = 0.5
+HEADING = re.compile(r"(?:\A|/)h[1-6](?:/|\Z)")
 
 
 class Block(NamedTuple):
@@ -148,35 +152,52 @@ def content_paths(blocks: list[Block]) -> set[str]:
     return {p for p, x in zip(paths, fused, strict=True) if x >= least}
 
 
+def content_node(blocks: list[Block]) -> tuple[int, ...]:
+    """The element that holds the article, as the elements from the root down to it.
+
+    From the root, the way leads into the child that has most of the text on content paths.
+    It ends where no child has most of it, where another child has text on the same paths
+    (sections and paragraphs belong together), at an article element, and above a lone
+    paragraph with a heading beside it.
+    """
+    chosen = content_paths(blocks)
+    inside, top = blocks, ()
+    while True:
+        depth = len(top)
+        text: dict[int, int] = {}
+        for b in inside:
+            if b.path in chosen and len(b.nodes) > depth:
+                text[b.nodes[depth]] = text.get(b.nodes[depth], 0) + len(b.text)
+        best = max(text, key=lambda n: text[n], default=None)
+        if best is None or text[best] < MOST_TEXT * sum(len(b.text) for b in inside if b.path in chosen):
+            return top
+        below = [b for b in inside if len(b.nodes) > depth and b.nodes[depth] == best]
+        paths = {b.path for b in below} & chosen
+        if sum(b.path in paths for b in inside) > sum(b.path in paths for b in below):
+            return top
+        if len(below) == 1 and any(HEADING.search(b.path) for b in inside):
+            return top
+        inside, top = below, (*top, best)
+        if below[0].path.split("/", depth + 1)[depth] == "article":
+            return top
+
+
 def main_text(page: str | None) -> str:
     """The article of a page: all its blocks in order, joined by one space; empty for a null or empty page."""
     blocks = [b for b in blocks_of(page or "") if not b.other]
-    chosen = content_paths(blocks)
-    best = [b for b in blocks if b.path in chosen]
-    if not best:
-        return ""
-    # An article element around the chosen paths is the article, whole.
-    for name in ("article", "main"):
-        tops = {b.nodes[: b.path.split("/").index(name) + 1] for b in best if name in b.path.split("/")}
-        if tops:
-            return " ".join(b.text for b in blocks if any(b.nodes[: len(t)] == t for t in tops))
-    shared = 0
-    while all(len(b.nodes) > shared and b.nodes[shared] == best[0].nodes[shared] for b in best):
-        shared += 1
-    top = best[0].nodes[:shared]
-    if len(best) == 1 and len(top) > 1:  # one paragraph: what holds it also has its heading and short lines
-        top = top[:-1]
+    top = content_node(blocks)
     return " ".join(b.text for b in blocks if b.nodes[: len(top)] == top)
 
 
 def extracted_text(pages: DataFrame, page: str = "html") -> DataFrame:
     """The other columns of `pages`, then text (empty if none) and n_chars.
 
-    Columns called text or n_chars must not be among the others; select what to keep first.
+    Columns of `pages` that are called text or n_chars are replaced. An empty table gives an empty one.
     """
-    kept = pages.drop(page)
-    names = kept.columns
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema), "text string", "n_chars long"])
+    kept = [f for f in pages.schema if f.name.lower() not in (page.lower(), "text", "n_chars")]
+    # Names of our own on the way: Python stages don't take column names with dots.
+    names = [f"c{k}" for k in range(len(kept))]
+    schema = ", ".join([*(f"{n} {f.dataType.simpleString()}" for n, f in zip(names, kept, strict=True)), "text string", "n_chars long"])
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -185,4 +206,5 @@ def extracted_text(pages: DataFrame, page: str = "html") -> DataFrame:
                 [*batch.columns[:-1], pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())], [*names, "text", "n_chars"]
             )
 
-    return pages.select(*(F.col(f"`{n}`") for n in names), F.col(page)).mapInArrow(extract, schema)
+    rows = pages.select(*(F.col(f"`{f.name}`").alias(n) for n, f in zip(names, kept, strict=True)), F.col(page).alias("page"))
+    return rows.mapInArrow(extract, schema).toDF(*(f.name for f in kept), "text", "n_chars")

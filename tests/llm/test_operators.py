@@ -228,6 +228,37 @@ def test_main_text_of_pages():
     assert extraction.main_text(None) == extraction.main_text("<script>var a='</p>'</script>") == ""
 
 
+def test_tag_paths_find_articles_without_telling_names(monkeypatch):
+    menu = "<div><ul>" + "".join(f"<li><a href='/{k}'>Entry {k}</a></li>" for k in range(9)) + "</ul></div>"
+    parts = "".join(f"<p>Part {k} is a sentence, with a comma; and another one.</p>" for k in range(6))
+    around = "<body>" + menu + "<div>Buy this, now.</div>{}<div>All rights, and so on.</div></body>"
+    want = " ".join(["Head", *(f"Part {k} is a sentence, with a comma; and another one." for k in range(6))])
+    pages = [
+        around.format(f"<div><h1>Head</h1>{parts}</div>"),
+        around.format(f"<div><div><h2>Head</h2>{parts[: len(parts) // 2]}</div><div>{parts[len(parts) // 2 :]}</div></div>"),
+        around.format(f"<table><tr><td><h1>Head</h1>{parts}</td></tr></table>"),
+    ]
+    assert [extraction.main_text(p) for p in pages] == [want] * 3
+    one = "<p>A lone paragraph, which is long enough; it says a few things, and then it ends. That is all, really.</p>"
+    assert extraction.main_text(around.format(f"<div><h1>Head</h1>{one}</div>")) == "Head " + one[3:-4]
+    # Comments that outweigh the article are taken out by name.
+    remarks = f"<div class='comments'>{parts * 5}</div>"
+    assert extraction.main_text(around.format(f"<div><h1>Head</h1>{parts}</div>{remarks}")) == want
+    # Without the choice of paths, the rest of the page comes along.
+    monkeypatch.setattr(extraction, "content_paths", lambda blocks: set())
+    assert all(extraction.main_text(p) != want for p in pages)
+
+
+def test_extracted_text_keeps_other_columns(spark):
+    long = "<div>" + "<p>Yes, it is long.</p>" * 20_000 + "</div>"
+    pages = spark.createDataFrame([(1, "<p>One.</p>", "old", 5), (2, None, None, None), (3, "", "x", 1), (1, "<p>One.</p>", "old", 5), (4, long, "", 0)],
+                                  "id long, html string, Text string, `a.b` int")
+    got = extraction.extracted_text(pages)
+    assert got.columns == ["id", "a.b", "text", "n_chars"]
+    assert sorted((r.id, r.text[:4], r.n_chars) for r in got.collect()) == [(1, "One.", 4), (1, "One.", 4), (2, "", 0), (3, "", 0), (4, "Yes,", 17 * 20_000 - 1)]
+    assert extraction.extracted_text(pages.limit(0)).isEmpty()
+
+
 def test_only_invisible_elements_are_left_out():
     page = "<div {}><p>Long, good text; with marks, and more.</p><p>More of it, here.</p></div>"
     want = "Long, good text; with marks, and more. More of it, here."
