@@ -14,6 +14,7 @@ from skytally.operators import alerts as AL
 from skytally.operators import encounters as EN
 from skytally.operators import flights as FL
 from skytally.operators import legs as LG
+from skytally.operators import minutes as MI
 from skytally.operators import observations as O
 from skytally.operators import receivers as RX
 from skytally.operators import routes as RT
@@ -503,6 +504,11 @@ def flight_legs(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ, minutes:
     return LG.flight_legs(Inputs(spark, folder, tz).accepted(), tz, minutes)
 
 
+def minute_tracks(spark: SparkSession, folder: str, minutes: int = 30) -> DataFrame:
+    """Where every aircraft was at each whole minute of its flights, over all receivers, for replays and comparisons."""
+    return MI.minute_tracks(Inputs(spark, folder).accepted(), minutes)
+
+
 def close_encounters(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ, miles: float = 5.0, feet: int = 1000) -> DataFrame:
     """Pairs of aircraft that came close to each other in the air, per day."""
     entries = Inputs(spark, folder, tz).accepted().select(*EN.ENTRY).checkpoint()

@@ -7,6 +7,7 @@ import random
 
 from skytally.operators.encounters import close_encounters
 from skytally.operators.legs import flight_legs, partial_legs
+from skytally.operators.minutes import minute_tracks
 from skytally.operators.routes import route_plausibility
 from tests.builders import T0, cache_df, ts
 
@@ -84,3 +85,23 @@ def _cache_row(origin, destination):
     from skytally.schemas import TABLES
 
     return tuple(values[f.split()[0]] for f in TABLES["route_cache"].split(", "))
+
+
+def test_minutes_lie_on_the_line_between_observations(spark):
+    df = seen(spark, [
+        (1, 0, 1, 0.5, "aaa", 1000, 50.0, 179.0), (9, 0, 2, 0.5, "aaa", 9000, 0.0, 0.0),  # the same second: the first one counts
+        (2, 0, 1, 2.5, "aaa", 2000, 52.0, -179.0), (3, 0, 1, 4, "aaa", None, 53.0, 180.0), (4, 0, 1, 4.5, "aaa", 1, 53.0, 180.0),
+        (5, 0, 1, 34.75, "aaa", 1, 60.0, 170.0),  # after a silence of more than half an hour
+        (6, 0, 1, 35.25, "aaa", 3, 60.0, 170.0), (7, 0, 1, 10.1, "bbb", 1, 1.0, 1.0), (8, 0, 1, 10.9, "bbb", 1, 1.0, 1.0),
+    ])
+    got = [((r.minute - T0).seconds // 60, r.lat, r.lon, r.altitude, r.span_seconds) for r in minute_tracks(df).orderBy("minute").collect()]
+    assert got == [(1, 50.5, 179.5, 1250.0, 120), (2, 51.5, -179.5, 1750.0, 120), (3, 52 + 1 / 3, -179 - 1 / 3, None, 90),
+                   (4, 53.0, -180.0, None, 0), (35, 60.0, 170.0, 2.0, 30)]
+
+
+def test_minutes_run_over_hours_and_midnight(spark):
+    # Seen every 30 minutes, half a minute off the clock, for 20 hours.
+    df = seen(spark, [(i, 0, 1, 30 * i + 0.5, "aaa", i, 50.0, 10.0) for i in range(41)])
+    got = minute_tracks(df).orderBy("minute").collect()
+    assert [(r.minute, r.span_seconds) for r in got] == [(ts(m), 1800) for m in range(1, 1201)]
+    assert minute_tracks(df.limit(0)).isEmpty()
