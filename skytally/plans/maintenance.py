@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.operators import alerts as AL
+from skytally.operators import route_history as RH
 from skytally.operators import routes as RT
 from skytally.operators import rules as RU
 from skytally.operators import sightings as S
@@ -67,6 +68,30 @@ def look_up_once(spark: SparkSession, stale: DataFrame, look_up: Callable[[DataF
     return stale.select("callsign").join(latest, "callsign", "left").select("callsign", "a.*")
 
 
+# ------------------------------------------------------------ route history
+
+
+def read_route_days(spark: SparkSession, table: str) -> DataFrame:
+    """The days on which a stored route began, the newest row of each callsign and day."""
+    rows = store.read_batches(spark, table, RH.HISTORY_SCHEMA)
+    columns = [c for c in rows.columns if c not in ("callsign", "since", "batch_id")]
+    newest = rows.groupBy("callsign", "since").agg(F.max_by(F.struct(*columns), "batch_id").alias("r"))
+    return newest.select("callsign", "since", "r.*")
+
+
+def store_route_history(spark: SparkSession, days: DataFrame, table: str) -> None:
+    """Add to the history in `table` the routes that changed; what it holds already is not written again.
+
+    `days` holds each callsign's last reply per day. A stored day whose last reply came later
+    is written anew. `route_history.route_periods(read_route_days(...))` gives the periods.
+    """
+    held = read_route_days(spark, table)
+    known = held.select("callsign", "since", F.struct(*RH.ROUTE).alias("_held"))
+    rows = RH.with_change(days).join(known, ["callsign", "since"], "left")
+    new = F.when(F.col("_held").isNull(), F.col("changed")).otherwise(~F.col("_held").eqNullSafe(F.struct(*RH.ROUTE)))
+    store.write_batch(rows.where(new).drop("_held", "changed"), table, store.last_batch(spark, table) + 1)
+
+
 # ------------------------------------------------------------ push receipts
 
 QUEUED_SCHEMA = f"{TABLES['alert_history']}, dedup_key STRING, date DATE"

@@ -17,6 +17,7 @@ from skytally.operators import legs as LG
 from skytally.operators import minutes as MI
 from skytally.operators import observations as O
 from skytally.operators import receivers as RX
+from skytally.operators import route_history as RH
 from skytally.operators import routes as RT
 from skytally.operators import rules as RU
 from skytally.operators import sightings as S
@@ -24,7 +25,7 @@ from skytally.operators import tracks as TK
 from skytally.operators import traffic as TR
 from skytally.plans import store
 from skytally.plans.inputs import Inputs
-from skytally.plans.maintenance import look_up_once
+from skytally.plans.maintenance import look_up_once, store_route_history
 from skytally.plans.settings import DEFAULT_AS_OF, DEFAULT_DAY, DEFAULT_TZ
 from skytally.sources import snapshots as snap
 
@@ -518,3 +519,14 @@ def close_encounters(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ, mil
 def route_plausibility(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ) -> DataFrame:
     """Cached routes against where the flights were seen, to find wrong ones."""
     return RT.route_plausibility(Inputs(spark, folder, tz).accepted(), _cache(spark, folder))
+
+
+def routes_as_known(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ, history: str | None = None) -> DataFrame:
+    """Every flight with the route known on its day, so that later lookups don't rewrite old reports.
+
+    The routes that changed since the last run are added to the table `history`.
+    """
+    i = Inputs(spark, folder, tz)
+    days = RH.daily_routes(RT.parse_route_replies(i.table("route_replies")), tz).checkpoint()
+    store_route_history(spark, days, history or store.run_folder(spark, "route_history"))
+    return RH.routes_as_known(i.sightings(), days)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
 from skytally.operators import alerts as AL
 from skytally.operators import observations as O
+from skytally.operators import route_history as RH
 from skytally.operators import sightings as S
 from skytally.plans import maintenance as M
 from skytally.plans import store
@@ -101,3 +103,27 @@ def test_receipts_count_whenever_they_come_and_only_once(spark):
     assert M.record_receipts(spark, receipts(keys[1]), table) == 0
     assert [r.sent_push for r in M.queued_alerts(spark, table).orderBy("triggered_at").collect()] == [False, True, True]
     assert store.read_days(spark, table, M.QUEUED_SCHEMA).where("dedup_key is null and not sent_push").count() == 1
+
+
+def test_route_history_writes_changes_only(spark, tmp_path):
+    table = str(tmp_path / "routes")
+
+    def days(*rows):  # (day, reply_id, origin)
+        return spark.createDataFrame([("CS1", dt.date(2026, 3, d), r, dt.datetime(2026, 3, d, 12), o is not None, o, "BER") for d, r, o in rows], RH.HISTORY_SCHEMA)
+
+    def periods():
+        found = RH.route_periods(M.read_route_days(spark, table)).orderBy("since").collect()
+        return [(r.since.day, r.until and r.until.day, r.origin_iata) for r in found]
+
+    def written():
+        last = store.last_batch(spark, table)
+        return store.read_pieces(spark, table, RH.HISTORY_SCHEMA, last - 1).count()
+
+    first = [(1, 1, "MUC"), (2, 2, "MUC"), (3, 3, "FRA")]
+    M.store_route_history(spark, days(*first), table)
+    assert (written(), periods()) == (2, [(1, 3, "MUC"), (3, None, "FRA")])
+    M.store_route_history(spark, days(*first), table)
+    assert written() == 0
+    # A later reply of the third day takes the change back; a failed one clears the route.
+    M.store_route_history(spark, days(*first[:2], (3, 4, "MUC"), (5, 5, None)), table)
+    assert (written(), periods()) == (2, [(1, 5, "MUC"), (5, None, None)])
