@@ -225,3 +225,17 @@ def test_route_changes_do_not_grow_with_the_cache(spark):
     written = J.store.read_batches(spark, t.route_cache, TABLES["route_cache"]).collect()
     assert sorted((r.batch_id, r.callsign) for r in written) == [(0, "NEW1"), (1, "NEW2")]
     assert J.read_route_cache(spark, t, ref).count() == 52
+
+
+def test_seen_paths_are_kept_without_python(spark, sf0001):
+    plan = J.delivery_flags(delivery_stream(spark, sf0001))._jdf.queryExecution().analyzed().toString()
+    assert "Aggregate [path" in plan and "Pandas" not in plan
+
+
+def test_a_batch_in_memory_is_smaller_than_its_bodies(spark, sf0001):
+    docs = read_table(spark, sf0001, "snapshot_docs").withColumn("replaces", F.lit(None).cast("long"))
+    entries = J.aircraft_entries(docs).persist()
+    assert entries.where("coalesce(seq, 0) = 0").count() == docs.count()
+    held = int(entries.select("*")._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    entries.unpersist()
+    assert 0 < held < docs.agg(F.sum(F.length("body"))).first()[0]
