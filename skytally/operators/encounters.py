@@ -1,54 +1,79 @@
 """Close encounters: pairs of aircraft of one snapshot that are near each other in the air.
 
-The earth is covered with cells as high as the distance that counts as close, in rows whose
-cells are wide enough at their latitude.  An aircraft is compared only with those in its own
-and the neighbouring cells, so the pairs looked at grow with the traffic, not its square.
+The aircraft of a snapshot are put in order of latitude, and each is compared only with those
+that follow within the distance that counts as close.  A snapshot's aircraft stay together, so
+each is moved once, however many neighbours it has.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.columns import EARTH_RADIUS_NM, haversine_nm, local_date
 
-ENTRY = ["doc_id", "receiver_id", "observed_at", "hex", "altitude", "lat", "lon"]
+AIRCRAFT = ["hex", "altitude", "lat", "lon"]
+_AIRCRAFT_TYPE = "STRUCT<hex: STRING, altitude: INT, lat: DOUBLE, lon: DOUBLE>"
 
 
-def _cells_around(row: Column, angle: float, height: float) -> Column:
-    """Number of cells in a row of latitude: each as wide as the longest close distance from this row or the next ones."""
-    farthest = F.least(F.greatest(F.abs((row + 2) * height), F.abs((row - 1) * height)), F.lit(90.0))
-    across = F.sin(F.lit(angle / 2)) / F.cos(F.radians(farthest))
-    width = F.when(across < 1, F.degrees(2 * F.asin(across)) * 1.001)
-    return F.greatest(F.coalesce(F.floor(360 / width), F.lit(1)), F.lit(1))
+def _near_pairs_fn(miles: float, feet: int):
+    """Pairs of each snapshot's aircraft that may be close; a slight excess is left to the exact test.
 
+    Built by a factory so the function ships to executors by value.
+    """
+    angle = miles / EARTH_RADIUS_NM
+    band = math.degrees(angle) * 1.001
+    most = math.sin(min(angle, math.pi) / 2) ** 2 * 1.001
 
-def _cell(row: Column, lon: Column, cells: Column, shift: int = 0) -> Column:
-    """(row, column) of a longitude in a row; columns go around the earth."""
-    column = F.floor((lon + 180) / 360 * cells) + shift
-    return F.struct(row.alias("row"), F.pmod(column, cells).alias("column"))
+    def near_pairs(batches):
+        for batch in batches:
+            lists = batch.column("aircraft")
+            aircraft = lists.flatten()
+            snapshot = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
+            lat, lon, altitude = (aircraft.field(c).to_numpy(zero_copy_only=False) for c in ("lat", "lon", "altitude"))
+            order = np.lexsort((lat, snapshot))
+            snapshot, lat, lon, altitude = snapshot[order], lat[order], np.radians(lon[order]), altitude[order].astype("int64")
+            phi = np.radians(lat)
+            first, step = np.arange(len(order)), 0
+            while len(first):
+                step += 1
+                first = first[first + step < len(order)]
+                # Who is out of reach of one aircraft is followed only by others out of reach.
+                first = first[(snapshot[first] == snapshot[first + step]) & (lat[first + step] - lat[first] <= band)]
+                other = first + step
+                part = np.sin((phi[other] - phi[first]) / 2) ** 2
+                part += np.cos(phi[first]) * np.cos(phi[other]) * np.sin((lon[other] - lon[first]) / 2) ** 2
+                near = (part <= most) & (np.abs(altitude[other] - altitude[first]) < feet)
+                if near.any():
+                    rows = pa.array(snapshot[first[near]])
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column("receiver_id").take(rows), batch.column("observed_at").take(rows),
+                         aircraft.take(pa.array(order[first[near]])), aircraft.take(pa.array(order[other[near]]))],
+                        names=["receiver_id", "observed_at", "x", "y"])
+
+    return near_pairs
 
 
 def close_encounters(accepted: DataFrame, tz: str, miles: float = 5.0, feet: int = 1000) -> DataFrame:
     """Per pair of aircraft and local day, how often and how closely they met: below `miles` nautical miles and `feet` feet apart.
 
-    Aircraft without an address or altitude take no part.  Read `accepted` from a stored
-    table: both sides of the join use it.
+    Aircraft without an address or altitude take no part.
     """
-    angle = miles / EARTH_RADIUS_NM
-    height = math.degrees(angle) * 1.001
-    entries = accepted.where((F.col("hex") != "") & F.col("altitude").isNotNull()).select(*ENTRY)
-    row = F.floor(F.col("lat") / height)
-    home = _cell(row, F.col("lon"), _cells_around(row, angle, height))
-    around = F.array_distinct(F.array(*(
-        _cell(row + up, F.col("lon"), _cells_around(row + up, angle, height), shift) for up in (-1, 0, 1) for shift in (-1, 0, 1))))
-    a = entries.select("doc_id", "receiver_id", "observed_at", home.alias("cell"), *(F.col(c).alias(f"{c}_a") for c in ("hex", "altitude", "lat", "lon")))
-    b = entries.select("doc_id", F.explode(around).alias("cell"), *(F.col(c).alias(f"{c}_b") for c in ("hex", "altitude", "lat", "lon")))
+    entries = accepted.where((F.col("hex") != "") & F.col("altitude").isNotNull())
+    snapshots = entries.groupBy("doc_id", "receiver_id", "observed_at").agg(F.collect_list(F.struct(*AIRCRAFT)).alias("aircraft"))
+    pairs = snapshots.drop("doc_id").mapInArrow(
+        _near_pairs_fn(miles, feet), f"receiver_id BIGINT, observed_at TIMESTAMP, x {_AIRCRAFT_TYPE}, y {_AIRCRAFT_TYPE}")
+    ordered = F.col("x.hex") < F.col("y.hex")
+    pairs = pairs.where("x.hex != y.hex").select(
+        "receiver_id", "observed_at", F.when(ordered, F.col("x")).otherwise(F.col("y")).alias("a"),
+        F.when(ordered, F.col("y")).otherwise(F.col("x")).alias("b"))
+    pairs = pairs.select("receiver_id", "observed_at", *(F.col(f"{s}.{c}").alias(f"{c}_{s}") for s in "ab" for c in AIRCRAFT))
     apart = F.abs(F.col("altitude_a") - F.col("altitude_b"))
-    pairs = a.join(b, ["doc_id", "cell"]).where((F.col("hex_a") < F.col("hex_b")) & (apart < feet))
-    pairs = pairs.withColumn("distance", haversine_nm("lat_a", "lon_a", "lat_b", "lon_b")).where(F.col("distance") < miles)
+    pairs = pairs.withColumn("distance", haversine_nm("lat_a", "lon_a", "lat_b", "lon_b")).where((F.col("distance") < miles) & (apart < feet))
     return pairs.groupBy("hex_a", "hex_b", local_date("observed_at", tz).alias("date")).agg(
         F.count("*").alias("pairs"), F.countDistinct("receiver_id").alias("receivers"),
         F.min("observed_at").alias("first_at"), F.max("observed_at").alias("last_at"),

@@ -512,8 +512,7 @@ def minute_tracks(spark: SparkSession, folder: str, minutes: int = 30) -> DataFr
 
 def close_encounters(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ, miles: float = 5.0, feet: int = 1000) -> DataFrame:
     """Pairs of aircraft that came close to each other in the air, per day."""
-    entries = Inputs(spark, folder, tz).accepted().select(*EN.ENTRY).checkpoint()
-    return EN.close_encounters(entries, tz, miles, feet)
+    return EN.close_encounters(Inputs(spark, folder, tz).accepted(), tz, miles, feet)
 
 
 def route_plausibility(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ) -> DataFrame:

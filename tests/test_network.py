@@ -63,6 +63,16 @@ def test_encounters_equal_a_pair_loop_everywhere(spark):
     assert len({k for k in expected}) > 100
 
 
+def test_encounters_move_each_aircraft_once(spark):
+    rows = [(1, "a", 0, 50.0, 8.0), (1, "b", 0, 50.01, 8.0)]
+    entries = spark.createDataFrame(rows, "doc_id long, hex string, altitude int, lat double, lon double").selectExpr(
+        "*", "1L as receiver_id", "timestamp'2026-03-02' as observed_at")
+    met = close_encounters(entries, "UTC")
+    plan = met._jdf.queryExecution().optimizedPlan().toString()
+    assert met.first().pairs == 1
+    assert "Join" not in plan and "explode" not in plan
+
+
 def test_encounters_need_an_address_and_an_altitude(spark):
     rows = [(1, 0, 1, 0, "a", 1000, 50.0, 10.0), (1, 1, 1, 0, "", 1000, 50.0, 10.0), (1, 2, 1, 0, "b", None, 50.0, 10.0), (1, 3, 1, 0, "a", 1000, 50.0, 10.0)]
     assert close_encounters(seen(spark, rows), "UTC").count() == 0
