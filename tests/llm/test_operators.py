@@ -12,6 +12,7 @@ import pytest
 from skytally.llm import (
     chat, decontamination, extraction, line_chunks, mixing, near_duplicates, personal_data, quality, repeats, toxicity,
 )
+from skytally.llm.shared import stored
 
 COLUMNS = "doc_id long, text string, source string, quality int"
 SYLLABLES = ["ka", "lo", "mi", "ter", "sun", "da", "pel", "or", "vi", "én"]
@@ -82,6 +83,18 @@ def test_partners_in_a_crowd_of_near_copies_are_found(spark):
     assert {r.doc_id: r.component_id for r in got} == {i: top(i) for i in range(len(sets))}
 
 
+def test_stored_steps_leave_no_shuffle_files(spark):
+    def shuffled():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in files.mkString("\n").split("\n") if "/shuffle_" in name}
+
+    before = shuffled()
+    rows = stored(spark.range(100_000).repartition(5, "id"), "numbers")
+    # The next step would add its own files to any that are left now.
+    assert shuffled() <= before
+    assert rows.count() == 100_000
+
+
 def test_repeated_strings_match_a_plain_scan(docs):
     first, expected = {}, {}
     rows = sorted((r.doc_id, (r.text or "").encode()) for r in docs.collect())
