@@ -239,3 +239,16 @@ def test_a_batch_in_memory_is_smaller_than_its_bodies(spark, sf0001):
     held = int(entries.select("*")._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     entries.unpersist()
     assert 0 < held < docs.agg(F.sum(F.length("body"))).first()[0]
+
+
+def test_larger_batches_take_more_tasks_not_larger_ones(spark, monkeypatch):
+    folder, setting = tempfile.mkdtemp(prefix="landed-"), "spark.sql.files.maxPartitionBytes"
+    # Spark counts each of these files as 4 MB, so eight of them fill a split.
+    docs_df(spark, [(n, 1, f"/s/{n}.json", ts(n), snapshot(ts(n), [aircraft()])) for n in range(64)]).repartition(64).write.parquet(f"{folder}/docs")
+    files = [f"{folder}/docs/{f}" for f in os.listdir(f"{folder}/docs") if f.endswith(".parquet")]
+    tasks, before = [], spark.conf.get(setting)
+    monkeypatch.setattr(J, "process_batch", lambda s, t, r, steps, batch, new, n: tasks.append(new.select("body").rdd.getNumPartitions()))
+    step = J.collector(spark, J.Tables(f"{folder}/store"), J.Reference(receivers=None), ("observations",))
+    step(J.read_delivery_files(spark, files), 0)
+    assert tasks[0] >= len(files) // 8
+    assert spark.conf.get(setting) == before
