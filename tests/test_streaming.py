@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from skytally.functions import sizing
 from skytally.operators import alerts as AL
 from skytally.operators import observations as O
 from skytally.operators import sightings as S
@@ -252,3 +253,16 @@ def test_larger_batches_take_more_tasks_not_larger_ones(spark, monkeypatch):
     step(J.read_delivery_files(spark, files), 0)
     assert tasks[0] >= len(files) // 8
     assert spark.conf.get(setting) == before
+
+
+def test_a_row_group_larger_than_a_split_is_shared_by_all_tasks(spark, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="landed-")
+    rows = [(n, 1, f"/s/{n}.json", ts(n), os.urandom(1000).hex()) for n in range(400)]  # made-up bodies that don't pack
+    docs_df(spark, rows).coalesce(1).write.parquet(f"{folder}/docs")
+    (file,) = [f"{folder}/docs/{f}" for f in os.listdir(f"{folder}/docs") if f.endswith(".parquet")]
+    monkeypatch.setattr(sizing.small_splits.__wrapped__, "__defaults__", (os.path.getsize(file) // 8,))
+    held = []
+    monkeypatch.setattr(J, "process_batch", lambda s, t, r, steps, batch, new, n: held.extend(new.select("doc_id", "body").rdd.glom().map(len).collect()))
+    step = J.collector(spark, J.Tables(f"{folder}/store"), J.Reference(receivers=None), ("observations",))
+    step(J.read_delivery_files(spark, [file]), 0)
+    assert sum(held) == 400 and max(held) <= 100
