@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.llm.shared import stored, with_lists
-from skytally.llm.words import byte_parts, prefix_hashes
+from skytally.llm.words import BASE, byte_parts, prefix_hashes
 
 LENGTH, PIECE = 50, 24
 HALF = (LENGTH - PIECE) // 2
@@ -30,6 +30,15 @@ STRING, STRING_TYPES = ["string", "class", "owner", "k"], [np.int64, np.int64, n
 BUCKET_BYTES, PACKED = 1 << 26, 1 << 20
 
 
+def slid(x: np.ndarray, span: int, pick: Callable) -> np.ndarray:
+    """`pick` (np.minimum or np.maximum) over each `span` neighbouring numbers."""
+    width = 1
+    while width * 2 <= span:
+        x = pick(x[:-width], x[width:])
+        width *= 2
+    return pick(x[: len(x) - (span - width)], x[span - width :])
+
+
 def segments_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """(start, strings, anchor, hash, sides) of every segment: runs of starts whose strings have the same anchor.
 
@@ -42,68 +51,78 @@ def segments_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]
     none = np.empty(0, np.int64)
     if n < LENGTH:
         return none, none, none.view(np.uint64), none.view(np.uint64), none.astype(np.uint32)
-    between = prefix_hashes(data)
-    starts = np.arange(n - PIECE + 1)
-    pieces = low = between(starts, starts + PIECE)
-    width, span = 1, LENGTH - PIECE + 1
-    while width * 2 <= span:
-        low = np.minimum(low[:-width], low[width:])
-        width *= 2
-    low = np.minimum(low[: len(low) - (span - width)], low[span - width :])
-    valid = np.zeros(n + 1, np.int32)  # starts whose string stays in its text
-    for_text = np.diff(offsets) >= LENGTH
-    np.add.at(valid, offsets[:-1][for_text], 1)
-    np.add.at(valid, offsets[1:][for_text] - LENGTH + 1, -1)
-    valid = np.cumsum(valid)[: len(low)] > 0
+    between, span = prefix_hashes(data), LENGTH - PIECE + 1
+    pieces = between(slice(0, n - PIECE + 1), slice(PIECE, n + 1))
+    low = slid(pieces, span, np.minimum)
     new = np.ones(len(low), bool)
-    new[1:] = (low[1:] != low[:-1]) | (valid[1:] != valid[:-1])
-    new[offsets[:-1][offsets[:-1] < len(low)]] = True
+    new[1:] = low[1:] != low[:-1]
+    edges = np.concatenate([offsets[:-1], offsets[1:] - LENGTH + 1])  # where a text's strings begin and end
+    new[edges[(edges >= 0) & (edges < len(low))]] = True
     first = np.flatnonzero(new)
-    stop = np.append(first[1:], len(low))
-    first, stop = first[valid[first]], stop[valid[first]]
-    anchor, text = low[first], np.searchsorted(offsets, first, "right") - 1
-    at, times = np.zeros(len(first), np.int64), np.zeros(len(first), np.int8)
-    for k in range(2 * span - 1):
-        here = np.minimum(first + k, len(pieces) - 1)
-        equal = (pieces[here] == anchor) & (first + k < stop - 1 + span)
-        at = np.where(equal, here, at)
-        times += equal
+    stop, text = np.append(first[1:], len(low)), np.searchsorted(offsets, first, "right") - 1
+    whole = first + LENGTH <= offsets[text + 1]
+    first, stop, text = first[whole], stop[whole], text[whole]
+    anchor = low[first]
+    # Only pieces that are the smallest of some string can be anchors; two zeros follow the last one.
+    padded = np.zeros(len(pieces) + span - 1, np.uint64)
+    padded[span - 1 : span - 1 + len(low)] = low
+    places = np.flatnonzero(slid(padded, span, np.maximum) == pieces)
+    values, places = np.append(pieces[places], np.zeros(2, np.uint64)), np.append(places, [2 * n, 2 * n])
+    # An anchor that stands in a segment once lies in its first string and in its last.
+    k = np.searchsorted(places, stop - 1)
+    left = np.arange(len(first))
+    while len(left := left[(values[k[left]] != anchor[left]) & (places[k[left]] < first[left] + span)]):
+        k[left] += 1
+    at = places[k]
+    once = at < first + span
+    once &= (values[k + 1] != anchor) | (places[k + 1] >= stop - 1 + span)
+    once &= (values[k - 1] != anchor) | (places[k - 1] < first)
     sides = np.zeros((len(first), 2), np.uint16)
-    for side, (a, b) in enumerate(((at - HALF, at + PIECE), (at, at + PIECE + HALF))):
-        inside = (a >= offsets[text]) & (b <= offsets[text + 1])
-        sides[inside, side] = between(a[inside], b[inside]) % np.uint64(65534) + np.uint64(1)
+    for side, (before, after) in enumerate(((HALF, PIECE), (0, PIECE + HALF))):
+        inside = np.flatnonzero(once & (at - before >= offsets[text]) & (at + after <= offsets[text + 1]))
+        sides[inside, side] = (between(at[inside] - before, at[inside] + after) >> np.uint64(48)).clip(1, 65534)
     sides = sides.view(np.uint32).ravel()
-    sides[(times != 1) | (stop - first > span)] = WILD
+    sides[~once] = WILD
     return first, stop - first, anchor, between(first, stop + LENGTH - 1), sides
 
 
-def met(anchor: np.ndarray, side: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which rows share anchor and side with another document's, and one row of the first and last document of each such group."""
-    if not len(anchor):
-        return np.empty(0, bool), np.empty(0, np.int64)
-    order = np.lexsort((doc, side, anchor))
-    a, s, d = anchor[order], side[order], doc[order]
-    first = np.flatnonzero(np.append(True, (a[1:] != a[:-1]) | (s[1:] != s[:-1])))
-    last = np.append(first[1:], len(a)) - 1
-    many = (d[first] != d[last]) & (s[first] != 0)
-    out = np.zeros(len(a), bool)
-    out[order] = np.repeat(many, last + 1 - first)
-    return out, order[np.concatenate([first[many], last[many]])]
+def met(group: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which rows are in a group with another document's, and two rows of different documents of each such group."""
+    order = np.argsort(group)
+    g, d = group[order], doc[order]
+    first = np.flatnonzero(np.append(True, g[1:] != g[:-1])[: len(g)])
+    sizes = np.diff(np.append(first, len(g)))
+    other = np.flatnonzero(d != np.repeat(d[first], sizes))
+    groups, one = np.unique(np.searchsorted(first, other, "right") - 1, return_index=True)
+    many = np.zeros(len(first), bool)
+    many[groups] = True
+    out = np.zeros(len(g), bool)
+    out[order] = np.repeat(many, sizes)
+    return out, order[np.concatenate([first[groups], other[one]])]
 
 
 def shared_rows(anchor: np.ndarray, sides: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Which segments may share a string with another document's; and rows that stand for them, with their sides."""
-    halves = sides.view(np.uint16).reshape(-1, 2)
+    known = np.zeros(len(anchor), bool)
+    # Most anchors stand in one document: only the others' sides are looked at.
+    rows = np.flatnonzero(met(anchor, doc)[0])
+    anchor, sides, doc = anchor[rows], sides[rows], doc[rows]
     # With a wild segment every other one of its anchor counts.
     wild = np.isin(anchor, anchor[sides == WILD])
-    found = [met(anchor, halves[:, 0], doc), met(anchor, halves[:, 1], doc), met(anchor, wild.astype(np.uint16), doc)]
-    rows = np.concatenate([r for _, r in found])
-    return found[0][0] | found[1][0] | found[2][0], rows, np.where(wild[rows], WILD, sides[rows]).astype(np.uint32)
+    marks = []
+    for side in (*sides.view(np.uint16).reshape(-1, 2).T, wild):
+        some = np.flatnonzero(side)
+        found, few = met(anchor[some] + side[some] * np.uint64(BASE), doc[some])
+        known[rows[some[found]]] = True
+        marks.append(some[few])
+    marks = np.concatenate(marks)
+    return known, rows[marks], np.where(wild[marks], WILD, sides[marks]).astype(np.uint32)
 
 
 def packed(bucket: np.ndarray, known: np.ndarray, names: list[str], columns: list[np.ndarray]) -> pa.RecordBatch:
     """One row for each bucket and value of `known`, with the columns' numbers as compressed bytes."""
-    order = np.lexsort((columns[0], known, bucket))
+    key = 2 * bucket + known
+    order = np.argsort(key.astype(np.uint16) if key.max(initial=0) < 1 << 16 else key, kind="stable")
     bucket, known, columns = bucket[order], known[order], [c[order] for c in columns]
     edges = np.flatnonzero(np.append(True, (bucket[1:] != bucket[:-1]) | (known[1:] != known[:-1]))) if len(bucket) else np.empty(0, np.int64)
     bounds = np.append(edges, len(bucket))
@@ -193,11 +212,13 @@ def _shared_segments(texts: DataFrame) -> DataFrame:
 
 def not_first(string: np.ndarray, owner: np.ndarray) -> np.ndarray:
     """Which rows have a string that a smaller owner has too."""
-    order = np.lexsort((owner, string))
+    if not len(string):
+        return np.zeros(0, bool)
+    order = np.argsort(string)
     s, o = string[order], owner[order]
-    first = np.flatnonzero(np.append(True, s[1:] != s[:-1])) if len(s) else np.empty(0, np.int64)
+    first = np.flatnonzero(np.append(True, s[1:] != s[:-1]))
     out = np.zeros(len(s), bool)
-    out[order] = o > np.repeat(o[first], np.diff(np.append(first, len(s))))
+    out[order] = o > np.repeat(np.minimum.reduceat(o, first), np.diff(np.append(first, len(s))))
     return out
 
 

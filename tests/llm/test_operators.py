@@ -13,6 +13,7 @@ from skytally.llm import (
     chat, decontamination, extraction, line_chunks, mixing, near_duplicates, personal_data, quality, repeats, toxicity,
 )
 from skytally.llm.shared import stored
+from skytally.llm.words import prefix_hashes
 
 COLUMNS = "doc_id long, text string, source string, quality int"
 SYLLABLES = ["ka", "lo", "mi", "ter", "sun", "da", "pel", "or", "vi", "én"]
@@ -95,6 +96,24 @@ def test_stored_steps_leave_no_shuffle_files(spark):
     assert rows.count() == 100_000
 
 
+def test_every_string_is_in_a_segment_of_its_smallest_piece():
+    """Short texts of few letters, made up so that pieces repeat within a string."""
+    rng = np.random.default_rng(5)
+    texts = [bytes(rng.integers(97, 99, n).astype(np.uint8)) for n in (0, 49, 50, 51, 130)] + [b"ab" * 60, b"x" * 90]
+    data, offsets = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
+    between = prefix_hashes(data)
+    smallest = {}
+    for start, stop in zip(offsets, offsets[1:]):
+        for i in range(start, stop - repeats.LENGTH + 1):
+            at = np.arange(i, i + repeats.LENGTH - repeats.PIECE + 1)
+            smallest[i] = between(at, at + repeats.PIECE).min()
+    first, n, anchor, _, sides = repeats.segments_of(data, offsets)
+    assert {i + k: a for i, m, a in zip(first, n, anchor) for k in range(m)} == smallest
+    for i, m, a, side in zip(first, n, anchor, sides):
+        at = np.arange(i, i + m + repeats.LENGTH - repeats.PIECE)
+        assert (side == repeats.WILD) == ((between(at, at + repeats.PIECE) == a).sum() > 1)
+
+
 def test_repeated_strings_match_a_plain_scan(docs):
     first, expected = {}, {}
     rows = sorted((r.doc_id, (r.text or "").encode()) for r in docs.collect())
